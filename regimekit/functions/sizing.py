@@ -1,0 +1,23 @@
+"""Size checks for join sides that are meant to be broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A daily index spans a few thousand days; this leaves room for decades of
+# history while keeping every executor's copy to a few megabytes.
+MAX_BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The side is cached and counted first, so the size is checked rather than
+    assumed. A larger side is returned unmarked and the planner falls back to
+    a shuffled join (adaptive execution may still convert it at run time).
+    """
+    cached = df.cache()
+    if cached.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(cached)
+    return cached
