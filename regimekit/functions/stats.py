@@ -21,78 +21,97 @@ from regimekit.functions.keys import join_on_keys
 SKETCH_ACCURACY = 10_000
 
 
-def exact_median(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    alias: str = "median",
-    accuracy: int = SKETCH_ACCURACY,
-) -> DataFrame:
-    """Exact median of ``value`` per group of ``keys``, nulls and NaN skipped.
-
-    An even count takes the mean of the two middle values; a group with no
-    value gets null. Returns one row per group present in ``df``, with
-    ``keys`` and ``alias``; a null key is a group of its own.
+def median_bracket(value: str, accuracy: int = SKETCH_ACCURACY) -> list[Column]:
+    """Aggregate columns that bracket the median of ``value`` in a group.
 
-    The rows are read by two aggregations (count and sketch, then counts
-    below the bracket and a histogram of the bracket) and a window over the
-    bracket's distinct values only. Should the sketch miss the middle ranks
-    of a group, that group alone falls back to Spark's exact ``median``.
+    ``_n`` counts the non-null values, ``_lo`` and ``_hi`` are sketch
+    quantiles just below and above one half, and ``_k1``/``_k2`` are the
+    two middle ranks (equal for an odd count). Add them to any ``groupBy``
+    and hand the result to ``median_from_bracket``.
     """
-    keys = list(keys)
     eps = 1.0 / accuracy
     lo_q, hi_q = max(0.0, 0.5 - 2 * eps), min(1.0, 0.5 + 2 * eps)
-    vals = df.select(*keys, C.clean_double(F.col(value).cast("double")).alias("_v"))
-    groups = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    present = vals.where(F.col("_v").isNotNull())
-
-    bounds = (
-        present.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.percentile_approx("_v", F.array(F.lit(lo_q), F.lit(hi_q)), accuracy).alias("_b"),
-        )
-        .select(
-            *keys,
-            F.col("_b")[0].alias("_lo"),
-            F.col("_b")[1].alias("_hi"),
-            F.floor((F.col("_n") + 1) / 2).cast("bigint").alias("_k1"),
-            (F.floor(F.col("_n") / 2) + 1).cast("bigint").alias("_k2"),
-        )
-    )
-    located = join_on_keys(present, bounds, keys)
-    below = located.groupBy(*keys).agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below")
-    )
-    inside = (
-        located.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*keys, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = join_on_keys(
-        join_on_keys(inside.withColumn("_end", F.sum("_c").over(w)), below, keys),
-        bounds.select(*keys, "_k1", "_k2"),
+    v = F.col(value)
+    b = F.percentile_approx(v, F.array(F.lit(lo_q), F.lit(hi_q)), accuracy)
+    n = F.count(v)
+    return [
+        n.alias("_n"),
+        b[0].alias("_lo"),
+        b[1].alias("_hi"),
+        F.floor((n + 1) / 2).cast("bigint").alias("_k1"),
+        (F.floor(n / 2) + 1).cast("bigint").alias("_k2"),
+    ]
+
+
+def median_from_bracket(
+    df: DataFrame, bounds: DataFrame, keys: Sequence[str], value: str, alias: str
+) -> DataFrame:
+    """Exact median per group from the rows and their ``median_bracket``.
+
+    Each row is placed below, inside or above its group's bracket and the
+    rows are counted per (group, place, value inside the bracket) in one
+    aggregation, combined map-side. A running count over that small
+    histogram, ordered below-inside-above, gives each bracketed value its
+    ranks; the values at the two middle ranks are averaged. Should the
+    sketch ever miss the middle ranks of a group, that group alone is
+    recomputed with Spark's exact ``median``.
+    """
+    keys = list(keys)
+    v = F.col(value)
+    rows = join_on_keys(
+        df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull()),
+        bounds.select(*keys, "_lo", "_hi", "_k1", "_k2"),
         keys,
     )
-    first = F.col("_below") + F.col("_end") - F.col("_c") + 1
-    last = F.col("_below") + F.col("_end")
+    place = F.when(F.col("_v") < F.col("_lo"), -1).when(F.col("_v") > F.col("_hi"), 1).otherwise(0)
+    hist = (
+        rows.withColumn("_p", place)
+        .groupBy(*keys, "_p", F.when(F.col("_p") == 0, F.col("_v")).alias("_x"))
+        .agg(F.count(F.lit(1)).alias("_c"), F.first("_k1").alias("_k1"), F.first("_k2").alias("_k2"))
+    )
+    w = Window.partitionBy(*keys).orderBy("_p", "_x").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = hist.withColumn("_end", F.sum("_c").over(w))
+    first = F.col("_end") - F.col("_c") + 1
+    last = F.col("_end")
 
     def at(rank: str) -> Column:
-        return F.max(F.when((first <= F.col(rank)) & (F.col(rank) <= last), F.col("_v")))
+        hit = (F.col("_p") == 0) & (first <= F.col(rank)) & (F.col(rank) <= last)
+        return F.max(F.when(hit, F.col("_x")))
 
     picked = ranked.groupBy(*keys).agg(at("_k1").alias("_m1"), at("_k2").alias("_m2"))
     found = picked.where(F.col("_m1").isNotNull() & F.col("_m2").isNotNull()).select(
         *keys, ((F.col("_m1") + F.col("_m2")) / 2).alias(alias)
     )
-    missed = join_on_keys(bounds.select(*keys), found, keys, "left_anti")
+    missed = join_on_keys(
+        bounds.where(F.col("_n") > 0).select(*keys), found.select(*keys), keys, "left_anti"
+    )
     fallback = (
-        join_on_keys(present, missed, keys, "left_semi")
+        join_on_keys(df.select(*keys, v.alias("_v")), missed, keys, "left_semi")
         .groupBy(*keys)
         .agg(F.median("_v").alias(alias))
     )
-    medians = found.unionByName(fallback)
-    return join_on_keys(groups, medians, keys, "left").select(*keys, alias)
+    return found.unionByName(fallback)
+
+
+def exact_median(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    alias: str = "median",
+    accuracy: int = SKETCH_ACCURACY,
+) -> DataFrame:
+    """Exact median of ``value`` per group of ``keys``, nulls and NaN skipped.
+
+    An even count takes the mean of the two middle values; a group with no
+    value gets null. Returns one row per group present in ``df``, with
+    ``keys`` and ``alias``; a null key is a group of its own. No group's
+    values are ever gathered into one task: see ``median_from_bracket``.
+    """
+    keys = list(keys)
+    vals = df.select(*keys, C.clean_double(F.col(value).cast("double")).alias("_v"))
+    bounds = vals.groupBy(*keys).agg(*median_bracket("_v", accuracy))
+    med = median_from_bracket(vals, bounds, keys, "_v", alias)
+    return join_on_keys(bounds.select(*keys), med, keys, "left").select(*keys, alias)
 
 
 def performance_aggs(*, traders: bool = True, pnl: str = "closed_pnl") -> list[Column]:
@@ -120,11 +139,13 @@ def performance_aggs(*, traders: bool = True, pnl: str = "closed_pnl") -> list[C
 def summarize_with_median(
     df: DataFrame, keys: Sequence[str], traders: bool = True, median_alias: str = "median_pnl"
 ) -> DataFrame:
-    """``performance_aggs`` per group with the exact ``median_pnl`` placed after ``avg_pnl``."""
+    """``performance_aggs`` per group with the exact ``median_pnl`` placed
+    after ``avg_pnl``. The median's bracket is computed in the same
+    aggregation as the other measures."""
     keys = list(keys)
-    base = df.groupBy(*keys).agg(*performance_aggs(traders=traders))
-    med = exact_median(df, keys, "closed_pnl", median_alias)
-    out = join_on_keys(base, med, keys, "left")
-    cols = [c for c in base.columns]
+    summary = df.groupBy(*keys).agg(*performance_aggs(traders=traders), *median_bracket("closed_pnl"))
+    med = median_from_bracket(df, summary, keys, "closed_pnl", median_alias)
+    out = join_on_keys(summary, med, keys, "left")
+    cols = [c for c in summary.columns if not c.startswith("_")]
     cols.insert(cols.index("avg_pnl") + 1, median_alias)
     return out.select(*cols)

@@ -1,8 +1,11 @@
 """Tag fills with their day's regime, exposure side and return measures.
 
 The sentiment index has one row per published day, so it is the small side
-of every join here: it is broadcast after a size check and the fill table is
-never shuffled for the regime join.
+of every join here. No broadcast hint is forced: the planner broadcasts it
+because its measured size is far below ``spark.sql.autoBroadcastJoinThreshold``
+(re-checked on the real size at run time by adaptive execution), so the fill
+table is never shuffled for the regime join; an index that outgrew the
+threshold would fall back to a shuffled join on the date.
 """
 
 from __future__ import annotations
@@ -11,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regimekit.functions import columns as C
-from regimekit.functions.sizing import broadcast_if_small
 from regimekit.schema import ENRICHED_COLUMNS
 
 
@@ -43,7 +45,7 @@ def attach_regime(fills: DataFrame, sentiment: DataFrame) -> DataFrame:
     The class is copied exactly. The result has the fill columns with
     ``trade_date`` renamed ``date``, plus ``classification`` and ``value``.
     """
-    days = broadcast_if_small(classified_days(sentiment))
+    days = classified_days(sentiment)
     return fills.withColumnRenamed("trade_date", "date").join(days, "date", "inner")
 
 
@@ -63,7 +65,7 @@ def closing_trades(enriched: DataFrame) -> DataFrame:
 
 def unmatched_fills(fills: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Fills the regime join drops: null trade date, or no classified row that day."""
-    days = broadcast_if_small(classified_days(sentiment).select("date").distinct())
+    days = classified_days(sentiment).select("date").distinct()
     return fills.join(days, fills["trade_date"] == days["date"], "left_anti")
 
 
@@ -76,7 +78,7 @@ def matched_trade_rows(fills: DataFrame, sentiment: DataFrame) -> DataFrame:
     gives that figure. Computed as a per-date multiplicity, so no fill row is
     ever repeated.
     """
-    per_day = broadcast_if_small(
+    per_day = (
         sentiment.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("_k"))
     )
     dated = fills.where(F.col("trade_date").isNotNull()).select("trade_date")

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regimekit.functions.sizing import broadcast_if_small
 from regimekit.functions.stats import performance_aggs, summarize_with_median
 
 SIDES = ["Long", "Short"]
@@ -109,7 +108,7 @@ def regime_highlights(summary: DataFrame, named_regime: str = "Fear") -> DataFra
 def bucket_summary(closed: DataFrame, regimes: DataFrame) -> DataFrame:
     """Performance per sentiment bucket (fear, neutral, greed) over the closes
     whose class is one of the regimes; traders are distinct across a bucket."""
-    reg = broadcast_if_small(regimes.select(F.col("regime").alias("classification"), "bucket"))
+    reg = regimes.select(F.col("regime").alias("classification"), "bucket")
     tagged = closed.join(reg, "classification", "inner")
     return summarize_with_median(tagged, ["bucket"])
 
