@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["fills", "fear_greed", "fear_greed_updates", "regimes"]
@@ -22,6 +23,8 @@ def duck(tables_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v, places):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x, places) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
