@@ -43,13 +43,12 @@ def _regime_sums() -> list:
     ]
 
 
-def _profile(closed: DataFrame, with_regimes: bool) -> DataFrame:
-    """One aggregation by account. Distinct days and coins are counted from a
-    first aggregation by (account, date, coin), which is map-side combined, so
-    no ``Expand`` multiplies the trade rows and no set of a large wallet's
-    values is ever built in one buffer."""
+def wallet_partials(closed: DataFrame) -> DataFrame:
+    """First stage of the wallet profile: mergeable sums per (wallet, date,
+    coin), map-side combined. Partials of separate inputs (for example
+    micro-batches) can be unioned and finished by ``profile_from_partials``."""
     rows = wallet_closes(closed)
-    fine = rows.groupBy("account", "date", "coin").agg(
+    return rows.groupBy("account", "date", "coin").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.coalesce(F.col("is_win"), F.lit(False)).cast("long")).alias("_wins"),
         F.sum("closed_pnl").alias("_pnl_sum"),
@@ -58,17 +57,20 @@ def _profile(closed: DataFrame, with_regimes: bool) -> DataFrame:
         F.sum("roi_trade").alias("_roi_sum"),
         F.count("roi_trade").alias("_roi_n"),
         F.sum((F.col("exposure_side") == F.lit("Short")).cast("long")).alias("_shorts"),
-        *(
-            [
-                F.sum(F.when(F.col("classification") == F.lit(r), F.col("closed_pnl"))).alias(f"_r{i}")
-                for i, r in enumerate(REGIMES)
-            ]
-            if with_regimes
-            else []
-        ),
+        *[
+            F.sum(F.when(F.col("classification") == F.lit(r), F.col("closed_pnl"))).alias(f"_r{i}")
+            for i, r in enumerate(REGIMES)
+        ],
     )
+
+
+def profile_from_partials(fine: DataFrame) -> DataFrame:
+    """Second stage: one row per wallet from any union of partials. Distinct
+    days and coins are counted over the partial rows, so no ``Expand``
+    multiplies the trade rows and no set of a large wallet's values is built
+    in one buffer."""
     n = F.sum("_n")
-    out = [
+    return fine.groupBy("account").agg(
         C.zero_if_null(F.sum("_pnl_sum")).alias("total_pnl"),
         n.alias("trades"),
         (F.sum("_wins") / n).alias("win_rate"),
@@ -78,16 +80,18 @@ def _profile(closed: DataFrame, with_regimes: bool) -> DataFrame:
         (F.sum("_shorts") / n).alias("short_share"),
         F.count_distinct("date").alias("active_days"),
         F.count_distinct("coin").alias("coins"),
-    ]
-    if with_regimes:
-        out += [C.zero_if_null(F.sum(f"_r{i}")).alias(name) for i, name in enumerate(REGIME_COLUMNS)]
-    return fine.groupBy("account").agg(*out)
+        *[C.zero_if_null(F.sum(f"_r{i}")).alias(name) for i, name in enumerate(REGIME_COLUMNS)],
+    )
+
+
+def wallet_metrics_from_partials(fine: DataFrame) -> DataFrame:
+    return profile_from_partials(fine).select(*WALLET_METRIC_COLUMNS)
 
 
 def wallet_metrics(closed: DataFrame) -> DataFrame:
     """Per wallet over its closes: total, count, win rate, mean PnL, volume,
     mean return, short share, distinct active days and coins."""
-    return _profile(closed, with_regimes=False).select(*WALLET_METRIC_COLUMNS)
+    return wallet_metrics_from_partials(wallet_partials(closed))
 
 
 def wallet_regime_pnl(closed: DataFrame) -> DataFrame:
@@ -98,7 +102,7 @@ def wallet_regime_pnl(closed: DataFrame) -> DataFrame:
 
 def wallet_regime_profile(closed: DataFrame) -> DataFrame:
     """The wallet profile with its five regime PnL columns, from one pass."""
-    return _profile(closed, with_regimes=True).select(*WALLET_METRIC_COLUMNS, *REGIME_COLUMNS)
+    return profile_from_partials(wallet_partials(closed)).select(*WALLET_METRIC_COLUMNS, *REGIME_COLUMNS)
 
 
 def _bucket(names: list[str]):

@@ -21,17 +21,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
         raise RuntimeError(f"cannot read table {name} from {path}: {exc}") from exc
 
 
-def shared_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for intermediate or result files under the cluster's
-    shared checkpoint folder (``spark.checkpoint.dir`` or the context's
-    checkpoint directory). Every call returns a new, unused path.
-    """
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get(
-        "spark.checkpoint.dir", None
+def shared_base_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder for intermediate and result files: the
+    context's checkpoint directory, else ``spark.checkpoint.dir``, else the
+    SQL warehouse (the location managed tables are written to)."""
+    base = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir", None)
     )
     if not base:
         raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir or pass an "
-            "explicit output folder"
+            "no shared folder configured: set spark.checkpoint.dir or pass an explicit output folder"
         )
-    return f"{base.rstrip('/')}/regimekit/{purpose}-{uuid.uuid4().hex}"
+    return base.rstrip("/")
+
+
+def shared_work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under ``shared_base_dir``; every call returns a new,
+    unused path."""
+    return f"{shared_base_dir(spark)}/regimekit/{purpose}-{uuid.uuid4().hex}"
