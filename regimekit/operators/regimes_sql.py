@@ -98,3 +98,21 @@ COIN_REGIME_SUMMARY_SQL = PREPARED_INPUTS_SQL + f"""
 select coin, classification, {PERFORMANCE_SQL}
 from closed group by coin, classification
 """
+
+LATEST_INDEX_SQL = """
+fg_latest as (
+  select r.timestamp, r.value, r.classification, r.date
+  from (
+    select arg_max({'timestamp': timestamp, 'value': value, 'classification': classification, 'date': date},
+                   timestamp) as r
+    from (select timestamp, value, classification, date from fear_greed
+          union all select timestamp, value, classification, date from fear_greed_updates)
+    where date is not null and date <> ''
+    group by cast(date as date)
+  )
+),
+"""
+
+REGIME_SUMMARY_WITH_UPDATES_SQL = REGIME_SUMMARY_SQL.replace(
+    "with typed_fills as (", "with " + LATEST_INDEX_SQL + "typed_fills as (", 1
+).replace("  from fear_greed\n  where date is not null", "  from fg_latest\n  where date is not null", 1)

@@ -90,3 +90,27 @@ select * from (
   from per
 ) where rank <= 10
 """
+
+FEATURES_SQL = WALLET_SQL + """
+, wallet_features as (
+  select account, ln(1 + trades) as log_trades, ln(1 + active_days) as log_active_days,
+         ln(1 + coins) as log_coins, ln(1 + total_volume) as log_volume, win_rate,
+         coalesce(avg_roi, 0) as avg_roi, short_share
+  from wallet_metrics
+)
+"""
+
+WALLET_FEATURES_SQL = FEATURES_SQL + "select * from wallet_features"
+
+
+def _z(c: str) -> str:
+    return (
+        f"case when min({c}) over () = max({c}) over () then 0.0 "
+        f"else ({c} - avg({c}) over ()) / stddev_pop({c}) over () end as {c}"
+    )
+
+
+STANDARDIZE_FEATURES_SQL = FEATURES_SQL + "select account, " + ", ".join(
+    _z(c)
+    for c in ("log_trades", "log_active_days", "log_coins", "log_volume", "win_rate", "avg_roi", "short_share")
+) + " from wallet_features"

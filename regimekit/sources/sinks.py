@@ -23,6 +23,8 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("dateFormat", "yyyy-MM-dd")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -33,6 +35,8 @@ def read_csv(spark, path: str, schema) -> DataFrame:
         spark.read.option("header", True)
         .option("escape", '"')
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .schema(schema)
         .csv(path)
     )
