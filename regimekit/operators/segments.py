@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from regimekit.functions import columns as C
 from regimekit.functions.stats import exact_median
+from regimekit.sources.tables import materialize
 
 FEATURES = [
     "log_trades",
@@ -167,7 +168,9 @@ def wallet_kmeans(
         points.unpersist()
         raise ValueError(f"no start found {k} non-empty clusters among {n} wallets")
     assigned = model.transform(points).select("account", "_c")
-    return renumber_clusters(assigned).select("account", "cluster")
+    result = materialize(renumber_clusters(assigned).select("account", "cluster"))
+    points.unpersist()
+    return result
 
 
 def kmeans_cost_by_k(

@@ -40,6 +40,9 @@ class Analysis:
     transitions: DataFrame
     segments: Segmentation
 
+    def release(self) -> None:
+        self.closed.unpersist()
+
     def findings_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return (
             R.regime_highlights(self.regime),
@@ -65,10 +68,19 @@ class Analysis:
 
 
 def analyse(
-    fills: DataFrame, sentiment: DataFrame, k: int = K, starts: int = STARTS, seed: int = SEED
+    fills: DataFrame,
+    sentiment: DataFrame,
+    k: int = K,
+    starts: int = STARTS,
+    seed: int = SEED,
+    persist: bool = True,
 ) -> Analysis:
-    """Closing trades, built once and persisted, and the four analyses over them."""
-    closed = closing_trades(enrich_fills(fills, sentiment)).persist()
+    """Closing trades, built once (persisted unless ``persist`` is false,
+    for a result returned lazily) and the four analyses over them. Release
+    with ``Analysis.release`` after the last action."""
+    closed = closing_trades(enrich_fills(fills, sentiment))
+    if persist:
+        closed = closed.persist()
     daily = T.daily_metrics(closed, sentiment)
     return Analysis(
         fills=fills,
@@ -98,7 +110,7 @@ def headline_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def insight_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-row nested insight document."""
-    return analysis(spark, tables_dir).insight_document()
+    return analysis(spark, tables_dir, persist=False).insight_document()
 
 
 # Output name, the analysis table it holds, and the column whose sum is reported.
@@ -139,14 +151,22 @@ def write_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     (a fresh folder in the shared work area by default), replacing earlier
     output. Returns one row per output with its row count."""
     out_dir = out_dir or shared_work_dir(spark, "tables")
-    written = _write_tables(analysis(spark, tables_dir), out_dir)
+    a = analysis(spark, tables_dir)
+    try:
+        written = _write_tables(a, out_dir)
+    finally:
+        a.release()
     return spark.createDataFrame([(n, r) for n, r, _ in written], "output string, rows bigint")
 
 
 def write_insights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the insight document as one JSON record under ``out_dir/insights``."""
     out_dir = out_dir or shared_work_dir(spark, "insights")
-    write_json_record(analysis(spark, tables_dir).insight_document(), f"{out_dir.rstrip('/')}/insights")
+    a = analysis(spark, tables_dir)
+    try:
+        write_json_record(a.insight_document(), f"{out_dir.rstrip('/')}/insights")
+    finally:
+        a.release()
     return spark.createDataFrame([("insights", 1)], "output string, records bigint")
 
 
@@ -172,6 +192,5 @@ def run_analysis(
         write_json_record(a.insight_document(), f"{out_dir.rstrip('/')}/insights")
         written.append(("insights", 1, None))
     finally:
-        a.closed.unpersist()
-        a.segments.profile.unpersist()
+        a.release()
     return spark.createDataFrame(written, "output string, rows bigint, total_pnl double")

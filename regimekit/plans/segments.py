@@ -1,8 +1,8 @@
 """Segmentation jobs over a folder of tables: ``(spark, tables_dir) -> DataFrame``.
 
-All of them share one computation: the wallet profile (persisted, one row per
-wallet), its standardized features, and the best-of-starts k-means
-assignment. ``segmentation`` builds it once per call.
+All of them share one computation: the wallet profile (one row per wallet,
+materialized once), its standardized features, and the best-of-starts
+k-means assignment. ``segmentation`` builds it once per call.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from regimekit.operators import segments as G
 from regimekit.operators import wallets as W
 from regimekit.plans import inputs
+from regimekit.sources.tables import materialize
 
 K = 4
 STARTS = 50
@@ -24,7 +25,7 @@ SEED = 42
 
 @dataclass
 class Segmentation:
-    profile: DataFrame  # wallet profile with regime PnL and antifragility
+    profile: DataFrame  # wallet profile with regime PnL and antifragility (materialized)
     scaled: DataFrame  # standardized features
     assignment: DataFrame  # account, cluster
     summary: DataFrame  # cluster_summary with labels
@@ -40,9 +41,9 @@ class Segmentation:
 
 def segment_wallets(closed: DataFrame, k: int = K, starts: int = STARTS, seed: int = SEED) -> Segmentation:
     """Profile, scale and cluster the wallets of these closing trades."""
-    profile = W.with_antifragility(W.wallet_regime_profile(closed)).persist()
+    profile = materialize(W.with_antifragility(W.wallet_regime_profile(closed)))
     scaled = G.standardize_features(G.wallet_features(profile))
-    assignment = G.wallet_kmeans(scaled, k, starts, seed).persist()
+    assignment = G.wallet_kmeans(scaled, k, starts, seed)
     summary = G.cluster_summary(profile, assignment)
     return Segmentation(profile, scaled, assignment, summary)
 

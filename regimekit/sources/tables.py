@@ -41,3 +41,15 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under ``shared_base_dir``; every call returns a new,
     unused path."""
     return f"{shared_base_dir(spark)}/regimekit/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint in the
+    shared checkpoint folder when one is configured, so no executor memory is
+    held and a lost executor costs no recomputation; otherwise a persisted
+    copy. Used for small results that several later steps reuse."""
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    out = df.persist()
+    out.count()
+    return out
