@@ -30,10 +30,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
 
 
 def read_csv(spark, path: str, schema) -> DataFrame:
-    """Read a table written by ``write_csv`` back with its schema."""
+    """Read a table written by ``write_csv`` back with its schema. An
+    unquoted empty field is null and a quoted one (``""``) empty text: the
+    null marker is set to a character that never occurs, so the parser's own
+    distinction between the two is kept."""
     return (
         spark.read.option("header", True)
         .option("escape", '"')
+        .option("nullValue", "\u0000")
         .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
