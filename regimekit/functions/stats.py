@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from regimekit.functions import columns as C
 from regimekit.functions.keys import join_on_keys
+from regimekit.functions.sizing import MAX_BROADCAST_ROWS
+from regimekit.sources.tables import materialize
 
 # Rank accuracy of the quantile sketch that brackets the median; the bracket
 # holds about 4 / SKETCH_ACCURACY of a group's rows.
@@ -58,9 +60,18 @@ def median_from_bracket(
     """
     keys = list(keys)
     v = F.col(value)
+    # One row per group: broadcast after a size check, so the value rows are
+    # never shuffled by group key (a dominant group would land in one task).
+    # ``bounds`` is materialized by the callers, so the check is cheap.
+    few = bounds.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+
+    def small(d: DataFrame) -> DataFrame:
+        return F.broadcast(d) if few else d
+
+    brackets = small(bounds.select(*keys, "_lo", "_hi", "_k1", "_k2"))
     rows = join_on_keys(
         df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull()),
-        bounds.select(*keys, "_lo", "_hi", "_k1", "_k2"),
+        brackets,
         keys,
     )
     place = F.when(F.col("_v") < F.col("_lo"), -1).when(F.col("_v") > F.col("_hi"), 1).otherwise(0)
@@ -86,7 +97,7 @@ def median_from_bracket(
         bounds.where(F.col("_n") > 0).select(*keys), found.select(*keys), keys, "left_anti"
     )
     fallback = (
-        join_on_keys(df.select(*keys, v.alias("_v")), missed, keys, "left_semi")
+        join_on_keys(df.select(*keys, v.alias("_v")), small(missed), keys, "left_semi")
         .groupBy(*keys)
         .agg(F.median("_v").alias(alias))
     )
@@ -109,7 +120,7 @@ def exact_median(
     """
     keys = list(keys)
     vals = df.select(*keys, C.clean_double(F.col(value).cast("double")).alias("_v"))
-    bounds = vals.groupBy(*keys).agg(*median_bracket("_v", accuracy))
+    bounds = materialize(vals.groupBy(*keys).agg(*median_bracket("_v", accuracy)))
     med = median_from_bracket(vals, bounds, keys, "_v", alias)
     return join_on_keys(bounds.select(*keys), med, keys, "left").select(*keys, alias)
 
@@ -143,7 +154,9 @@ def summarize_with_median(
     after ``avg_pnl``. The median's bracket is computed in the same
     aggregation as the other measures."""
     keys = list(keys)
-    summary = df.groupBy(*keys).agg(*performance_aggs(traders=traders), *median_bracket("closed_pnl"))
+    summary = materialize(
+        df.groupBy(*keys).agg(*performance_aggs(traders=traders), *median_bracket("closed_pnl"))
+    )
     med = median_from_bracket(df, summary, keys, "closed_pnl", median_alias)
     out = join_on_keys(summary, med, keys, "left")
     cols = [c for c in summary.columns if not c.startswith("_")]
