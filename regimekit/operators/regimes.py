@@ -162,3 +162,47 @@ def sample_closing_trades(closed: DataFrame, fraction: float = 0.01, seed: int =
     return closed.sample(withReplacement=False, fraction=fraction, seed=seed).select(
         "trade_id", "account", "coin", "date", "classification", "exposure_side", "closed_pnl", "roi_trade"
     )
+
+
+def fee_adjusted_regime_summary(closed_with_fees: DataFrame) -> DataFrame:
+    """Per class: closing-trade PnL before and after fees. ``net`` is
+    ``closed_pnl - fee`` with a missing fee counted as 0 (a negative fee is a
+    rebate and adds to the result); a close with missing PnL has no net PnL.
+    ``net_win_rate`` is the share of closes whose net PnL is positive."""
+    net = F.col("closed_pnl") - F.coalesce(F.col("fee"), F.lit(0.0))
+    rows = closed_with_fees.withColumn("_net", net)
+    return rows.groupBy("classification").agg(
+        F.count(F.lit(1)).alias("close_trades"),
+        F.coalesce(F.sum("closed_pnl"), F.lit(0.0)).alias("total_pnl"),
+        F.coalesce(F.sum("fee"), F.lit(0.0)).alias("total_fees"),
+        F.coalesce(F.sum("_net"), F.lit(0.0)).alias("net_pnl"),
+        F.avg("_net").alias("avg_net_pnl"),
+        F.avg(F.coalesce(F.col("_net") > F.lit(0.0), F.lit(False)).cast("double")).alias("net_win_rate"),
+    )
+
+
+def top_wallet_share(closed: DataFrame) -> DataFrame:
+    """Per class: the wallet with the most closes there (ties by account) and
+    its share of the class's closes and of its total PnL (null when the total
+    is 0). Closes are first summed per (class, wallet), map-side combined, and
+    the top wallet is a per-class top-1 over those sums, so no class's fills
+    are gathered in one task."""
+    per = closed.where(F.col("account").isNotNull()).groupBy("classification", "account").agg(
+        F.count(F.lit(1)).alias("_n"), F.coalesce(F.sum("closed_pnl"), F.lit(0.0)).alias("_pnl")
+    )
+    totals = closed.groupBy("classification").agg(
+        F.count(F.lit(1)).alias("close_trades"), F.coalesce(F.sum("closed_pnl"), F.lit(0.0)).alias("total_pnl")
+    )
+    w = Window.partitionBy("classification").orderBy(F.desc("_n"), F.asc("account"))
+    top = per.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
+    return totals.join(top, "classification", "left").select(
+        "classification",
+        "close_trades",
+        "total_pnl",
+        F.col("account").alias("top_account"),
+        F.coalesce(F.col("_n"), F.lit(0)).alias("top_closes"),
+        (F.coalesce(F.col("_n"), F.lit(0)) / F.col("close_trades")).alias("top_close_share"),
+        F.try_divide(F.col("_pnl"), F.when(F.col("total_pnl") != F.lit(0.0), F.col("total_pnl"))).alias(
+            "top_pnl_share"
+        ),
+    )

@@ -116,3 +116,35 @@ fg_latest as (
 REGIME_SUMMARY_WITH_UPDATES_SQL = REGIME_SUMMARY_SQL.replace(
     "with typed_fills as (", "with " + LATEST_INDEX_SQL + "typed_fills as (", 1
 ).replace("  from fear_greed\n  where date is not null", "  from fg_latest\n  where date is not null", 1)
+
+FEE_ADJUSTED_REGIME_SUMMARY_SQL = PREPARED_INPUTS_SQL.replace(
+    "t.size_usd, t.pnl as closed_pnl,", "t.size_usd, t.fee, t.pnl as closed_pnl,", 1
+) + """
+select classification, count(*)::bigint as close_trades,
+       coalesce(sum(closed_pnl), 0) as total_pnl,
+       coalesce(sum(fee), 0) as total_fees,
+       coalesce(sum(closed_pnl - coalesce(fee, 0)), 0) as net_pnl,
+       avg(closed_pnl - coalesce(fee, 0)) as avg_net_pnl,
+       avg(case when closed_pnl - coalesce(fee, 0) > 0 then 1.0 else 0.0 end)::double as net_win_rate
+from closed group by classification
+"""
+
+TOP_WALLET_SHARE_SQL = PREPARED_INPUTS_SQL + """
+, per as (
+  select classification, account, count(*)::bigint as n, coalesce(sum(closed_pnl), 0) as pnl
+  from closed where account is not null group by 1, 2
+),
+top as (
+  select * from (
+    select *, row_number() over (partition by classification order by n desc, account) as r from per
+  ) where r = 1
+),
+totals as (
+  select classification, count(*)::bigint as close_trades, coalesce(sum(closed_pnl), 0) as total_pnl
+  from closed group by 1
+)
+select t.classification, t.close_trades, t.total_pnl, p.account as top_account,
+       coalesce(p.n, 0)::bigint as top_closes, coalesce(p.n, 0) / t.close_trades as top_close_share,
+       p.pnl / nullif(t.total_pnl, 0) as top_pnl_share
+from totals t left join top p on p.classification is not distinct from t.classification
+"""

@@ -83,3 +83,15 @@ def regime_summary_with_updates(spark: SparkSession, tables_dir: str) -> DataFra
     fills = inputs.fills(spark, tables_dir)
     sentiment = upserted_sentiment(spark, tables_dir)
     return R.regime_summary(E.closing_trades(E.enrich_fills(fills, sentiment)))
+
+
+def fee_adjusted_regime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regime performance of closing trades before and after fees."""
+    fills = inputs.fills(spark, tables_dir)
+    tagged = E.with_measures(E.attach_regime(fills, inputs.sentiment(spark, tables_dir)))
+    return R.fee_adjusted_regime_summary(E.closing_trades(tagged))
+
+
+def top_wallet_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per regime, how much of the closes and PnL the most active wallet holds."""
+    return R.top_wallet_share(inputs.closed(spark, tables_dir))

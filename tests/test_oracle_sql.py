@@ -33,6 +33,8 @@ CASES = [
     (quality.late_fill_report, QS.LATE_FILL_REPORT_SQL),
     (quality.missing_sentiment_days, QS.MISSING_SENTIMENT_DAYS_SQL),
     (regimes.regime_summary_with_updates, RS.REGIME_SUMMARY_WITH_UPDATES_SQL),
+    (regimes.fee_adjusted_regime_summary, RS.FEE_ADJUSTED_REGIME_SUMMARY_SQL),
+    (regimes.top_wallet_share, RS.TOP_WALLET_SHARE_SQL),
     (transitions.daily_metrics, TS.DAILY_METRICS_SQL),
     (transitions.daily_sentiment, TS.DAILY_SENTIMENT_SQL),
     (transitions.regime_transitions, TS.REGIME_TRANSITIONS_SQL),
