@@ -45,6 +45,68 @@ def median_bracket(value: str, accuracy: int = SKETCH_ACCURACY) -> list[Column]:
     ]
 
 
+# Above this many values in its largest group, the bracket is narrowed by a
+# second sketch pass (``refine_bracket``) before the exact ranking.
+REFINE_ABOVE = 10_000_000
+
+# Quantile grid of the second pass: the narrowed bracket holds about
+# 1 / REFINE_GRID + 4 / accuracy of the first bracket's rows.
+REFINE_GRID = 1000
+
+
+def refine_bracket(
+    df: DataFrame,
+    bounds: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    accuracy: int = SKETCH_ACCURACY,
+    grid: int = REFINE_GRID,
+) -> DataFrame:
+    """Narrow each group's median bracket with a second sketch pass.
+
+    One aggregation over the rows counts those below the bracket and those
+    inside it, and sketches the inside rows on a fixed grid of quantiles.
+    The middle ranks' position within the bracket then picks two grid
+    points, widened by the sketch's rank error, as the new bracket. A group
+    whose middle ranks fall outside its first bracket keeps it. Returns the
+    same columns as ``median_bracket`` (one row per group with values).
+    """
+    keys = list(keys)
+    few = bounds.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+    b = bounds.select(*keys, "_n", "_lo", "_hi", "_k1", "_k2")
+    rows = join_on_keys(
+        df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull()),
+        F.broadcast(b) if few else b,
+        keys,
+    )
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    grid_q = F.array(*[F.lit(i / grid) for i in range(grid + 1)])
+    stats = rows.groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in ("_n", "_lo", "_hi", "_k1", "_k2")],
+        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+        F.count_if(inside).alias("_m"),
+        F.percentile_approx(F.when(inside, F.col("_v")), grid_q, accuracy).alias("_g"),
+    )
+    err = 2.0 / accuracy
+    m = F.col("_m")
+    f1 = (F.col("_k1") - F.col("_below")) / m
+    f2 = (F.col("_k2") - F.col("_below")) / m
+
+    def point(q: Column) -> Column:
+        return F.greatest(F.lit(1), F.least(F.lit(grid + 1), q.cast("int") + 1))
+
+    ok = (m > 0) & (f1 > 0) & (f2 <= 1)
+    lo = F.when(ok, F.element_at("_g", point(F.floor((f1 - err) * grid)))).otherwise(F.col("_lo"))
+    hi = F.when(ok, F.element_at("_g", point(F.ceil((f2 + err) * grid)))).otherwise(F.col("_hi"))
+    return materialize(stats.select(*keys, "_n", lo.alias("_lo"), hi.alias("_hi"), "_k1", "_k2"))
+
+
+def _brackets(df: DataFrame, bounds: DataFrame, keys: Sequence[str], value: str, refine_above: int) -> DataFrame:
+    """The bracket table to rank from: refined when the largest group is big."""
+    largest = bounds.agg(F.max("_n")).first()[0] or 0
+    return refine_bracket(df, bounds, keys, value) if largest > refine_above else bounds
+
+
 def median_from_bracket(
     df: DataFrame, bounds: DataFrame, keys: Sequence[str], value: str, alias: str
 ) -> DataFrame:
@@ -110,6 +172,7 @@ def exact_median(
     value: str,
     alias: str = "median",
     accuracy: int = SKETCH_ACCURACY,
+    refine_above: int = REFINE_ABOVE,
 ) -> DataFrame:
     """Exact median of ``value`` per group of ``keys``, nulls and NaN skipped.
 
@@ -121,7 +184,8 @@ def exact_median(
     keys = list(keys)
     vals = df.select(*keys, C.clean_double(F.col(value).cast("double")).alias("_v"))
     bounds = materialize(vals.groupBy(*keys).agg(*median_bracket("_v", accuracy)))
-    med = median_from_bracket(vals, bounds, keys, "_v", alias)
+    brackets = _brackets(vals, bounds, keys, "_v", refine_above)
+    med = median_from_bracket(vals, brackets, keys, "_v", alias)
     return join_on_keys(bounds.select(*keys), med, keys, "left").select(*keys, alias)
 
 
@@ -148,7 +212,11 @@ def performance_aggs(*, traders: bool = True, pnl: str = "closed_pnl") -> list[C
 
 
 def summarize_with_median(
-    df: DataFrame, keys: Sequence[str], traders: bool = True, median_alias: str = "median_pnl"
+    df: DataFrame,
+    keys: Sequence[str],
+    traders: bool = True,
+    median_alias: str = "median_pnl",
+    refine_above: int = REFINE_ABOVE,
 ) -> DataFrame:
     """``performance_aggs`` per group with the exact ``median_pnl`` placed
     after ``avg_pnl``. The median's bracket is computed in the same
@@ -157,7 +225,8 @@ def summarize_with_median(
     summary = materialize(
         df.groupBy(*keys).agg(*performance_aggs(traders=traders), *median_bracket("closed_pnl"))
     )
-    med = median_from_bracket(df, summary, keys, "closed_pnl", median_alias)
+    brackets = _brackets(df, summary, keys, "closed_pnl", refine_above)
+    med = median_from_bracket(df, brackets, keys, "closed_pnl", median_alias)
     out = join_on_keys(summary, med, keys, "left")
     cols = [c for c in summary.columns if not c.startswith("_")]
     cols.insert(cols.index("avg_pnl") + 1, median_alias)
