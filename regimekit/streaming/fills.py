@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimekit.functions import columns as C
@@ -83,6 +83,12 @@ def read_parts(spark: SparkSession, table: str) -> DataFrame | None:
 # ---------------------------------------------------------------- fill table
 
 
+def event_month(timestamp_ms: Column) -> Column:
+    """First day of the UTC calendar month of a fill's trade instant. Copies
+    of one fill share ``timestamp_ms``, so they always share this month."""
+    return F.trunc(F.to_date(F.timestamp_millis(timestamp_ms).cast("timestamp_ntz")), "month")
+
+
 def merge_fill_batch(batch: DataFrame, table: str, batch_id: int) -> None:
     """Merge one batch of raw fills into a deduplicated fill table.
 
@@ -91,21 +97,35 @@ def merge_fill_batch(batch: DataFrame, table: str, batch_id: int) -> None:
     arrived earlier, in which case it is stored as a correction. Rows of this
     batch's own folder (an earlier attempt) are ignored, so a replay gives the
     same folder. The join is on the fill identity with null-safe equality.
+
+    Stored parts are partitioned by event month. Repeats and re-deliveries
+    share their fill's event month, so only the earlier parts of the months
+    this batch touches are read (directory pruning). A batch of recent
+    arrivals touches one or two months, not the whole history. The month list
+    holds one date per distinct event month of the batch, bounded by the
+    time span.
     """
     spark = batch.sparkSession
-    fresh = dedupe_fills(batch.select(*FILL_COLUMNS))
-    earlier = read_parts(spark, table)
-    if earlier is not None:
-        known = (
-            earlier.where(F.col("batch_id") != F.lit(batch_id))
-            .groupBy(*FILL_IDENTITY)
-            .agg(F.min("received_at").alias("_known_at"))
-        )
-        joined = join_on_keys(fresh, known, FILL_IDENTITY, "left")
-        fresh = joined.where(
-            F.col("_known_at").isNull() | (F.col("received_at") < F.col("_known_at"))
-        ).select(*FILL_COLUMNS)
-    write_batch(fresh, table, batch_id)
+    fresh = dedupe_fills(batch.select(*FILL_COLUMNS)).withColumn("event_month", event_month(F.col("timestamp_ms")))
+    fresh = fresh.persist()
+    try:
+        earlier = read_parts(spark, table)
+        if earlier is not None:
+            months = [r[0] for r in fresh.select("event_month").distinct().collect()]
+            known = (
+                earlier.where((F.col("batch_id") != F.lit(batch_id)) & F.col("event_month").isin(months))
+                .groupBy(*FILL_IDENTITY)
+                .agg(F.min("received_at").alias("_known_at"))
+            )
+            joined = join_on_keys(fresh, known, FILL_IDENTITY, "left")
+            out = joined.where(
+                F.col("_known_at").isNull() | (F.col("received_at") < F.col("_known_at"))
+            ).select(*FILL_COLUMNS, "event_month")
+        else:
+            out = fresh
+        out.write.mode("overwrite").partitionBy("event_month").parquet(f"{table.rstrip('/')}/batch_id={batch_id}")
+    finally:
+        fresh.unpersist()
 
 
 def read_fill_table(spark: SparkSession, table: str) -> DataFrame:
