@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,17 +25,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def shared_base_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate and result files: the
-    context's checkpoint directory, else ``spark.checkpoint.dir``, else the
-    SQL warehouse (the location managed tables are written to)."""
-    base = (
-        spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.checkpoint.dir", None)
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
+    context's checkpoint folder, else ``spark.checkpoint.dir``.
+
+    In local mode, where driver and tasks share one machine, an unset folder
+    is replaced by a fresh temporary one. On a cluster it is an error, since
+    executors could not see each other's files.
+    """
+    context = spark.sparkContext
+    base = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir or pass an explicit output folder"
-        )
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError(
+                "no shared folder is configured: set spark.checkpoint.dir to a folder "
+                "that the driver and all executors can reach, or pass an output folder"
+            )
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="regimekit-"))
+        base = context.getCheckpointDir()
     return base.rstrip("/")
 
 
@@ -43,13 +50,17 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_base_dir(spark)}/regimekit/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage: a reliable checkpoint in the
-    shared checkpoint folder when one is configured, so no executor memory is
-    held and a lost executor costs no recomputation; otherwise a persisted
-    copy. Used for small results that several later steps reuse."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    out = df.persist()
-    out.count()
-    return out
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder and return the written rows.
+
+    Reading them back cuts the lineage: later steps, and tasks rerun after an
+    executor is lost, start from the files instead of computing ``df`` again.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize(df: DataFrame, purpose: str = "kept") -> DataFrame:
+    """Compute ``df`` once, as a table in the shared work folder, for results
+    that several later steps reuse. Holds no executor memory."""
+    return store(df, shared_work_dir(df.sparkSession, purpose))
