@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimekit.llm import minhash, quality, secrets
-from regimekit.sources.tables import read_table
+from regimekit.llm import byte_tokens, minhash, packing, quality, secrets, token_files
+from regimekit.sources.tables import read_table, shared_work_dir
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,3 +39,29 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(secrets.as_text(F.col("base")), 256).alias("base_sha256"),
         secrets.as_text(F.col("secrets")).alias("spans"),
     )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the packed training sequences."""
+    pieces = packing.packed(read_table(spark, tables_dir, "documents"), end_id=2)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as token-id files, read them back and list them."""
+    path = shared_work_dir(spark, "token-ids")
+    files = token_files.write(read_table(spark, tables_dir, "documents"), path, end_id=1)
+    return token_files.read(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def byte_level_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode all documents with a byte-level vocabulary and decode them again."""
+    rows = byte_tokens.encoded(read_table(spark, tables_dir, "documents"))
+    return rows.select(
+        "doc_id",
+        F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
