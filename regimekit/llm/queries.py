@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimekit.llm import byte_tokens, minhash, packing, quality, secrets, token_files
+from regimekit.llm import byte_tokens, licenses, minhash, packing, quality, secrets, token_files, warc
 from regimekit.sources.tables import read_table, shared_work_dir
 
 
@@ -65,3 +65,14 @@ def byte_level_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, read them back and list the records."""
+    index = warc.write(read_table(spark, tables_dir, "pages"), shared_work_dir(spark, "archives"))
+    return warc.read(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices found in each document."""
+    return licenses.scanned(read_table(spark, tables_dir, "documents"))

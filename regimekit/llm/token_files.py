@@ -149,7 +149,7 @@ def write(documents: DataFrame, path: str, end_id: int, folder: str | None = Non
                 if writer is None:
                     store_at, name = fs.FileSystem.from_uri(file)
                     store_at.create_dir(name.rpartition("/")[0], recursive=True)
-                    writer = Writer(store_at.open_output_stream(name))
+                    writer = Writer(store_at.open_output_stream(name, compression=None))
                 for document, ids in zip(part.column("doc_id").to_pylist(), texts, strict=True):
                     writer.add(document, ids + end)
         if writer:
