@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimekit.llm import byte_tokens, licenses, minhash, packing, quality, secrets, token_files, warc
+from regimekit.llm import byte_tokens, licenses, minhash, packing, quality, secrets, token_files, warc, wrappers
 from regimekit.sources.tables import read_table, shared_work_dir
 
 
@@ -76,3 +76,9 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices found in each document."""
     return licenses.scanned(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each page."""
+    rows = wrappers.main_text(read_table(spark, tables_dir, "pages"))
+    return rows.withColumn("n_chars", F.length("text").cast("long"))
