@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimekit.llm import byte_tokens, licenses, minhash, packing, quality, secrets, token_files, warc, wrappers
+from regimekit.llm import byte_tokens, licenses, minhash, packing, quality, secrets, token_files, vectors, warc, wrappers
 from regimekit.sources.tables import read_table, shared_work_dir
 
 
@@ -82,3 +82,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each page."""
     rows = wrappers.main_text(read_table(spark, tables_dir, "pages"))
     return rows.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The links, near-duplicate group and kept mark of each vector."""
+    return vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"))
