@@ -13,11 +13,14 @@ candidates, and an exact check of those that survive.
 A band key shared by g documents never gives all its pairs. First each member
 is compared with the smallest document of its keys only, which joins the bulk
 of a group of copies into one component. Then only members outside the
-component of their key's smallest document are compared with the rest.
+component of their key's smallest document are compared with the rest. A group
+can hold very many pairs a little under the threshold, so here the comparison
+goes on over a sketch of 4,096 bits before texts are compared.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,29 +33,36 @@ from regimekit.llm.components import components
 from regimekit.sources.tables import materialize
 
 BANDS, ROWS = 36, 5
-#: MinHash values of a sketch, and how many are compared at a time.
-BITS, BATCH = 256, 64
-#: Greatest posterior probability of a real link at which a pair is dropped.
-MISS = 1e-6
+#: Longs (64 bits each) of the short and the long sketch, how many are compared
+#: at a time, and the posterior probability of a link under which a pair is dropped.
+SHORT, LONG = (4, 1, 1e-6), (64, 16, 1e-4)
 #: Size of the id filter in front of the second text scan, which is broadcast.
 SLOTS = 1 << 19
 
 _random = np.random.default_rng(7)
-_FACTOR = _random.integers(0, 1 << 31, BITS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFT = _random.integers(0, 1 << 32, BITS, dtype=np.uint32)
+_FACTOR = _random.integers(0, 1 << 31, 64 * LONG[0], dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFT = _random.integers(0, 1 << 32, 64 * LONG[0], dtype=np.uint32)
 _BAND = _random.integers(1, 1 << 63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def minhashes(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of a shingle set under each of 256 hash functions."""
+def minhashes(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The smallest value of a shingle set under each of ``count`` hash functions."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(BITS, 0xFFFFFFFF, dtype=np.uint32)
-    for at in range(0, len(short), 512):
-        np.minimum(least, (short[at : at + 512, None] * _FACTOR + _SHIFT).min(axis=0), out=least)
+    factor, shift, step = _FACTOR[:count], _SHIFT[:count], (1 << 17) // count
+    least = np.full(count, 0xFFFFFFFF, dtype=np.uint32)
+    for at in range(0, len(short), step):
+        np.minimum(least, (short[at : at + step, None] * factor + shift).min(axis=0), out=least)
     return least
 
 
-def most_differences(similarity: float, miss: float = MISS) -> list[int]:
+def sketch(least: np.ndarray) -> np.ndarray:
+    """One bit for each MinHash value, as longs."""
+    bits = words.mix(least.astype(np.uint64) + (_SHIFT[: len(least)].astype(np.uint64) << np.uint64(32))) >> np.uint64(63)
+    return np.packbits(bits.astype(bool)).view(np.int64)
+
+
+@functools.cache
+def most_differences(similarity: float, longs: int, step: int, miss: float) -> list[int]:
     """For each number of sketch bits compared, the largest number of differing
     bits at which a pair is kept.
 
@@ -60,10 +70,9 @@ def most_differences(similarity: float, miss: float = MISS) -> list[int]:
     With a uniform prior on s, a pair is dropped once the posterior probability
     of ``s >= similarity`` is under ``miss``.
     """
-    s = (np.arange(20_000) + 0.5) / 20_000
-    agree, kept = np.log((1 + s) / 2), []
-    differ = np.log((1 - s) / 2)
-    for n in range(BATCH, BITS + 1, BATCH):
+    s = (np.arange(4000) + 0.5) / 4000
+    agree, differ, kept = np.log((1 + s) / 2), np.log((1 - s) / 2), []
+    for n in range(64 * step, 64 * longs + 1, 64 * step):
         for d in range(n + 1):
             weight = np.exp((x := (n - d) * agree + d * differ) - x.max())
             if weight[s >= similarity].sum() < miss * weight.sum():
@@ -82,13 +91,12 @@ def prints(documents: DataFrame) -> DataFrame:
                 found = words.shingles(text)
                 sizes.append(len(found))
                 keys.append(words.digest(found))
-                least = minhashes(found)
+                least = minhashes(found, 64 * SHORT[0])
                 bands.append(words.mix((least[: BANDS * ROWS].reshape(BANDS, ROWS) * _BAND).sum(axis=1)))
-                bits = words.mix(least.astype(np.uint64) + (_SHIFT.astype(np.uint64) << np.uint64(32))) >> np.uint64(63)
-                sketches.append(np.packbits(bits.astype(bool)).view(np.int64))
+                sketches.append(sketch(least))
             if not sizes:
                 continue
-            sketch = np.stack(sketches)
+            longs = np.stack(sketches)
             flat = pa.array(np.concatenate(bands).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -96,7 +104,7 @@ def prints(documents: DataFrame) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array(keys, pa.binary()),
                     pa.ListArray.from_arrays(pa.array(range(0, len(flat) + 1, BANDS), pa.int32()), flat),
-                    *(pa.array(np.ascontiguousarray(sketch[:, k])) for k in range(4)),
+                    *(pa.array(np.ascontiguousarray(longs[:, k])) for k in range(4)),
                 ],
                 ["doc_id", "n_shingles", "set_key", "bands", "s0", "s1", "s2", "s3"],
             )
@@ -106,29 +114,42 @@ def prints(documents: DataFrame) -> DataFrame:
     )
 
 
-def may_link(a: str, b: str, percent: int) -> Column:
+def differences(a: str, b: str, longs: range) -> Column:
+    return sum((F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}"))) for k in longs), F.lit(0))
+
+
+def may_link(a: str, b: str, percent: int, longs: int, step: int, miss: float) -> Column:
     """Whether two rows with sizes and sketches can still be near duplicates."""
-    small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-    passed, differing = 100 * small >= percent * large, F.lit(0)
-    for k, most in enumerate(most_differences(percent / 100)):
-        differing = differing + F.bit_count(F.col(f"{a}.s{k}").bitwiseXOR(F.col(f"{b}.s{k}")))
-        passed = passed & (differing <= most)
+    passed = 100 * F.least(f"{a}.n", f"{b}.n") >= percent * F.greatest(f"{a}.n", f"{b}.n")
+    for k, most in enumerate(most_differences(percent / 100, longs, step, miss)):
+        passed = passed & (differences(a, b, range((k + 1) * step)) <= most)
     return passed
 
 
-def confirmed(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose full shingle sets are near duplicates."""
-    pairs = materialize(pairs.select("a", "b"), "pairs")
+def texts_of(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """(id, text) of the documents with the given ids."""
     slot = lambda c: F.pmod(F.xxhash64(c), F.lit(SLOTS))
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     slots = ids.select(slot("id").alias("slot")).distinct()  # at most SLOTS rows
-    texts = materialize(
-        documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
-        .where("id is not null")
-        .join(F.broadcast(slots), slot("id") == F.col("slot"), "left_semi")
-        .join(ids.distinct(), "id", "left_semi"),
-        "texts",
-    )
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string"))
+    likely = texts.where("id is not null").join(F.broadcast(slots), slot("id") == F.col("slot"), "left_semi")
+    return materialize(likely.join(ids.distinct(), "id", "left_semi"), "texts")
+
+
+def long_sketches(texts: DataFrame) -> DataFrame:
+    """(rep, s0..s63) of the texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sketch(minhashes(words.shingles(t), 64 * LONG[0])) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            longs = np.array(found, dtype=np.int64).reshape(-1, LONG[0])
+            columns = [pa.array(np.ascontiguousarray(c)) for c in longs.T]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["rep", *(f"s{k}" for k in range(LONG[0]))])
+
+    return texts.mapInArrow(run, f"rep long, {', '.join(f's{k} long' for k in range(LONG[0]))}")
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose full shingle sets are near duplicates."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, shared = None, None
@@ -173,37 +194,40 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     about = reps.select("rep", "n", "s0", "s1", "s2", "s3")
     members = materialize(banded.join(shared.drop("last"), "band").join(about, "rep"), "bands")
 
-    leaders = about.select(*(F.col(c).alias("leader" if c == "rep" else c) for c in about.columns)).alias("l")
-    differing = sum((F.bit_count(F.col(f"m.s{k}").bitwiseXOR(F.col(f"l.s{k}"))) for k in range(4)), F.lit(0))
+    leaders = about.withColumnRenamed("rep", "leader").alias("l")
     nearest = (
         members.where("rep != leader").drop("band").distinct().alias("m")
-        .join(leaders, (F.col("m.leader") == F.col("l.leader")) & may_link("m", "l", percent))
-        .select("rep", F.struct(differing.alias("differing"), F.col("m.leader").alias("a")).alias("best"))
-        .groupBy("rep").agg(F.min("best.differing").alias("differing"), F.min_by("best.a", "best").alias("a"))
+        .join(leaders, (F.col("m.leader") == F.col("l.leader")) & may_link("m", "l", percent, *SHORT))
+        .select("rep", F.struct(differences("m", "l", range(SHORT[0])).alias("differing"), F.col("m.leader").alias("a")).alias("best"))
+        .groupBy("rep").agg(F.min_by("best.a", "best").alias("a"))
         .select("a", F.col("rep").alias("b"))
     )
-    links = materialize(confirmed(nearest, documents, percent), "links")
-    found = components(links, "a", "b")
+    nearest = materialize(nearest, "pairs")
+    texts = texts_of(nearest.select(F.explode(F.array("a", "b")).alias("id")), documents)
+    found = components(confirmed(nearest, texts, percent), "a", "b")
 
     of = found.select(F.col("node").alias("rep"), "component")
     at = of.select(F.col("rep").alias("leader"), F.col("component").alias("main"))
     placed = materialize(
-        members.join(of, "rep", "left").join(at, "leader", "left")
+        members.select("band", "leader", "rep", "n").join(of, "rep", "left").join(at, "leader", "left")
         .withColumn("component", F.coalesce("component", "rep"))
         .withColumn("main", F.coalesce("main", "leader")),
         "bands",
     )
-    stray = placed.where("component != main").alias("x")
-    mixed = placed.join(stray.select("band").distinct(), "band", "left_semi").alias("y")
+    apart = placed.where("component != main").select("band").distinct()
+    mixed = materialize(placed.join(apart, "band", "left_semi"), "bands")
+    texts = texts_of(mixed.select(F.col("rep").alias("id")), documents)
+    mixed = materialize(mixed.join(long_sketches(texts), "rep"), "bands")
+    x, y = mixed.where("component != main").alias("x"), mixed.alias("y")
     apart = (F.col("x.component") != F.col("y.component")) & (
         (F.col("y.component") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep"))
     )
     rest = (
-        stray.join(mixed, (F.col("x.band") == F.col("y.band")) & apart & may_link("x", "y", percent))
+        x.join(y, (F.col("x.band") == F.col("y.band")) & apart & may_link("x", "y", percent, *LONG))
         .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"))
         .distinct()
     )
-    more = confirmed(rest, documents, percent)
+    more = confirmed(materialize(rest, "pairs"), texts, percent)
     joined = components(more.union(found.select("component", "node")), "a", "b")
 
     by_set = reps.select("set_key", "rep").join(joined.withColumnRenamed("node", "rep"), "rep", "left")

@@ -26,12 +26,12 @@ from regimekit.sources.tables import materialize
 #: that an estimate may take, so that a statistic that is the same in most
 #: documents doesn't turn every small difference into an outlier.
 STATISTICS = {
-    "log_word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.08),
-    "symbols": (F.col("n_symbols") / (F.col("n_symbols") + F.col("n_words")), 0.03),
-    "duplicate_lines": (F.col("n_dup_lines") / F.col("n_lines"), 0.15),
-    "repeated_words": (F.col("n_repeat_words") / F.col("n_words"), 0.12),
-    "upper_case": (F.sqrt(F.col("n_upper") / F.col("word_chars")), 0.06),
-    "marks": (F.sqrt(F.col("n_marks") / F.col("word_chars")), 0.05),
+    "log_word_length": ("ln(word_chars / n_words)", 0.08),
+    "symbols": ("n_symbols / (n_symbols + n_words)", 0.03),
+    "duplicate_lines": ("n_dup_lines / n_lines", 0.15),
+    "repeated_words": ("n_repeat_words / n_words", 0.12),
+    "upper_case": ("sqrt(n_upper / word_chars)", 0.06),
+    "marks": ("sqrt(n_marks / word_chars)", 0.05),
 }
 CORE, STEPS = 0.75, 3
 #: Squared distance beyond which a document is an outlier: about one in a
@@ -143,7 +143,7 @@ def judged(documents: DataFrame, carry: list[str] | None = None) -> DataFrame:
         ),
         "groups",
     )
-    vector = F.when(~F.col("base_failed"), F.array(*(F.coalesce(c, F.lit(0.0)) for c, _ in STATISTICS.values())))
+    vector = F.when(~F.col("base_failed"), F.array(*(F.coalesce(F.expr(c), F.lit(0.0)) for c, _ in STATISTICS.values())))
     placed = rows.withColumn("x", vector).join(
         groups, (language == groups.lang) & (source == groups.source), "left"
     ).drop("lang", "source")
