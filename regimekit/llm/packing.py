@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regimekit.llm.batches import map_batches
 from regimekit.llm import vocabulary
 
 WINDOW = 4096
@@ -145,6 +146,5 @@ def packed(documents: DataFrame, end_id: int, folder: str | None = None, window:
             place(pool.fill(min(window, 1 << pool.tokens.bit_length() - 1)))
         yield rows()
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    return map_batches(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
     )

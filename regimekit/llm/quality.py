@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regimekit.llm.batches import map_batches
 from regimekit.llm import text_stats
 from regimekit.sources.tables import materialize
 
@@ -60,7 +61,7 @@ def counted(documents: DataFrame, carry: list[str]) -> DataFrame:
 
     rows = documents.select(F.struct(*carry).alias("doc"), F.col("text").cast("string").alias("text"))
     kind = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc {kind}, {', '.join(f'{c} long' for c in text_stats.COUNTS)}")
+    return map_batches(rows, run, f"doc {kind}, {', '.join(f'{c} long' for c in text_stats.COUNTS)}")
 
 
 def base_failed() -> Column:

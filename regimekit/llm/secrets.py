@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regimekit.llm.batches import map_batches
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -210,7 +212,7 @@ def with_secrets(
             )
 
     rows = documents.select(F.struct(*carry).alias("doc"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(run, f"doc {rows.schema['doc'].dataType.simpleString()}, secrets {SPANS}, text string")
+    return map_batches(rows, run, f"doc {rows.schema['doc'].dataType.simpleString()}, secrets {SPANS}, text string")
 
 
 def redacted(text: bytes | None, spans: list[dict], mark: str = "[SECRET]") -> bytes | None:

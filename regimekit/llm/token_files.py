@@ -27,6 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regimekit.llm.batches import map_batches
 from regimekit.llm import vocabulary
 from regimekit.sources.tables import store
 
@@ -55,9 +56,10 @@ def unpack(data: bytes, size: int) -> np.ndarray:
     least, exceptions, width = _HEAD.unpack_from(data)
     at = _HEAD.size + (size * width + 7) // 8
     bits = np.unpackbits(np.frombuffer(data, np.uint8)[_HEAD.size : at], bitorder="little", count=size * width)
-    full = np.zeros((size, 32), dtype=np.uint8)
+    full = np.zeros((size, 16 if width <= 16 else 32), dtype=np.uint8)
     full[:, :width] = bits.reshape(size, width)
-    ids = np.packbits(full, axis=1, bitorder="little").view("<u4").ravel()
+    whole = np.packbits(full.ravel(), bitorder="little")
+    ids = whole.view("<u2" if width <= 16 else "<u4").astype("<u4")
     places = np.frombuffer(data, "<u2", exceptions, at)
     if exceptions:
         ids[places] |= np.frombuffer(data, "<u4", exceptions, at + 2 * exceptions) << np.uint32(width)
@@ -159,7 +161,7 @@ def write(documents: DataFrame, path: str, end_id: int, folder: str | None = Non
 
     rows = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return store(ordered.mapInArrow(run, "file string, first_id long, documents long, tokens long"), f"{path}/files")
+    return store(map_batches(ordered, run, "file string, first_id long, documents long, tokens long"), f"{path}/files")
 
 
 def read(files: DataFrame) -> DataFrame:
@@ -188,4 +190,4 @@ def read(files: DataFrame) -> DataFrame:
     # One row for each file: its start is a sum over the files before it.
     before = F.sum("tokens").over(Window.orderBy("first_id", "file").rowsBetween(Window.unboundedPreceding, -1))
     listed = files.withColumn("before", F.coalesce(before, F.lit(0)))
-    return listed.repartition(max(1, files.count())).mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary")
+    return map_batches(listed.repartition(max(1, files.count())), run, "doc_id long, start long, n_tokens long, ids binary")

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regimekit.llm.batches import map_batches
 from regimekit.llm.components import components
 from regimekit.sources.tables import materialize
 
@@ -52,7 +53,7 @@ def usable(vectors: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(kept, pa.schema([("vec_id", pa.int64()), ("key", pa.binary()), ("x", pa.binary())]))
 
     columns = F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")
-    return vectors.select(*columns).mapInArrow(run, "vec_id long, key binary, x binary")
+    return map_batches(vectors.select(*columns), run, "vec_id long, key binary, x binary")
 
 
 def rotation(sample: np.ndarray, seed: int) -> np.ndarray:
@@ -129,7 +130,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
             offsets = pa.array(np.arange(0, keys.size + 1, tables), pa.int32())
             yield batch.append_column("keys", pa.ListArray.from_arrays(offsets, pa.array(keys.ravel())))
 
-    coded = materialize(classes.select("id", "size", "x").mapInArrow(encode, "id long, size long, x binary, keys array<int>"), "codes")
+    coded = materialize(map_batches(classes.select("id", "size", "x"), encode, "id long, size long, x binary, keys array<int>"), "codes")
     placed = coded.select("*", F.posexplode("keys").alias("table", "bucket"))
     counts = placed.groupBy("table", "bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     # Small buckets share groups; each pair of blocks of a large one is a group.

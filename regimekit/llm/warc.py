@@ -22,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regimekit.llm.batches import map_batches
 from regimekit.sources.tables import store
 
 #: Bytes of records after which a frame ends.
@@ -157,7 +158,7 @@ def write(pages: DataFrame, path: str, least_bytes: int = 0, date: str | None =
         if writer:
             writer.close()
 
-    return store(rows.mapInArrow(run, INDEX), f"{path}/index")
+    return store(map_batches(rows, run, INDEX), f"{path}/index")
 
 
 def read(index: DataFrame) -> DataFrame:
@@ -195,7 +196,6 @@ def read(index: DataFrame) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds, strict=True)], names)
 
     files = index.select("file").distinct()
-    return files.repartition(max(1, files.count())).mapInArrow(
-        run,
+    return map_batches(files.repartition(max(1, files.count())), run,
         "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary",
     )

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regimekit.llm.batches import map_batches
 from regimekit.sources.tables import materialize
 
 #: Elements that never hold article text, and names for such parts of a page.
@@ -296,7 +297,7 @@ def wrappers(pages: DataFrame) -> DataFrame:
         return pd.DataFrame({"host": frame["host"].iloc[:1], "wrapper": [json.dumps(whole.dump())]})
 
     kind = "host string, wrapper string"
-    parts = pages.mapInArrow(learn, kind).withColumn("part", F.spark_partition_id() % 64)
+    parts = map_batches(pages, learn, kind).withColumn("part", F.spark_partition_id() % 64)
     # In two steps, as a large host has a wrapper from nearly every task.
     some = parts.groupBy("host", "part").applyInPandas(merge, kind)
     return materialize(some.groupBy("host").applyInPandas(merge, kind), "wrappers")
@@ -325,4 +326,4 @@ def main_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     joined = rows.join(known, "host", "left").select("page_id", "url", "html", "wrapper")
-    return joined.mapInArrow(run, "page_id long, url string, text string")
+    return map_batches(joined, run, "page_id long, url string, text string")
