@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regimekit.llm.batches import map_batches
 from regimekit.llm import words
 from regimekit.llm.components import components
 from regimekit.sources.tables import materialize
@@ -109,8 +110,7 @@ def prints(documents: DataFrame) -> DataFrame:
                 ["doc_id", "n_shingles", "set_key", "bands", "s0", "s1", "s2", "s3"],
             )
 
-    return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        run, "doc_id long, n_shingles long, set_key binary, bands array<long>, s0 long, s1 long, s2 long, s3 long"
+    return map_batches(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), run, "doc_id long, n_shingles long, set_key binary, bands array<long>, s0 long, s1 long, s2 long, s3 long"
     )
 
 
@@ -145,7 +145,7 @@ def long_sketches(texts: DataFrame) -> DataFrame:
             columns = [pa.array(np.ascontiguousarray(c)) for c in longs.T]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["rep", *(f"s{k}" for k in range(LONG[0]))])
 
-    return texts.mapInArrow(run, f"rep long, {', '.join(f's{k} long' for k in range(LONG[0]))}")
+    return map_batches(texts, run, f"rep long, {', '.join(f's{k} long' for k in range(LONG[0]))}")
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -164,12 +164,12 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
                 kept.append(both > 0 and 100 * both >= percent * (len(shared) + len(other) - both))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return (
+    rows = (
         pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         .select("a", "b", "text_a", "text_b")
-        .mapInArrow(run, "a long, b long")
     )
+    return map_batches(rows, run, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -217,13 +217,14 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     apart = placed.where("component != main").select("band").distinct()
     mixed = materialize(placed.join(apart, "band", "left_semi"), "bands")
     texts = texts_of(mixed.select(F.col("rep").alias("id")), documents)
-    mixed = materialize(mixed.join(long_sketches(texts), "rep"), "bands")
+    mixed = materialize(mixed.join(long_sketches(texts), "rep").join(reps.select("rep", "bands"), "rep"), "bands")
     x, y = mixed.where("component != main").alias("x"), mixed.alias("y")
     apart = (F.col("x.component") != F.col("y.component")) & (
         (F.col("y.component") == F.col("y.main")) | (F.col("x.rep") < F.col("y.rep"))
     )
+    first = F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")  # a pair may share several
     rest = (
-        x.join(y, (F.col("x.band") == F.col("y.band")) & apart & may_link("x", "y", percent, *LONG))
+        x.join(y, (F.col("x.band") == F.col("y.band")) & apart & may_link("x", "y", percent, *LONG) & first)
         .select(F.least("x.rep", "y.rep").alias("a"), F.greatest("x.rep", "y.rep").alias("b"))
         .distinct()
     )
