@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regimekit.llm.batches import map_batches
 from regimekit.llm import vocabulary
 
 CHUNK, OVERLAP = 1 << 15, 256
@@ -84,11 +85,11 @@ def encoded(documents: DataFrame, folder: str | None = None) -> DataFrame:
     rows = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, by_id = vocabulary.byte_vocabulary(vocabulary.path_of(vocabulary.BYTE_FILE, folder))
+        pieces, by_id = vocabulary.byte_vocabulary(vocabulary.path_of(vocabulary.BYTE_FILE, folder))
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                ids = cache.ids([_pattern().findall(t) for t in part.column("text").to_pylist()])
+                ids = [pieces.join(_pattern().findall(t)) for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(ids, pa.binary()), pa.array([decode(x, by_id) for x in ids], pa.binary())],
                     ["doc_id", "ids", "decoded"],
@@ -112,14 +113,14 @@ def encoded(documents: DataFrame, folder: str | None = None) -> DataFrame:
 
     def join(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("chunk")
-        cache, by_id = vocabulary.byte_vocabulary(vocabulary.path_of(vocabulary.BYTE_FILE, folder))
+        pieces, by_id = vocabulary.byte_vocabulary(vocabulary.path_of(vocabulary.BYTE_FILE, folder))
         starts = [np.frombuffer(s, "<i4").astype(np.int64) for s in frame["starts"]]
-        (ids,) = cache.ids([stitch(frame["text"].tolist(), starts)])
+        ids = pieces.join(stitch(frame["text"].tolist(), starts))
         return pd.DataFrame({"doc_id": frame["doc_id"].iloc[:1], "ids": [ids], "decoded": [decode(ids, by_id)]})
 
     kind = "doc_id long, ids binary, decoded binary"
     one_chunk = F.length("text") <= CHUNK + OVERLAP
     parts = rows.where(~one_chunk).withColumn("row", F.monotonically_increasing_id())
-    parts = parts.mapInArrow(cut, "row long, doc_id long, chunk long, text string").repartition("row", "chunk")
-    parts = parts.mapInArrow(split, "row long, doc_id long, chunk long, text string, starts binary")
-    return rows.where(one_chunk).mapInArrow(whole, kind).union(parts.groupBy("row").applyInPandas(join, kind))
+    parts = map_batches(parts, cut, "row long, doc_id long, chunk long, text string").repartition("row", "chunk")
+    parts = map_batches(parts, split, "row long, doc_id long, chunk long, text string, starts binary")
+    return map_batches(rows.where(one_chunk), whole, kind).union(parts.groupBy("row").applyInPandas(join, kind))

@@ -9,10 +9,9 @@ from __future__ import annotations
 import base64
 import functools
 import os
+import re
+from array import array
 from collections.abc import Callable, Iterable
-from itertools import chain
-
-import numpy as np
 
 WORD_FILE = "word_bpe_49k.json"
 BYTE_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -24,68 +23,82 @@ def path_of(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class PieceCache:
+class PieceIds(dict):
     """The ids of text pieces, as little-endian 32-bit integers.
 
-    ``encode`` gives the ids of several new pieces at once. Pieces used lately
-    are kept, up to about twice ``most`` of them or ``size`` bytes of text.
+    A new piece is encoded when it is first asked for. Pieces used lately are
+    kept, up to twice ``most`` of them; long ones are encoded each time.
     """
 
-    def __init__(self, encode: Callable[[list], Iterable[bytes]], most: int = 250_000, size: int = 1 << 25):
-        self.encode, self.most, self.size = encode, most, size
-        self.known: dict = {}
-        self.older: dict = {}
-        self.held = 0
-
-    def ids(self, texts: list[list]) -> list[bytes]:
-        """The joined ids of each text, which is given as its list of pieces."""
-        if len(self.known) > self.most or self.held > self.size:
-            self.known, self.older, self.held = {}, self.known, 0
-        needed = set(chain.from_iterable(texts)).difference(self.known)
-        new = []
-        for piece in needed:
-            if piece in self.older:
-                self.known[piece] = self.older[piece]
-            else:
-                new.append(piece)
-        self.known.update(zip(new, self.encode(new), strict=True))
-        self.held += sum(map(len, needed))
-        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts]
+    def __init__(self, encode: Callable[[str | bytes], bytes], most: int = 250_000, longest: int = 64):
+        self.encode, self.most, self.longest, self.older = encode, most, longest, {}
+
+    def __missing__(self, piece: str | bytes) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.encode(piece)
+        if len(piece) <= self.longest:
+            if len(self) >= self.most:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = ids
+        return ids
+
+    def join(self, pieces: Iterable[str | bytes]) -> bytes:
+        return b"".join(map(self.__getitem__, pieces))
+
+
+#: Words of ASCII characters and Latin letters with accents, and how the word
+#: vocabulary splits them once they are in lower case.
+COMMON_WORD = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+COMMON_PART = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
+#: Byte-level vocabularies write each byte as a printable character: itself where
+#: it is one, else the next free character from 256 on.
+_PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_FREE = iter(range(256, 512))
+BYTE_CHARACTERS = {b: chr(b if b in _PRINTED else next(_FREE)) for b in range(256)}
 
 
 @functools.cache
-def word_cache(path: str) -> PieceCache:
+def word_ids(path: str) -> PieceIds:
     """Ids of a vocabulary that drops white space, by white-space-separated word.
 
     No token and no normalisation rule of such a vocabulary reaches across
-    white space, so the ids of a text are those of its words in a row.
+    white space, so the ids of a text are those of its words in a row. Common
+    words skip the normalisation, which would only put them in lower case.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    model = tokenizer.model
+
+    def encode_part(part: str) -> bytes:
+        written = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("I", [token.id for token in model.tokenize(written)]).tobytes()
+
+    parts = PieceIds(encode_part)
 
-    def encode(pieces: list[bytes]) -> Iterable[bytes]:
-        for at in range(0, len(pieces), 10_000):
-            part = [p.decode("utf-8", "replace") for p in pieces[at : at + 10_000]]
-            for found in tokenizer.encode_batch_fast(part, add_special_tokens=False):
-                yield np.array(found.ids, dtype="<u4").tobytes()
+    def encode(piece: bytes) -> bytes:
+        word = piece.decode("utf-8", "replace")
+        if COMMON_WORD.fullmatch(word):
+            return parts.join(COMMON_PART.findall(word.lower()))
+        return array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
-    return PieceCache(encode)
+    return PieceIds(encode)
 
 
 def encode_words(texts: list[bytes | None], path: str) -> list[bytes]:
-    """The ids of each UTF-8 text; null counts as empty."""
-    cache, out = word_cache(path), []
-    for at in range(0, len(texts), 500):
-        out += cache.ids([(t or b"").split() for t in texts[at : at + 500]])
-    return out
+    """The ids of each UTF-8 text; null counts as empty. The vocabulary knows no
+    upper case, so words that differ in it share their ids."""
+    words = word_ids(path)
+    return [words.join((text or b"").lower().split()) for text in texts]
 
 
 @functools.cache
-def byte_vocabulary(path: str) -> tuple[PieceCache, list[bytes]]:
-    """The piece cache of a rank file, and the bytes of each id."""
+def byte_vocabulary(path: str) -> tuple[PieceIds, list[bytes]]:
+    """The piece ids of a rank file, and the bytes of each id."""
     import tiktoken
 
     with open(path, "rb") as lines:
@@ -94,4 +107,4 @@ def byte_vocabulary(path: str) -> tuple[PieceCache, list[bytes]]:
     by_id = [b""] * (max(ranks.values()) + 1)
     for token, rank in ranks.items():
         by_id[rank] = token
-    return PieceCache(lambda new: (np.array(encoding.encode_ordinary(p), dtype="<u4").tobytes() for p in new)), by_id
+    return PieceIds(lambda piece: array("I", encoding.encode_ordinary(piece)).tobytes()), by_id
