@@ -186,6 +186,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     sets = nodes.groupBy("set_key").agg(F.min("doc_id").alias("rep"))
     reps = materialize(
         nodes.join(sets, (nodes.set_key == sets.set_key) & (nodes.doc_id == sets.rep), "left_semi")
+        .dropDuplicates(["set_key"])  # repeated rows
         .withColumnRenamed("doc_id", "rep").withColumnRenamed("n_shingles", "n"),
         "sets",
     )
