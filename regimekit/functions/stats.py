@@ -1,9 +1,9 @@
 """Aggregates that stay distributed when one group holds most of the rows.
 
 ``exact_median`` computes an exact, interpolated median per group without
-gathering a group's values into one task: an approximate quantile sketch
-(mergeable, combined map-side) brackets the middle ranks, exact counts locate
-the bracket, and only the few rows inside the bracket are ranked.
+gathering a group's values into one task: a mergeable quantile sketch brackets
+the middle ranks, a second one narrows the bracket, and only the values left
+inside are counted and ranked.
 """
 
 from __future__ import annotations
@@ -15,178 +15,110 @@ from pyspark.sql import functions as F
 
 from regimekit.functions import columns as C
 from regimekit.functions.keys import join_on_keys
-from regimekit.functions.sizing import MAX_BROADCAST_ROWS
 from regimekit.sources.tables import materialize
 
-# Rank accuracy of the quantile sketch that brackets the median; the bracket
-# holds about 4 / SKETCH_ACCURACY of a group's rows.
+# Rank accuracy of the quantile sketches: a rank is off by at most
+# 1 / SKETCH_ACCURACY of the values.
 SKETCH_ACCURACY = 10_000
-
-
-def median_bracket(value: str, accuracy: int = SKETCH_ACCURACY) -> list[Column]:
-    """Aggregate columns that bracket the median of ``value`` in a group.
-
-    ``_n`` counts the non-null values, ``_lo`` and ``_hi`` are sketch
-    quantiles just below and above one half, and ``_k1``/``_k2`` are the
-    two middle ranks (equal for an odd count). Add them to any ``groupBy``
-    and hand the result to ``median_from_bracket``.
-    """
-    eps = 1.0 / accuracy
-    lo_q, hi_q = max(0.0, 0.5 - 2 * eps), min(1.0, 0.5 + 2 * eps)
-    v = F.col(value)
-    b = F.percentile_approx(v, F.array(F.lit(lo_q), F.lit(hi_q)), accuracy)
-    n = F.count(v)
-    return [
-        n.alias("_n"),
-        b[0].alias("_lo"),
-        b[1].alias("_hi"),
+# Quantiles that the second sketch keeps of the values inside the first bracket.
+GRID = 1000
+# Rows of a group meet its bracket in this many places, so a group that holds
+# most rows is spread out even where the join has to shuffle.
+SALTS = 32
+
+
+def _with_bracket(rows: DataFrame, brackets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each row with the one bracket row of its group."""
+    salted = rows.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)))
+    every = brackets.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    return join_on_keys(salted, every, [*keys, "_salt"]).drop("_salt")
+
+
+def _brackets(rows: DataFrame, keys: Sequence[str], accuracy: int) -> DataFrame:
+    """Per group: the middle ranks ``_k1`` and ``_k2`` of ``_v``, a bracket
+    ``_wide_lo``..``_wide_hi`` that holds both, by exact count, and a narrow one
+    ``_lo``..``_hi`` that holds them unless the second sketch is off by more
+    than its accuracy."""
+    keys, eps = list(keys), 2.0 / accuracy
+    middle = F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps)))
+    n = F.count("_v")
+    first = rows.groupBy(*keys).agg(
+        F.percentile_approx("_v", middle, accuracy).alias("_b"),
+        F.min("_v").alias("_min"),
+        F.max("_v").alias("_max"),
         F.floor((n + 1) / 2).cast("bigint").alias("_k1"),
         (F.floor(n / 2) + 1).cast("bigint").alias("_k2"),
-    ]
-
-
-# Above this many values in its largest group, the bracket is narrowed by a
-# second sketch pass (``refine_bracket``) before the exact ranking.
-REFINE_ABOVE = 10_000_000
-
-# Quantile grid of the second pass: the narrowed bracket holds about
-# 1 / REFINE_GRID + 4 / accuracy of the first bracket's rows.
-REFINE_GRID = 1000
-
-
-def refine_bracket(
-    df: DataFrame,
-    bounds: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    accuracy: int = SKETCH_ACCURACY,
-    grid: int = REFINE_GRID,
-) -> DataFrame:
-    """Narrow each group's median bracket with a second sketch pass.
-
-    One aggregation over the rows counts those below the bracket and those
-    inside it, and sketches the inside rows on a fixed grid of quantiles.
-    The middle ranks' position within the bracket then picks two grid
-    points, widened by the sketch's rank error, as the new bracket. A group
-    whose middle ranks fall outside its first bracket keeps it. Returns the
-    same columns as ``median_bracket`` (one row per group with values).
-    """
-    keys = list(keys)
-    few = bounds.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-    b = bounds.select(*keys, "_n", "_lo", "_hi", "_k1", "_k2")
-    rows = join_on_keys(
-        df.select(*keys, F.col(value).alias("_v")).where(F.col("_v").isNotNull()),
-        F.broadcast(b) if few else b,
-        keys,
     )
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    grid_q = F.array(*[F.lit(i / grid) for i in range(grid + 1)])
-    stats = rows.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in ("_n", "_lo", "_hi", "_k1", "_k2")],
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+    first = materialize(first.select("*", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")).drop("_b"))
+    below, inside = F.col("_v") < F.col("_lo"), (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    points = F.array(*[F.lit(i / GRID) for i in range(GRID + 1)])
+    counted = _with_bracket(rows, first, keys).groupBy(*keys).agg(
+        *[F.first(c).alias(c) for c in ("_k1", "_k2", "_min", "_max", "_lo", "_hi")],
+        F.count_if(below).alias("_below"),
         F.count_if(inside).alias("_m"),
-        F.percentile_approx(F.when(inside, F.col("_v")), grid_q, accuracy).alias("_g"),
+        F.percentile_approx(F.when(inside, F.col("_v")), points, accuracy).alias("_g"),
     )
-    err = 2.0 / accuracy
-    m = F.col("_m")
-    f1 = (F.col("_k1") - F.col("_below")) / m
-    f2 = (F.col("_k2") - F.col("_below")) / m
-
-    def point(q: Column) -> Column:
-        return F.greatest(F.lit(1), F.least(F.lit(grid + 1), q.cast("int") + 1))
+    low, high = F.col("_k1") <= F.col("_below"), F.col("_k2") > F.col("_below") + F.col("_m")
 
-    ok = (m > 0) & (f1 > 0) & (f2 <= 1)
-    lo = F.when(ok, F.element_at("_g", point(F.floor((f1 - err) * grid)))).otherwise(F.col("_lo"))
-    hi = F.when(ok, F.element_at("_g", point(F.ceil((f2 + err) * grid)))).otherwise(F.col("_hi"))
-    return materialize(stats.select(*keys, "_n", lo.alias("_lo"), hi.alias("_hi"), "_k1", "_k2"))
+    def point(share: Column) -> Column:
+        return F.element_at("_g", F.greatest(F.lit(1), F.least(F.lit(GRID + 1), share.cast("int") + 1)))
 
+    place = lambda k: (F.col(k) - F.col("_below")) / F.greatest("_m", F.lit(1))
+    wide_lo = F.when(low, F.col("_min")).otherwise(F.col("_lo"))
+    wide_hi = F.when(high, F.col("_max")).otherwise(F.col("_hi"))
+    return materialize(
+        counted.select(
+            *keys, "_k1", "_k2", wide_lo.alias("_wide_lo"), wide_hi.alias("_wide_hi"),
+            F.when(low | high, wide_lo).otherwise(point(F.floor((place("_k1") - eps) * GRID))).alias("_lo"),
+            F.when(low | high, wide_hi).otherwise(point(F.ceil((place("_k2") + eps) * GRID))).alias("_hi"),
+        )
+    )
 
-def _brackets(df: DataFrame, bounds: DataFrame, keys: Sequence[str], value: str, refine_above: int) -> DataFrame:
-    """The bracket table to rank from: refined when the largest group is big."""
-    largest = bounds.agg(F.max("_n")).first()[0] or 0
-    return refine_bracket(df, bounds, keys, value) if largest > refine_above else bounds
 
+def _ranked(rows: DataFrame, brackets: DataFrame, keys: Sequence[str], alias: str) -> DataFrame:
+    """The median of each group whose middle ranks lie in its bracket.
 
-def median_from_bracket(
-    df: DataFrame, bounds: DataFrame, keys: Sequence[str], value: str, alias: str
-) -> DataFrame:
-    """Exact median per group from the rows and their ``median_bracket``.
-
-    Each row is placed below, inside or above its group's bracket and the
-    rows are counted per (group, place, value inside the bracket) in one
-    aggregation, combined map-side. A running count over that small
-    histogram, ordered below-inside-above, gives each bracketed value its
-    ranks; the values at the two middle ranks are averaged. Should the
-    sketch ever miss the middle ranks of a group, that group alone is
-    recomputed with Spark's exact ``median``.
+    Rows are counted per (group, place, value inside the bracket), combined
+    map-side. A running count over that small histogram, ordered
+    below-inside-above, gives each bracketed value its ranks.
     """
-    keys = list(keys)
-    v = F.col(value)
-    # One row per group: broadcast after a size check, so the value rows are
-    # never shuffled by group key (a dominant group would land in one task).
-    # ``bounds`` is materialized by the callers, so the check is cheap.
-    few = bounds.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
-
-    def small(d: DataFrame) -> DataFrame:
-        return F.broadcast(d) if few else d
-
-    brackets = small(bounds.select(*keys, "_lo", "_hi", "_k1", "_k2"))
-    rows = join_on_keys(
-        df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull()),
-        brackets,
-        keys,
-    )
     place = F.when(F.col("_v") < F.col("_lo"), -1).when(F.col("_v") > F.col("_hi"), 1).otherwise(0)
-    hist = (
-        rows.withColumn("_p", place)
+    counted = (
+        _with_bracket(rows, brackets.select(*keys, "_lo", "_hi", "_k1", "_k2"), keys)
+        .withColumn("_p", place)
         .groupBy(*keys, "_p", F.when(F.col("_p") == 0, F.col("_v")).alias("_x"))
         .agg(F.count(F.lit(1)).alias("_c"), F.first("_k1").alias("_k1"), F.first("_k2").alias("_k2"))
     )
     w = Window.partitionBy(*keys).orderBy("_p", "_x").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = hist.withColumn("_end", F.sum("_c").over(w))
-    first = F.col("_end") - F.col("_c") + 1
-    last = F.col("_end")
+    ranked = counted.withColumn("_end", F.sum("_c").over(w))
 
     def at(rank: str) -> Column:
-        hit = (F.col("_p") == 0) & (first <= F.col(rank)) & (F.col(rank) <= last)
+        hit = (F.col("_p") == 0) & (F.col("_end") - F.col("_c") < F.col(rank)) & (F.col(rank) <= F.col("_end"))
         return F.max(F.when(hit, F.col("_x")))
 
-    picked = ranked.groupBy(*keys).agg(at("_k1").alias("_m1"), at("_k2").alias("_m2"))
-    found = picked.where(F.col("_m1").isNotNull() & F.col("_m2").isNotNull()).select(
-        *keys, ((F.col("_m1") + F.col("_m2")) / 2).alias(alias)
-    )
-    missed = join_on_keys(
-        bounds.where(F.col("_n") > 0).select(*keys), found.select(*keys), keys, "left_anti"
-    )
-    fallback = (
-        join_on_keys(df.select(*keys, v.alias("_v")), small(missed), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.median("_v").alias(alias))
-    )
-    return found.unionByName(fallback)
+    return ranked.groupBy(*keys).agg(((at("_k1") + at("_k2")) / 2).alias(alias)).where(F.col(alias).isNotNull())
 
 
 def exact_median(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    alias: str = "median",
-    accuracy: int = SKETCH_ACCURACY,
-    refine_above: int = REFINE_ABOVE,
+    df: DataFrame, keys: Sequence[str], value: str, alias: str = "median", accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
     """Exact median of ``value`` per group of ``keys``, nulls and NaN skipped.
 
     An even count takes the mean of the two middle values; a group with no
     value gets null. Returns one row per group present in ``df``, with
-    ``keys`` and ``alias``; a null key is a group of its own. No group's
-    values are ever gathered into one task: see ``median_from_bracket``.
+    ``keys`` and ``alias``; a null key is a group of its own. Groups of every
+    size take the same steps. A group whose narrow bracket misses the middle
+    ranks is ranked within the wide one.
     """
     keys = list(keys)
-    vals = df.select(*keys, C.clean_double(F.col(value).cast("double")).alias("_v"))
-    bounds = materialize(vals.groupBy(*keys).agg(*median_bracket("_v", accuracy)))
-    brackets = _brackets(vals, bounds, keys, "_v", refine_above)
-    med = median_from_bracket(vals, brackets, keys, "_v", alias)
-    return join_on_keys(bounds.select(*keys), med, keys, "left").select(*keys, alias)
+    all_rows = df.select(*keys, C.clean_double(F.col(value).cast("double")).alias("_v"))
+    rows = all_rows.where(F.col("_v").isNotNull())
+    brackets = _brackets(rows, keys, accuracy)
+    found = materialize(_ranked(rows, brackets, keys, alias))
+    missed = join_on_keys(brackets, found.select(*keys), keys, "left_anti")
+    wide = missed.select(*keys, "_k1", "_k2", F.col("_wide_lo").alias("_lo"), F.col("_wide_hi").alias("_hi"))
+    found = found.unionByName(_ranked(rows, wide, keys, alias))
+    return join_on_keys(all_rows.select(*keys).distinct(), found, keys, "left").select(*keys, alias)
 
 
 def performance_aggs(*, traders: bool = True, pnl: str = "closed_pnl") -> list[Column]:
@@ -212,22 +144,16 @@ def performance_aggs(*, traders: bool = True, pnl: str = "closed_pnl") -> list[C
 
 
 def summarize_with_median(
-    df: DataFrame,
-    keys: Sequence[str],
-    traders: bool = True,
-    median_alias: str = "median_pnl",
-    refine_above: int = REFINE_ABOVE,
+    df: DataFrame, keys: Sequence[str], traders: bool = True, median_alias: str = "median_pnl"
 ) -> DataFrame:
-    """``performance_aggs`` per group with the exact ``median_pnl`` placed
-    after ``avg_pnl``. The median's bracket is computed in the same
-    aggregation as the other measures."""
+    """``performance_aggs`` per group with the exact ``median_pnl`` placed after
+    ``avg_pnl``. Distinct traders are counted in an aggregation of their own, so
+    that sums and sketches are kept per group and not per trader."""
     keys = list(keys)
-    summary = materialize(
-        df.groupBy(*keys).agg(*performance_aggs(traders=traders), *median_bracket("closed_pnl"))
-    )
-    brackets = _brackets(df, summary, keys, "closed_pnl", refine_above)
-    med = median_from_bracket(df, brackets, keys, "closed_pnl", median_alias)
-    out = join_on_keys(summary, med, keys, "left")
-    cols = [c for c in summary.columns if not c.startswith("_")]
+    out = df.groupBy(*keys).agg(*performance_aggs(traders=False))
+    cols = out.columns
+    if traders:
+        out = join_on_keys(out, df.groupBy(*keys).agg(F.count_distinct("account").alias("traders")), keys, "left")
+        cols.insert(cols.index("close_trades") + 1, "traders")
     cols.insert(cols.index("avg_pnl") + 1, median_alias)
-    return out.select(*cols)
+    return join_on_keys(out, exact_median(df, keys, "closed_pnl", median_alias), keys, "left").select(*cols)

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regimekit.functions.keys import join_on_keys
 from regimekit.functions.stats import performance_aggs, summarize_with_median
+from regimekit.sources.tables import materialize
 
 SIDES = ["Long", "Short"]
 
@@ -28,6 +30,11 @@ def regime_summary(closed: DataFrame) -> DataFrame:
     )
 
 
+def regime_performance(closed: DataFrame) -> DataFrame:
+    """The measures per class that need one aggregation: no median, no traders."""
+    return closed.groupBy("classification").agg(*performance_aggs(traders=False))
+
+
 def side_regime_summary(closed: DataFrame) -> DataFrame:
     """Per class and exposure side: the long-versus-short edge in each regime."""
     return closed.groupBy("classification", "exposure_side").agg(*performance_aggs(traders=False))
@@ -156,25 +163,47 @@ def approx_coin_traders(fills: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def sample_closing_trades(closed: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of closing trades. Every row is kept
-    independently with probability ``fraction``, so each class is sampled in
-    proportion (stratified by construction) and repeats are drawn separately."""
-    return closed.sample(withReplacement=False, fraction=fraction, seed=seed).select(
-        "trade_id", "account", "coin", "date", "classification", "exposure_side", "closed_pnl", "roi_trade"
-    )
+    """A reproducible random sample of closing trades, ``fraction`` of each class.
+
+    Rows are drawn by a hash of their content, of the seed, and of their number
+    among equal rows, so neither file layout nor partitioning changes the sample.
+    Per class, the hash value up to which rows are kept is the one whose count
+    comes closest to the wanted share.
+    """
+    columns = ["trade_id", "account", "coin", "date", "classification", "exposure_side", "closed_pnl", "roi_trade"]
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns, "_copy"), 44)  # 20 bits
+    rows = materialize(
+        closed.groupBy(*columns)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_n"))))
+        .select(*columns, draw.alias("_draw"))
+    )
+    counts = rows.groupBy("classification", "_draw").agg(F.count(F.lit(1)).alias("_c"))
+    whole = Window.partitionBy("classification")
+    upto = F.sum("_c").over(whole.orderBy("_draw").rowsBetween(Window.unboundedPreceding, 0))
+    wanted = F.sum("_c").over(whole) * F.lit(fraction)
+    cuts = (
+        counts.select("classification", "_draw", upto.alias("_upto"), wanted.alias("_wanted"))
+        .where(F.col("_upto") <= F.col("_wanted") + 0.5)
+        .groupBy("classification")
+        .agg(F.max("_draw").alias("_cut"))
+    )
+    return join_on_keys(rows, cuts, ["classification"]).where(F.col("_draw") <= F.col("_cut")).select(*columns)
 
 
 def fee_adjusted_regime_summary(closed_with_fees: DataFrame) -> DataFrame:
     """Per class: closing-trade PnL before and after fees. ``net`` is
     ``closed_pnl - fee`` with a missing fee counted as 0 (a negative fee is a
-    rebate and adds to the result); a close with missing PnL has no net PnL.
+    rebate and adds to the result); a close with missing PnL has no net PnL and
+    its fee isn't counted. Fees of opening fills are not included.
     ``net_win_rate`` is the share of closes whose net PnL is positive."""
+    known = F.col("closed_pnl").isNotNull()
     net = F.col("closed_pnl") - F.coalesce(F.col("fee"), F.lit(0.0))
     rows = closed_with_fees.withColumn("_net", net)
     return rows.groupBy("classification").agg(
         F.count(F.lit(1)).alias("close_trades"),
         F.coalesce(F.sum("closed_pnl"), F.lit(0.0)).alias("total_pnl"),
-        F.coalesce(F.sum("fee"), F.lit(0.0)).alias("total_fees"),
+        F.coalesce(F.sum(F.when(known, F.col("fee"))), F.lit(0.0)).alias("total_fees"),
         F.coalesce(F.sum("_net"), F.lit(0.0)).alias("net_pnl"),
         F.avg("_net").alias("avg_net_pnl"),
         F.avg(F.coalesce(F.col("_net") > F.lit(0.0), F.lit(False)).cast("double")).alias("net_win_rate"),

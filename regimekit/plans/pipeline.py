@@ -100,7 +100,7 @@ def analysis(spark: SparkSession, tables_dir: str, **params) -> Analysis:
 
 def headline_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three formatted findings: leading regime, short-versus-long contrast, best transition."""
-    highlights = R.regime_highlights(R.regime_summary(inputs.closed(spark, tables_dir)))
+    highlights = R.regime_highlights(R.regime_performance(inputs.closed(spark, tables_dir)))
     side = R.side_regime_summary(inputs.closed(spark, tables_dir))
     best = T.best_transition(
         T.transition_summary(T.daily_metrics(inputs.closed(spark, tables_dir), inputs.sentiment(spark, tables_dir)))

@@ -33,12 +33,12 @@ def side_contrast(spark: SparkSession, tables_dir: str, regime: str = "Extreme G
 
 def regime_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Regimes ranked by mean PnL per closing trade."""
-    return R.regime_ranking(R.regime_summary(inputs.closed(spark, tables_dir)))
+    return R.regime_ranking(R.regime_performance(inputs.closed(spark, tables_dir)))
 
 
 def regime_highlights(spark: SparkSession, tables_dir: str, named_regime: str = "Fear") -> DataFrame:
     """Best regime per close, largest regime by total, and one named regime's total."""
-    return R.regime_highlights(R.regime_summary(inputs.closed(spark, tables_dir)), named_regime)
+    return R.regime_highlights(R.regime_performance(inputs.closed(spark, tables_dir)), named_regime)
 
 
 def bucket_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

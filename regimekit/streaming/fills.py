@@ -19,9 +19,11 @@ of ``functions.stats`` reads like any other table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from regimekit.functions import columns as C
 from regimekit.functions.keys import join_on_keys
@@ -74,10 +76,13 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
 
 
 def read_parts(spark: SparkSession, table: str) -> DataFrame | None:
-    """All batch folders of a table, or None before the first batch."""
+    """All batch folders of a fill table, or None before the first batch. The
+    schema is given, since a first batch that was stopped leaves no file to
+    take it from."""
     if not _is_dir(spark, table):
         return None
-    return spark.read.parquet(table)
+    parts = StructType([*FILL_SCHEMA.fields, StructField("batch_id", LongType()), StructField("event_month", DateType())])
+    return spark.read.schema(parts).parquet(table)
 
 
 # ---------------------------------------------------------------- fill table
@@ -86,7 +91,8 @@ def read_parts(spark: SparkSession, table: str) -> DataFrame | None:
 def event_month(timestamp_ms: Column) -> Column:
     """First day of the UTC calendar month of a fill's trade instant. Copies
     of one fill share ``timestamp_ms``, so they always share this month."""
-    return F.trunc(F.to_date(F.timestamp_millis(timestamp_ms).cast("timestamp_ntz")), "month")
+    day = F.floor(timestamp_ms / F.lit(86_400_000)).cast("int")
+    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), day), "month")
 
 
 def merge_fill_batch(batch: DataFrame, table: str, batch_id: int) -> None:
@@ -261,7 +267,8 @@ def wallet_metrics_from_partials(spark: SparkSession, table: str) -> DataFrame:
 def hourly_partials(batch: DataFrame, table: str, batch_id: int) -> None:
     """Per batch: fills and volume per (event hour, coin); event time is the
     UTC instant of ``timestamp_ms``."""
-    hour = F.date_trunc("hour", F.timestamp_millis(F.col("timestamp_ms")).cast("timestamp_ntz"))
+    hours = F.floor(F.col("timestamp_ms") / F.lit(3_600_000)).cast("int")
+    hour = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(hours=hours)
     sums = (
         batch.withColumn("hour", hour)
         .groupBy("hour", "coin")
@@ -279,10 +286,10 @@ def hourly_volume_from_partials(spark: SparkSession, table: str) -> DataFrame:
 
 def flag_unmatched(stream: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Fills that have no classified sentiment day, with the reason; a
-    stream-static anti-join against the (small, broadcast) index days."""
+    stream-static anti-join against the index days."""
     typed = type_fills(stream)
     days = E.classified_days(sentiment).select(F.col("date").alias("_d")).distinct()
-    lost = typed.join(F.broadcast(days), typed["trade_date"] == days["_d"], "left_anti")
+    lost = typed.join(days, typed["trade_date"] == days["_d"], "left_anti")
     return lost.select(
         "trade_id",
         "account",
@@ -350,8 +357,13 @@ def incremental_load(
     keyed = raw.withColumn("_batch", F.floor(day / F.lit(batch_days)).cast("long"))
     batches = [r["_batch"] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
     for b in batches:
+        b = -1 if b is None else b  # rows without an arrival time come first
         if _done(spark, progress, b):
             continue
-        merge_fill_batch(keyed.where(F.col("_batch") == F.lit(b)).drop("_batch"), table, b)
+        # A plain range, which the Parquet reader can use to skip other arrivals.
+        first, after = (date(1970, 1, 1) + timedelta(days=k * batch_days) for k in (b, b + 1))
+        at = lambda d: F.lit(str(d)).cast("timestamp_ntz")
+        arrived = (F.col("received_at") >= at(first)) & (F.col("received_at") < at(after))
+        merge_fill_batch(raw.where(F.col("received_at").isNull() if b == -1 else arrived), table, b)
         spark.createDataFrame([(b,)], "batch bigint").write.mode("overwrite").parquet(f"{progress}/batch={b}")
     return read_fill_table(spark, table)

@@ -64,3 +64,19 @@ def test_sample_is_reproducible_and_within_bounds(spark, sf001):
     for r in inputs.closed(spark, sf001).groupBy("classification").count().collect():
         n, f = r["count"], 0.1
         assert abs(kept.get(r.classification, 0) - n * f) <= 3 * math.sqrt(n * f * (1 - f)) + 1
+
+
+def test_sample_depends_on_content_and_keeps_each_class_in_bounds(spark, sf001):
+    from regimekit.operators.regimes import sample_closing_trades
+    from regimekit.plans import inputs
+
+    closed = inputs.closed(spark, sf001).persist()
+    sizes = {r[0]: r[1] for r in closed.groupBy("classification").count().collect()}
+    for seed in (7, 49):
+        once = sample_closing_trades(closed, 0.1, seed)
+        again = sample_closing_trades(closed.repartition(5), 0.1, seed)
+        assert sorted(map(str, once.collect())) == sorted(map(str, again.collect()))
+        kept = {r[0]: r[1] for r in once.groupBy("classification").count().collect()}
+        for name, n in sizes.items():
+            assert abs(kept.get(name, 0) - n * 0.1) <= 3 * (n * 0.09) ** 0.5 + 1
+    closed.unpersist()

@@ -105,7 +105,7 @@ def test_refined_bracket_gives_the_same_exact_median(spark):
     rows = [("hot", float((i * 7919) % 5003) / 7.0) for i in range(30000)]
     rows += [("even", v) for v in (4.0, 1.0, 3.0, 2.0)] + [("nulls", None)]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r.k: r.m for r in exact_median(df, ["k"], "v", "m", accuracy=100, refine_above=0).collect()}
+    got = {r.k: r.m for r in exact_median(df, ["k"], "v", "m", accuracy=100).collect()}
     want = {r.k: r.m for r in df.groupBy("k").agg(F.median("v").alias("m")).collect()}
     assert got["even"] == 2.5 and got["nulls"] is None
     assert math.isclose(got["hot"], want["hot"])

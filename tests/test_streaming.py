@@ -77,3 +77,31 @@ def test_streamed_regime_summary_equals_batch_after_restart(spark, sf0001):
     got = S.regime_summary_from_partials(spark, table)
     want = regime_summary(inputs.closed(spark, sf0001))
     assert rows(got.toPandas()) == rows(want.toPandas())
+
+
+def test_load_restarts_after_a_stop_in_the_first_batch(spark, sf0001, tmp_path):
+    from regimekit.operators.quality import dedupe_fills
+    from regimekit.sources.fills import raw_fills
+    from regimekit.streaming.fills import incremental_load
+
+    raw = raw_fills(spark, sf0001)
+    (tmp_path / "table" / "batch_id=200" / "_temporary").mkdir(parents=True)  # what a stopped write leaves
+    out = incremental_load(spark, raw, str(tmp_path / "table"), str(tmp_path / "progress"), 200)
+    assert out.count() == dedupe_fills(raw).count()
+
+
+def test_hours_are_utc_in_any_session_zone(spark, tmp_path):
+    from datetime import datetime
+
+    from regimekit.streaming.fills import hourly_partials, hourly_volume_from_partials
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        rows = spark.createDataFrame([(3_600_000 * 5 + 7, "A", 2.0)], "timestamp_ms long, coin string, size_usd double")
+        hourly_partials(rows, str(tmp_path / "hours"), 0)
+        out = hourly_volume_from_partials(spark, str(tmp_path / "hours"))
+        assert dict(out.dtypes)["hour"] == "timestamp_ntz"
+        assert out.first().hour == datetime(1970, 1, 1, 5)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
