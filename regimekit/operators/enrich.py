@@ -61,28 +61,3 @@ def closing_trades(enriched: DataFrame) -> DataFrame:
     and an opening fill with non-zero PnL is kept. Null PnL counts as a close.
     """
     return enriched.where(F.col("is_close"))
-
-
-def unmatched_fills(fills: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """Fills the regime join drops: null trade date, or no classified row that day."""
-    days = classified_days(sentiment).select("date").distinct()
-    return fills.join(days, fills["trade_date"] == days["date"], "left_anti")
-
-
-def matched_trade_rows(fills: DataFrame, sentiment: DataFrame) -> DataFrame:
-    """The report's matched-row figure: rows of the left join of fills to the
-    sentiment rows that have a date, counting those whose fill has a trade date.
-
-    Unmatched fills count once and a date present twice counts its fills
-    twice, so this is not the number of matched fills; ``unmatched_trades``
-    gives that figure. Computed as a per-date multiplicity, so no fill row is
-    ever repeated.
-    """
-    per_day = (
-        sentiment.where(F.col("date").isNotNull()).groupBy("date").agg(F.count(F.lit(1)).alias("_k"))
-    )
-    dated = fills.where(F.col("trade_date").isNotNull()).select("trade_date")
-    joined = dated.join(per_day, dated["trade_date"] == per_day["date"], "left")
-    return joined.agg(
-        F.coalesce(F.sum(F.coalesce(F.col("_k"), F.lit(1))), F.lit(0)).cast("bigint").alias("matched_trade_rows")
-    )

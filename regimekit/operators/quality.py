@@ -80,8 +80,7 @@ QUARANTINE_COLUMNS = [
 def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split raw fills into (set-aside rows with their reasons, clean rows).
 
-    Both sides come from one tagged projection; persist ``raw`` first when
-    both are written, so the export is scanned once.
+    Together they hold every row once.
     """
     tagged = with_reasons(raw)
     bad = tagged.where(F.size("reasons") > 0)
@@ -89,12 +88,6 @@ def quarantine_split(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return bad, clean
 
 
-def quarantine_bad_fills(raw: DataFrame) -> DataFrame:
-    """The fills the analysis cannot use, one row each with its reasons."""
-    bad, _ = quarantine_split(raw)
-    return bad.select(*QUARANTINE_COLUMNS)
-
-
 def fill_quality_report(raw: DataFrame, fills: DataFrame, sentiment: DataFrame) -> DataFrame:
     """Rows failing each check, always all ten checks.
 

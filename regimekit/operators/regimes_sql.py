@@ -122,7 +122,7 @@ FEE_ADJUSTED_REGIME_SUMMARY_SQL = PREPARED_INPUTS_SQL.replace(
 ) + """
 select classification, count(*)::bigint as close_trades,
        coalesce(sum(closed_pnl), 0) as total_pnl,
-       coalesce(sum(fee), 0) as total_fees,
+       coalesce(sum(case when closed_pnl is not null then fee end), 0) as total_fees,
        coalesce(sum(closed_pnl - coalesce(fee, 0)), 0) as net_pnl,
        avg(closed_pnl - coalesce(fee, 0)) as avg_net_pnl,
        avg(case when closed_pnl - coalesce(fee, 0) > 0 then 1.0 else 0.0 end)::double as net_win_rate

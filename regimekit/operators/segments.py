@@ -103,8 +103,7 @@ def _points(scaled: DataFrame, cols: Sequence[str] = FEATURES) -> tuple[DataFram
     vec = VectorAssembler(inputCols=list(cols), outputCol="features").transform(scaled)
     vec = vec.select("account", "features").persist()
     n = vec.count()
-    cap = int(scaled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = max(1, min(cap, -(-n // WALLETS_PER_PARTITION)))
+    parts = max(1, -(-n // WALLETS_PER_PARTITION))
     points = vec.repartitionByRange(parts, "account").sortWithinPartitions("account").persist()
     points.count()
     vec.unpersist()
@@ -121,7 +120,8 @@ def best_kmeans(
 ) -> KMeansModel | None:
     """Fit k-means from ``starts`` random starts (seeds ``seed``,
     ``seed + 1``, ...) and keep the fit of lowest cost that has ``k``
-    non-empty clusters (ties to the smaller seed); None if no start has.
+    non-empty clusters (ties to the smaller seed); None if no start has. A fit
+    that was stopped by ``max_iter`` before it settled is left out.
 
     Each start is an ordinary distributed MLlib fit; they are submitted from
     a few driver threads so that small fits overlap instead of queueing.
@@ -138,7 +138,7 @@ def best_kmeans(
     # best fit down until one has k non-empty clusters.
     for _, _, model in fits:
         sizes = model.summary.clusterSizes
-        if len(sizes) == k and min(sizes) > 0:
+        if len(sizes) == k and min(sizes) > 0 and model.summary.numIter < max_iter:
             return model
     return None
 
@@ -185,8 +185,10 @@ def kmeans_cost_by_k(
         if k > n:
             continue
         model = best_kmeans(points, k, starts, seed, max_iter)
-        if model is not None:
-            rows.append((int(k), int(k), float(model.summary.trainingCost)))
+        if model is None:
+            points.unpersist()
+            raise ValueError(f"no start settled on {k} non-empty clusters among {n} wallets")
+        rows.append((int(k), int(k), float(model.summary.trainingCost)))
     points.unpersist()
     return spark.createDataFrame(rows, "k int, clusters int, cost double")
 

@@ -9,7 +9,7 @@ A null account forms no wallet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimekit.functions import columns as C
@@ -43,45 +43,63 @@ def _regime_sums() -> list:
     ]
 
 
-def wallet_partials(closed: DataFrame) -> DataFrame:
-    """First stage of the wallet profile: mergeable sums per (wallet, date,
-    coin), map-side combined. Partials of separate inputs (for example
-    micro-batches) can be unioned and finished by ``profile_from_partials``."""
-    rows = wallet_closes(closed)
-    return rows.groupBy("account", "date", "coin").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.coalesce(F.col("is_win"), F.lit(False)).cast("long")).alias("_wins"),
-        F.sum("closed_pnl").alias("_pnl_sum"),
-        F.count("closed_pnl").alias("_pnl_n"),
-        F.sum("abs_notional").alias("_vol"),
-        F.sum("roi_trade").alias("_roi_sum"),
-        F.count("roi_trade").alias("_roi_n"),
-        F.sum((F.col("exposure_side") == F.lit("Short")).cast("long")).alias("_shorts"),
-        *[
-            F.sum(F.when(F.col("classification") == F.lit(r), F.col("closed_pnl"))).alias(f"_r{i}")
-            for i, r in enumerate(REGIMES)
-        ],
+def _sums() -> dict[str, Column]:
+    """The sums that all measures of a wallet are made of; they can be added up."""
+    return {
+        "_n": F.count(F.lit(1)),
+        "_wins": F.sum(F.coalesce(F.col("is_win"), F.lit(False)).cast("long")),
+        "_pnl_sum": F.sum("closed_pnl"),
+        "_pnl_n": F.count("closed_pnl"),
+        "_vol": F.sum("abs_notional"),
+        "_roi_sum": F.sum("roi_trade"),
+        "_roi_n": F.count("roi_trade"),
+        "_shorts": F.sum((F.col("exposure_side") == F.lit("Short")).cast("long")),
+        **{f"_r{i}": F.sum(F.when(F.col("classification") == F.lit(r), F.col("closed_pnl"))) for i, r in enumerate(REGIMES)},
+    }
+
+
+def _profile(summed: DataFrame) -> DataFrame:
+    return summed.select(
+        "account",
+        C.zero_if_null(F.col("_pnl_sum")).alias("total_pnl"),
+        F.col("_n").alias("trades"),
+        (F.col("_wins") / F.col("_n")).alias("win_rate"),
+        F.try_divide("_pnl_sum", "_pnl_n").alias("avg_pnl"),
+        C.zero_if_null(F.col("_vol")).alias("total_volume"),
+        F.try_divide("_roi_sum", "_roi_n").alias("avg_roi"),
+        (F.col("_shorts") / F.col("_n")).alias("short_share"),
+        "active_days",
+        "coins",
+        *[C.zero_if_null(F.col(f"_r{i}")).alias(name) for i, name in enumerate(REGIME_COLUMNS)],
     )
 
 
+def wallet_partials(closed: DataFrame) -> DataFrame:
+    """Mergeable sums per (wallet, date, coin), map-side combined. Partials of
+    separate inputs (for example micro-batches) can be unioned and finished by
+    ``profile_from_partials``."""
+    return wallet_closes(closed).groupBy("account", "date", "coin").agg(*[c.alias(n) for n, c in _sums().items()])
+
+
 def profile_from_partials(fine: DataFrame) -> DataFrame:
-    """Second stage: one row per wallet from any union of partials. Distinct
-    days and coins are counted over the partial rows, so no ``Expand``
-    multiplies the trade rows and no set of a large wallet's values is built
-    in one buffer."""
-    n = F.sum("_n")
-    return fine.groupBy("account").agg(
-        C.zero_if_null(F.sum("_pnl_sum")).alias("total_pnl"),
-        n.alias("trades"),
-        (F.sum("_wins") / n).alias("win_rate"),
-        F.try_divide(F.sum("_pnl_sum"), F.sum("_pnl_n")).alias("avg_pnl"),
-        C.zero_if_null(F.sum("_vol")).alias("total_volume"),
-        F.try_divide(F.sum("_roi_sum"), F.sum("_roi_n")).alias("avg_roi"),
-        (F.sum("_shorts") / n).alias("short_share"),
+    """One row per wallet from any union of partials."""
+    summed = fine.groupBy("account").agg(
+        *[F.sum(n).alias(n) for n in _sums()],
         F.count_distinct("date").alias("active_days"),
         F.count_distinct("coin").alias("coins"),
-        *[C.zero_if_null(F.sum(f"_r{i}")).alias(name) for i, name in enumerate(REGIME_COLUMNS)],
     )
+    return _profile(summed)
+
+
+def wallet_profile(closed: DataFrame) -> DataFrame:
+    """One row per wallet, from one aggregation with one shuffle. Days and coins
+    are gathered as sets, which the length of the history and the coin list bound."""
+    summed = wallet_closes(closed).groupBy("account").agg(
+        *[c.alias(n) for n, c in _sums().items()],
+        F.size(F.collect_set("date")).cast("long").alias("active_days"),
+        F.size(F.collect_set("coin")).cast("long").alias("coins"),
+    )
+    return _profile(summed)
 
 
 def wallet_metrics_from_partials(fine: DataFrame) -> DataFrame:
@@ -91,7 +109,7 @@ def wallet_metrics_from_partials(fine: DataFrame) -> DataFrame:
 def wallet_metrics(closed: DataFrame) -> DataFrame:
     """Per wallet over its closes: total, count, win rate, mean PnL, volume,
     mean return, short share, distinct active days and coins."""
-    return wallet_metrics_from_partials(wallet_partials(closed))
+    return wallet_profile(closed).select(*WALLET_METRIC_COLUMNS)
 
 
 def wallet_regime_pnl(closed: DataFrame) -> DataFrame:
@@ -102,7 +120,7 @@ def wallet_regime_pnl(closed: DataFrame) -> DataFrame:
 
 def wallet_regime_profile(closed: DataFrame) -> DataFrame:
     """The wallet profile with its five regime PnL columns, from one pass."""
-    return profile_from_partials(wallet_partials(closed)).select(*WALLET_METRIC_COLUMNS, *REGIME_COLUMNS)
+    return wallet_profile(closed).select(*WALLET_METRIC_COLUMNS, *REGIME_COLUMNS)
 
 
 def _bucket(names: list[str]):

@@ -4,6 +4,7 @@ index revisions, deduplication and enrichment of fills."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regimekit.operators import enrich as E
 from regimekit.operators import health as H
@@ -11,21 +12,37 @@ from regimekit.operators import quality as Q
 from regimekit.plans import inputs
 from regimekit.sources import sentiment as S
 from regimekit.sources.fills import raw_fills
+from regimekit.sources.tables import next_version, read_table, shared_work_dir, store
 
 
-def load_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed fill table with its IST trade date."""
-    return inputs.fills(spark, tables_dir)
+def load_fills(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the typed fill table with its IST trade date to ``out``, a new
+    folder, and return the written rows."""
+    return store(inputs.fills(spark, tables_dir), out or shared_work_dir(spark, "fills"))
 
 
-def load_fear_greed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed sentiment index: date, score and class."""
-    return inputs.sentiment(spark, tables_dir)
+def load_fear_greed(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the typed sentiment index (date, score and class) to ``out``, a new
+    folder, and return the written rows."""
+    return store(inputs.sentiment(spark, tables_dir), out or shared_work_dir(spark, "fear-greed"))
 
 
-def upsert_fear_greed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sentiment index with later publications merged in, one row per date."""
-    return S.upsert_fear_greed(spark, tables_dir)
+def upsert_fear_greed(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Merge later publications into the sentiment table, one row per date.
+
+    ``table`` keeps one folder per version, so readers never see half a merge.
+    The first run starts from the published index, later ones from the last
+    version; merging the same publications again changes nothing.
+    """
+    table = table or shared_work_dir(spark, "fear-greed")
+    version = next_version(spark, table)
+    if version:
+        last = spark.read.parquet(f"{table}/version={version - 1}")
+        base = last.select("timestamp", *(F.col(c).cast("string") for c in ("value", "classification", "date")))
+        merged = S.upsert_sentiment(base, read_table(spark, tables_dir, "fear_greed_updates"))
+    else:
+        merged = S.upsert_fear_greed(spark, tables_dir)
+    return store(merged, f"{table}/version={version}")
 
 
 def dedupe_fills(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from regimekit.operators import health as H
 from regimekit.operators import quality as Q
 from regimekit.plans import inputs
 from regimekit.sources.fills import raw_fills
-from regimekit.sources.tables import read_table
+from regimekit.sources.tables import read_table, shared_work_dir, store
 
 
 def data_health(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,9 +25,13 @@ def row_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def quarantine_bad_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fills the analysis cannot use, each with its reasons."""
-    return Q.quarantine_bad_fills(raw_fills(spark, tables_dir))
+def quarantine_bad_fills(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the fills that the analysis cannot use, each with its reasons, to
+    ``out/quarantined`` and all others to ``out/clean``; return the former."""
+    out = out or shared_work_dir(spark, "fills")
+    bad, clean = Q.quarantine_split(raw_fills(spark, tables_dir))
+    store(clean, f"{out}/clean")
+    return store(bad.select(*Q.QUARANTINE_COLUMNS), f"{out}/quarantined")
 
 
 def fill_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regimekit.operators import edges as X
 from regimekit.operators import enrich as E
 from regimekit.operators import regimes as R
 from regimekit.plans import inputs
@@ -95,3 +96,8 @@ def fee_adjusted_regime_summary(spark: SparkSession, tables_dir: str) -> DataFra
 def top_wallet_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per regime, how much of the closes and PnL the most active wallet holds."""
     return R.top_wallet_share(inputs.closed(spark, tables_dir))
+
+
+def regime_edge_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the gap in mean return between two regimes exceeds chance."""
+    return X.regime_edge_significance(inputs.closed(spark, tables_dir))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from regimekit.operators import segments as G
 from regimekit.operators import wallets as W
 from regimekit.plans import inputs
-from regimekit.sources.tables import materialize
+from regimekit.sources.tables import materialize, shared_work_dir, store
 
 K = 4
 STARTS = 50
@@ -86,9 +86,10 @@ def cluster_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segmentation(spark, tables_dir).labels
 
 
-def wallet_archetypes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full 20-column wallet table with cluster and archetype label."""
-    return segmentation(spark, tables_dir).archetypes
+def wallet_archetypes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write the full 20-column wallet table with cluster and archetype label to
+    ``out``, a new folder, and return the written rows."""
+    return store(segmentation(spark, tables_dir).archetypes, out or shared_work_dir(spark, "wallets"))
 
 
 def archetype_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

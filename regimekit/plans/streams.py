@@ -1,9 +1,9 @@
 """Streaming jobs over a folder of tables: ``(spark, tables_dir) -> DataFrame``.
 
-Each job streams ``fills.parquet`` (all of it that is available now) into a
-fresh folder of the shared work area and returns the current result. To keep
-a result current, call the functions of ``regimekit.streaming.fills`` with a
-fixed table and checkpoint folder: each call resumes where the last stopped.
+Each job streams ``fills.parquet`` (all of it that is available now) into a work
+folder and returns the current result. Called again with the same ``work``
+folder, it resumes where the last call stopped and takes in only what is new.
+Without one it starts afresh in the shared work area.
 """
 
 from __future__ import annotations
@@ -15,76 +15,82 @@ from regimekit.sources.tables import shared_work_dir, table_path
 from regimekit.streaming import fills as S
 
 
-def _work(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = shared_work_dir(spark, name)
+#: Export files of one micro-batch.
+FILES = 1000
+
+
+def _work(spark: SparkSession, name: str, work: str | None) -> tuple[str, str]:
+    base = work.rstrip("/") if work else shared_work_dir(spark, name)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def stream_fills_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_fills_ingest(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Stream the export into the typed, deduplicated fill table."""
-    table, ck = _work(spark, "fill-ingest")
-    return S.ingest_fills(spark, table_path(tables_dir, "fills"), table, ck)
+    table, ck = _work(spark, "fill-ingest", work)
+    return S.ingest_fills(spark, table_path(tables_dir, "fills"), table, ck, FILES)
 
 
-def stream_regime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_regime_summary(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Regime performance kept current as fills stream in."""
-    table, ck = _work(spark, "regime-stream")
+    table, ck = _work(spark, "regime-stream", work)
     sentiment = inputs.sentiment(spark, tables_dir)
     S.run_batches(
-        S.fill_stream(spark, table_path(tables_dir, "fills")),
-        lambda df, bid: S.regime_partials(df, sentiment, table, bid),
+        S.fill_stream(spark, table_path(tables_dir, "fills"), FILES),
+        lambda df, bid: S.update_regime_summary(df, sentiment, table, bid),
         ck,
     )
-    return S.regime_summary_from_partials(spark, table)
+    return S.latest_regime_summary(spark, table)
 
 
-def stream_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_daily_metrics(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Daily closing-trade metrics kept current; late fills update their own day."""
-    table, ck = _work(spark, "daily-stream")
+    table, ck = _work(spark, "daily-stream", work)
     sentiment = inputs.sentiment(spark, tables_dir)
     S.run_batches(
-        S.fill_stream(spark, table_path(tables_dir, "fills")),
+        S.fill_stream(spark, table_path(tables_dir, "fills"), FILES),
         lambda df, bid: S.daily_partials(df, sentiment, table, bid),
         ck,
     )
     return S.daily_metrics_from_partials(spark, table)
 
 
-def stream_wallet_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_wallet_metrics(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """The per-wallet profile kept current as fills stream in."""
-    table, ck = _work(spark, "wallet-stream")
+    table, ck = _work(spark, "wallet-stream", work)
     sentiment = inputs.sentiment(spark, tables_dir)
     S.run_batches(
-        S.fill_stream(spark, table_path(tables_dir, "fills")),
+        S.fill_stream(spark, table_path(tables_dir, "fills"), FILES),
         lambda df, bid: S.wallet_partials(df, sentiment, table, bid),
         ck,
     )
     return S.wallet_metrics_from_partials(spark, table)
 
 
-def stream_unmatched_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_unmatched_fills(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Fills without a sentiment day, appended to an alert table as they arrive."""
-    table, ck = _work(spark, "unmatched-stream")
+    table, ck = _work(spark, "unmatched-stream", work)
     sentiment = inputs.sentiment(spark, tables_dir)
-    stream = S.fill_stream(spark, table_path(tables_dir, "fills"))
+    stream = S.fill_stream(spark, table_path(tables_dir, "fills"), FILES)
     return S.alert_unmatched(spark, stream, sentiment, table, ck)
 
 
-def stream_hourly_coin_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_coin_volume(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Hourly volume and fill count per coin by event time."""
-    table, ck = _work(spark, "hourly-stream")
+    table, ck = _work(spark, "hourly-stream", work)
     S.run_batches(
-        S.fill_stream(spark, table_path(tables_dir, "fills")),
+        S.fill_stream(spark, table_path(tables_dir, "fills"), FILES),
         lambda df, bid: S.hourly_partials(df, table, bid),
         ck,
     )
     return S.hourly_volume_from_partials(spark, table)
 
 
-def incremental_fills_load(spark: SparkSession, tables_dir: str, batch_days: int = 90) -> DataFrame:
+def incremental_fills_load(
+    spark: SparkSession, tables_dir: str, batch_days: int = 90, work: str | None = None
+) -> DataFrame:
     """Load fills batch by batch in arrival order into a deduplicated table
     that survives stops and restarts."""
     from regimekit.sources.fills import raw_fills
 
-    base = shared_work_dir(spark, "fill-load")
+    base = work.rstrip("/") if work else shared_work_dir(spark, "fill-load")
     return S.incremental_load(spark, raw_fills(spark, tables_dir), f"{base}/table", f"{base}/progress", batch_days)

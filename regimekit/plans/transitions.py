@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regimekit.operators import transitions as T
 from regimekit.plans import inputs
+from regimekit.sources.tables import shared_work_dir, store
 
 
 def _daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.daily_metrics(inputs.closed(spark, tables_dir), inputs.sentiment(spark, tables_dir))
 
 
-def daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per day with a close, with its regime and the change from the previous such day."""
-    return _daily(spark, tables_dir)
+def daily_metrics(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write one row per day with a close, with its regime and the change from
+    the previous such day, to ``out``, a new folder; return the written rows."""
+    return store(_daily(spark, tables_dir), out or shared_work_dir(spark, "daily-metrics"))
 
 
 def daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:

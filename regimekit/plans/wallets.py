@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regimekit.operators import edges as X
 from regimekit.operators import wallets as W
+from regimekit.operators.quality import dedupe_fills
 from regimekit.plans import inputs
+from regimekit.sources.fills import raw_fills, type_fills
+from regimekit.sources.tables import shared_work_dir, store
 
 
 def scored_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,3 +60,16 @@ def top_wallets_by_regime(spark: SparkSession, tables_dir: str, limit: int = 10)
 def approx_wallet_pnl_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketch-based deciles of wallet total PnL."""
     return W.approx_wallet_pnl_quantiles(W.wallet_metrics(inputs.closed(spark, tables_dir)))
+
+
+def wallet_regime_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each wallet's results differ between regimes."""
+    return X.wallet_regime_consistency(inputs.closed(spark, tables_dir))
+
+
+def counterparty_fill_pairs(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Which wallets trade against each other in each regime. The matched fill
+    pairs are written to ``out``, a new folder."""
+    fills = type_fills(dedupe_fills(raw_fills(spark, tables_dir)))
+    pairs = store(X.fill_pairs(fills), out or shared_work_dir(spark, "fill-pairs"))
+    return X.counterparty_fill_pairs(pairs, inputs.sentiment(spark, tables_dir))

@@ -67,15 +67,6 @@ FILL_COLUMNS = [f.name for f in FILL_SCHEMA.fields]
 # Columns that identify one fill: everything but the arrival time.
 FILL_IDENTITY = [c for c in FILL_COLUMNS if c != "received_at"]
 
-SENTIMENT_RAW_SCHEMA = T.StructType(
-    [
-        T.StructField("timestamp", T.LongType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("classification", T.StringType()),
-        T.StructField("date", T.StringType()),
-    ]
-)
-
 # Header names of the exchange's comma-separated export, mapped to our columns.
 CSV_HEADERS = {
     "Account": "account",

@@ -50,8 +50,7 @@ def type_fills(raw: DataFrame, source: str = "fills") -> DataFrame:
 
 def load_fills(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed fill table with ``trade_date``, from ``fills.parquet``."""
-    raw = read_table(spark, tables_dir, "fills")
-    return type_fills(raw, table_path(tables_dir, "fills"))
+    return type_fills(raw_fills(spark, tables_dir), table_path(tables_dir, "fills"))
 
 
 def raw_fills(spark: SparkSession, tables_dir: str) -> DataFrame:

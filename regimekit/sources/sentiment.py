@@ -38,14 +38,13 @@ def load_fear_greed(spark: SparkSession, tables_dir: str, name: str = "fear_gree
 
 
 def read_sentiment_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read the index from headed tab-separated text.
-
-    Two layouts are accepted. In the plain one the header and rows are
-    tab-separated fields ``timestamp, value, classification, date``. In the
-    packed one every line is a single double-quoted field holding the
-    tab-joined record; it is recognised because the tab-separated read yields
-    one column, and that field is split on tabs by position. Empty parts read
-    as null. An unreadable file fails with an error naming the path.
+    """Read the index from headed text with the fields ``timestamp, value,
+    classification, date``.
+
+    Three layouts are accepted: fields separated by tabs, fields separated by
+    commas, and packed lines, each a single double-quoted field that holds the
+    tab-joined record. The header tells them apart. Empty parts read as null.
+    An unreadable file or another layout fails with an error naming the path.
     """
     try:
         text = (
@@ -57,7 +56,9 @@ def read_sentiment_text(spark: SparkSession, path: str) -> DataFrame:
         width = len(text.columns)
     except AnalysisException as exc:
         raise RuntimeError(f"cannot read sentiment from {path}: {exc}") from exc
-    if width == 1:
+    if width == 1 and "\t" not in text.columns[0]:
+        text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    elif width == 1:
         parts = F.split(F.col(f"`{text.columns[0]}`"), "\t")
         text = text.select(
             *[

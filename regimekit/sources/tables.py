@@ -60,6 +60,17 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def next_version(spark: SparkSession, table: str) -> int:
+    """The number of the next version of a table kept as ``version=<n>`` folders;
+    a version counts once it is complete."""
+    jvm, number = spark.sparkContext._jvm, 0
+    done = lambda n: jvm.org.apache.hadoop.fs.Path(f"{table}/version={n}/_SUCCESS")
+    files = done(0).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    while files.exists(done(number)):
+        number += 1
+    return number
+
+
 def materialize(df: DataFrame, purpose: str = "kept") -> DataFrame:
     """Compute ``df`` once, as a table in the shared work folder, for results
     that several later steps reuse. Holds no executor memory."""

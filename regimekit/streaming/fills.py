@@ -228,6 +228,19 @@ def regime_summary_from_partials(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
+def update_regime_summary(batch: DataFrame, sentiment: DataFrame, table: str, batch_id: int) -> None:
+    """Take in one batch and write the result table as it stands after it."""
+    regime_partials(batch, sentiment, table, batch_id)
+    write_batch(regime_summary_from_partials(batch.sparkSession, table), f"{table}/result", batch_id)
+
+
+def latest_regime_summary(spark: SparkSession, table: str) -> DataFrame:
+    """The result table after the last batch."""
+    results = spark.read.parquet(f"{table}/result")
+    last = results.agg(F.max("batch_id")).first()[0]
+    return results.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
 def daily_partials(batch: DataFrame, sentiment: DataFrame, table: str, batch_id: int) -> None:
     """Per batch: sums per (trade date, wallet); a late fill lands on its own day."""
     closed = _closes(batch, sentiment)
@@ -323,6 +336,8 @@ __all__ = [
     "ingest_fills",
     "regime_partials",
     "regime_summary_from_partials",
+    "update_regime_summary",
+    "latest_regime_summary",
     "daily_partials",
     "daily_metrics_from_partials",
     "wallet_partials",

@@ -105,3 +105,23 @@ def test_hours_are_utc_in_any_session_zone(spark, tmp_path):
         assert out.first().hour == datetime(1970, 1, 1, 5)
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_streams_resume_in_their_work_folder(spark, sf0001, tmp_path):
+    from regimekit.plans import regimes, streams, wallets
+
+    staged = _export_files(spark, sf0001, str(tmp_path / "staged"), parts=2)
+    (tmp_path / "tables" / "fills.parquet").mkdir(parents=True)
+    for name in ("fear_greed", "regimes"):
+        os.symlink(os.path.join(sf0001, f"{name}.parquet"), tmp_path / "tables" / f"{name}.parquet")
+    jobs = {
+        "regimes": (streams.stream_regime_summary, regimes.regime_summary),
+        "wallets": (streams.stream_wallet_metrics, wallets.wallet_metrics),
+    }
+    for part in staged:
+        _move_in(part, str(tmp_path / "tables" / "fills.parquet"))
+        found = {name: job(spark, str(tmp_path / "tables"), str(tmp_path / name)) for name, (job, _) in jobs.items()}
+    for name, (_, whole) in jobs.items():
+        assert rows(found[name].toPandas()) == rows(whole(spark, sf0001).toPandas())
+    results = spark.read.parquet(str(tmp_path / "regimes" / "table" / "result"))
+    assert results.select("batch_id").distinct().count() == 2
