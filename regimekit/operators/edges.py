@@ -1,16 +1,17 @@
-"""How sure and how steady the differences between regimes are, and who trades
-against whom."""
+"""How sure and how steady the differences between regimes are, who trades
+against whom, and whether antifragile wallets stay ahead."""
 
 from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimekit.functions import columns as C
 from regimekit.operators.enrich import classified_days
-from regimekit.schema import REGIMES
+from regimekit.schema import FEAR_REGIMES, GREED_REGIMES, REGIMES
+from regimekit.sources.tables import materialize
 
 
 def wallet_regime_consistency(closed: DataFrame) -> DataFrame:
@@ -112,3 +113,58 @@ def counterparty_fill_pairs(pairs: DataFrame, sentiment: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("pairs"),
         *[C.zero_if_null(F.sum(c)).alias(c) for c in ("volume", "buyer_pnl", "seller_pnl")],
     )
+
+
+def antifragile_walk_forward(closed: DataFrame, limit: int = 5) -> DataFrame:
+    """Do wallets picked by antifragility keep earning? For each month with
+    earlier closes, the ``limit`` profitable wallets with the highest score so far
+    are compared with all others by their results in that month.
+
+    Closes are reduced to sums per wallet and month in one pass. A wallet's sums so
+    far hold from the month after one it traded in up to the next such month.
+    Scores that are equal to nine decimals tie.
+    """
+    pnl, regime = F.col("closed_pnl"), F.col("classification")
+    of = lambda names: C.zero_if_null(F.sum(F.when(regime.isin(names), pnl)))
+    sums = materialize(
+        closed.where(F.col("account").isNotNull())
+        .groupBy("account", F.trunc("date", "month").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("closes"),
+            C.zero_if_null(F.sum(pnl)).alias("pnl"),
+            F.count_if("is_win").alias("wins"),
+            F.sum("roi_trade").alias("roi"),
+            F.count("roi_trade").alias("rois"),
+            (of(FEAR_REGIMES) - of(GREED_REGIMES)).alias("edge"),
+        ),
+        "wallet-months",
+    )
+    months = sums.select("month").distinct()
+    by_month = Window.partitionBy("account").orderBy("month")
+    so_far = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    first, last = F.add_months("month", 1), F.coalesce(F.lead("month").over(by_month), F.col("latest"))
+    states = (
+        sums.crossJoin(months.agg(F.max("month").alias("latest")))  # one row
+        .select("account", F.sum("pnl").over(so_far).alias("pnl"), F.sum("edge").over(so_far).alias("edge"), first.alias("first"), last.alias("last"))
+        .where("pnl > 0")
+        .withColumn("month", F.explode(F.when(F.col("first") <= F.col("last"), F.expr("sequence(first, last, interval 1 month)"))))
+    )
+    best = Window.partitionBy("month").orderBy(F.desc(F.round(F.col("edge") / F.col("pnl"), 9)), "account")
+    picks = states.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit).select("account", "month")
+    picks = materialize(picks, "picks")
+
+    measures = []
+    for name, rows in (("picked", F.col("is_picked")), ("other", ~F.col("is_picked"))):
+        total = lambda c, rows=rows: F.sum(F.when(rows, F.col(c)))
+        measures += [
+            F.coalesce(total("closes"), F.lit(0)).alias(f"{name}_closes"),
+            C.zero_if_null(total("pnl")).alias(f"{name}_pnl"),
+            F.try_divide(total("wins"), total("closes")).alias(f"{name}_win_rate"),
+            F.try_divide(total("roi"), total("rois")).alias(f"{name}_avg_roi"),
+        ]
+    marked = sums.join(picks.withColumn("is_picked", F.lit(True)), ["account", "month"], "left").fillna(False, ["is_picked"])
+    results = marked.groupBy("month").agg(F.count_if("is_picked").alias("active"), *measures)
+    later = results.join(months.agg(F.min("month").alias("start")), F.col("month") > F.col("start")).drop("start")
+    picked = picks.groupBy("month").agg(F.count(F.lit(1)).alias("picked"))
+    columns = ["month", "picked", *(c for c in results.columns if c != "month")]
+    return later.join(picked, "month", "left").fillna(0, ["picked"]).select(*columns)

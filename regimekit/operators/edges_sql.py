@@ -37,3 +37,26 @@ select a as regime_a, b as regime_b, gap as roi_gap, w as wallets,
        case when e >= 1e-12 then gap / e end as t_value
 from s
 """
+
+ANTIFRAGILE_WALK_FORWARD_SQL = PREPARED_INPUTS_SQL + """
+, c as (select *, date_trunc('month', date)::date as month from closed where account is not null),
+months as (select distinct month from c where month > (select min(month) from c)),
+scored as (
+  select m.month, c.account, sum(closed_pnl) as total,
+         coalesce(sum(closed_pnl) filter (classification in ('Extreme Fear', 'Fear')), 0)
+         - coalesce(sum(closed_pnl) filter (classification in ('Greed', 'Extreme Greed')), 0) as edge
+  from months m join c on c.month < m.month group by m.month, c.account
+),
+picks as (
+  select month, account from scored where total > 0
+  qualify row_number() over (partition by month order by round(edge / total, 9) desc, account) <= 5
+),
+r as (select c.*, p.account is not null as p from c left join picks p using (month, account))
+select month, (select count(*) from picks k where k.month = m.month) as picked,
+       count(distinct account) filter (p) as active,
+       count(*) filter (p) as picked_closes, coalesce(sum(closed_pnl) filter (p), 0) as picked_pnl,
+       avg(is_win::int) filter (p) as picked_win_rate, avg(roi_trade) filter (p) as picked_avg_roi,
+       count(*) filter (not p) as other_closes, coalesce(sum(closed_pnl) filter (not p), 0) as other_pnl,
+       avg(is_win::int) filter (not p) as other_win_rate, avg(roi_trade) filter (not p) as other_avg_roi
+from months m join r using (month) group by month
+"""

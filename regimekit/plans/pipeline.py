@@ -1,6 +1,6 @@
 """The whole batch job and its report and file outputs.
 
-``analyse`` builds closing trades once (persisted) and runs the four
+``analyse`` writes the closing trades once and runs the four
 analyses on them: regimes, sides, daily transitions and wallet segments.
 ``run_analysis`` writes six tables and the insight document from one such
 analysis. Clustering runs before anything is written, so a job with too few
@@ -24,7 +24,7 @@ from regimekit.operators.enrich import closing_trades, enrich_fills
 from regimekit.plans import inputs
 from regimekit.plans.segments import K, SEED, STARTS, Segmentation, segment_wallets
 from regimekit.sources.sinks import write_counted, write_json_record
-from regimekit.sources.tables import shared_work_dir
+from regimekit.sources.tables import materialize, shared_work_dir
 
 log = logging.getLogger(__name__)
 
@@ -40,9 +40,6 @@ class Analysis:
     transitions: DataFrame
     segments: Segmentation
 
-    def release(self) -> None:
-        self.closed.unpersist()
-
     def findings_inputs(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         return (
             R.regime_highlights(self.regime),
@@ -73,14 +70,10 @@ def analyse(
     k: int = K,
     starts: int = STARTS,
     seed: int = SEED,
-    persist: bool = True,
 ) -> Analysis:
-    """Closing trades, built once (persisted unless ``persist`` is false,
-    for a result returned lazily) and the four analyses over them. Release
-    with ``Analysis.release`` after the last action."""
-    closed = closing_trades(enrich_fills(fills, sentiment))
-    if persist:
-        closed = closed.persist()
+    """Closing trades, built once as a table in the shared work folder, and the
+    four analyses over them."""
+    closed = materialize(closing_trades(enrich_fills(fills, sentiment)), "closing-trades")
     daily = T.daily_metrics(closed, sentiment)
     return Analysis(
         fills=fills,
@@ -100,17 +93,16 @@ def analysis(spark: SparkSession, tables_dir: str, **params) -> Analysis:
 
 def headline_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three formatted findings: leading regime, short-versus-long contrast, best transition."""
-    highlights = R.regime_highlights(R.regime_performance(inputs.closed(spark, tables_dir)))
-    side = R.side_regime_summary(inputs.closed(spark, tables_dir))
-    best = T.best_transition(
-        T.transition_summary(T.daily_metrics(inputs.closed(spark, tables_dir), inputs.sentiment(spark, tables_dir)))
-    )
+    closed = materialize(inputs.closed(spark, tables_dir), "closing-trades")
+    highlights = R.regime_highlights(R.regime_performance(closed))
+    side = R.side_regime_summary(closed)
+    best = T.best_transition(T.transition_summary(T.daily_metrics(closed, inputs.sentiment(spark, tables_dir))))
     return O.headline_findings(highlights, R.side_contrast(side), best)
 
 
 def insight_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one-row nested insight document."""
-    return analysis(spark, tables_dir, persist=False).insight_document()
+    return analysis(spark, tables_dir).insight_document()
 
 
 # Output name, the analysis table it holds, and the column whose sum is reported.
@@ -151,22 +143,14 @@ def write_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     (a fresh folder in the shared work area by default), replacing earlier
     output. Returns one row per output with its row count."""
     out_dir = out_dir or shared_work_dir(spark, "tables")
-    a = analysis(spark, tables_dir)
-    try:
-        written = _write_tables(a, out_dir)
-    finally:
-        a.release()
+    written = _write_tables(analysis(spark, tables_dir), out_dir)
     return spark.createDataFrame([(n, r) for n, r, _ in written], "output string, rows bigint")
 
 
 def write_insights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the insight document as one JSON record under ``out_dir/insights``."""
     out_dir = out_dir or shared_work_dir(spark, "insights")
-    a = analysis(spark, tables_dir)
-    try:
-        write_json_record(a.insight_document(), f"{out_dir.rstrip('/')}/insights")
-    finally:
-        a.release()
+    write_json_record(analysis(spark, tables_dir).insight_document(), f"{out_dir.rstrip('/')}/insights")
     return spark.createDataFrame([("insights", 1)], "output string, records bigint")
 
 
@@ -187,10 +171,7 @@ def run_analysis(
     dropped = H.unmatched_trade_rows(fills, sentiment).first()["unmatched_trade_rows"]
     log.warning("%d fills have no sentiment day and are left out of the analysis", dropped)
     a = analyse(fills, sentiment, k, starts, seed)
-    try:
-        written = _write_tables(a, out_dir)
-        write_json_record(a.insight_document(), f"{out_dir.rstrip('/')}/insights")
-        written.append(("insights", 1, None))
-    finally:
-        a.release()
+    written = _write_tables(a, out_dir)
+    write_json_record(a.insight_document(), f"{out_dir.rstrip('/')}/insights")
+    written.append(("insights", 1, None))
     return spark.createDataFrame(written, "output string, rows bigint, total_pnl double")

@@ -9,10 +9,14 @@ Without one it starts afresh in the shared work area.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regimekit.plans import inputs
-from regimekit.sources.tables import shared_work_dir, table_path
+from regimekit.sources.fills import raw_fills
+from regimekit.sources.sentiment import published
+from regimekit.sources.tables import read_table, shared_work_dir, table_path
 from regimekit.streaming import fills as S
+from regimekit.streaming import refresh as R
 
 
 #: Export files of one micro-batch.
@@ -90,7 +94,23 @@ def incremental_fills_load(
 ) -> DataFrame:
     """Load fills batch by batch in arrival order into a deduplicated table
     that survives stops and restarts."""
-    from regimekit.sources.fills import raw_fills
-
     base = work.rstrip("/") if work else shared_work_dir(spark, "fill-load")
     return S.incremental_load(spark, raw_fills(spark, tables_dir), f"{base}/table", f"{base}/progress", batch_days)
+
+
+def daily_results_refresh(
+    spark: SparkSession, tables_dir: str, cutoff: str = "2025-07-01", work: str | None = None
+) -> DataFrame:
+    """Bring stored daily results up to date and report the days restated.
+
+    In a new work folder, the results as of ``cutoff`` are stored first, from
+    fills that had arrived and the index as published. Then later fills and index
+    revisions are taken in. A rerun in the same folder restates nothing.
+    """
+    work = work or shared_work_dir(spark, "daily-results")
+    fills = raw_fills(spark, tables_dir)
+    index, updates = (published(read_table(spark, tables_dir, name)) for name in ("fear_greed", "fear_greed_updates"))
+    early = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+    if not R.finished(spark, work):
+        R.refresh(fills.where(early), index, work)
+    return R.refresh(fills.where(~early), index.unionByName(updates), work)

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regimekit.operators import edges as X
+from regimekit.operators import positions as P
 from regimekit.operators import wallets as W
 from regimekit.operators.quality import dedupe_fills
 from regimekit.plans import inputs
 from regimekit.sources.fills import raw_fills, type_fills
-from regimekit.sources.tables import shared_work_dir, store
+from regimekit.sources.sentiment import published
+from regimekit.sources.tables import read_table, shared_work_dir, store
 
 
 def scored_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,3 +75,15 @@ def counterparty_fill_pairs(spark: SparkSession, tables_dir: str, out: str | Non
     fills = type_fills(dedupe_fills(raw_fills(spark, tables_dir)))
     pairs = store(X.fill_pairs(fills), out or shared_work_dir(spark, "fill-pairs"))
     return X.counterparty_fill_pairs(pairs, inputs.sentiment(spark, tables_dir))
+
+
+def antifragile_walk_forward(spark: SparkSession, tables_dir: str, limit: int = 5) -> DataFrame:
+    """Month by month, the results of the wallets most antifragile until then
+    beside those of all others."""
+    return X.antifragile_walk_forward(inputs.closed(spark, tables_dir), limit)
+
+
+def entry_exit_regime_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Realized PnL by the regimes in which positions were entered and closed."""
+    fills = type_fills(dedupe_fills(raw_fills(spark, tables_dir)))
+    return P.entry_exit_regime_pnl(fills, published(read_table(spark, tables_dir, "fear_greed")))

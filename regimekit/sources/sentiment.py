@@ -57,7 +57,7 @@ def read_sentiment_text(spark: SparkSession, path: str) -> DataFrame:
     except AnalysisException as exc:
         raise RuntimeError(f"cannot read sentiment from {path}: {exc}") from exc
     if width == 1 and "\t" not in text.columns[0]:
-        text = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        text = spark.read.option("header", True).option("inferSchema", False).option("escape", '"').csv(path)
     elif width == 1:
         parts = F.split(F.col(f"`{text.columns[0]}`"), "\t")
         text = text.select(
@@ -72,6 +72,15 @@ def read_sentiment_text(spark: SparkSession, path: str) -> DataFrame:
     return type_sentiment(text, path)
 
 
+def published(raw: DataFrame, source: str = "sentiment") -> DataFrame:
+    """(date, timestamp, classification) of every publication that has a date."""
+    return raw.where(C.non_empty(F.col("date").cast("string"))).select(
+        C.sentiment_date(F.col("date").cast("string"), source).alias("date"),
+        F.col("timestamp").cast("bigint").alias("timestamp"),
+        C.empty_as_null(F.col("classification")).alias("classification"),
+    )
+
+
 def upsert_sentiment(base_raw: DataFrame, updates_raw: DataFrame) -> DataFrame:
     """Merge later publications of the index into the sentiment table.
 
@@ -120,6 +129,7 @@ __all__ = [
     "type_sentiment",
     "load_fear_greed",
     "read_sentiment_text",
+    "published",
     "upsert_sentiment",
     "upsert_fear_greed",
     "upserted_sentiment",

@@ -60,13 +60,17 @@ def store(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def next_version(spark: SparkSession, table: str) -> int:
     """The number of the next version of a table kept as ``version=<n>`` folders;
     a version counts once it is complete."""
-    jvm, number = spark.sparkContext._jvm, 0
-    done = lambda n: jvm.org.apache.hadoop.fs.Path(f"{table}/version={n}/_SUCCESS")
-    files = done(0).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    while files.exists(done(number)):
+    number = 0
+    while exists(spark, f"{table}/version={number}/_SUCCESS"):
         number += 1
     return number
 

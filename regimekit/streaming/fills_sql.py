@@ -47,3 +47,28 @@ select date_trunc('hour', make_timestamp(timestamp_ms * 1000)) as hour, coin,
        count(*)::bigint as fills, coalesce(sum(abs(size_usd)), 0) as volume
 from fills group by 1, 2
 """
+
+DAILY_RESULTS_REFRESH_SQL = """
+with f as (
+  select * exclude (received_at), min(received_at) < '2025-07-01' as early from fills group by all
+), per as (
+  select strptime(timestamp_ist, '%d-%m-%Y %H:%M')::date as date, count(*) as n, count(*) filter (early) as old_n,
+         sum(case when not isnan(closed_pnl) then closed_pnl end) as pnl,
+         sum(case when not isnan(closed_pnl) then closed_pnl end) filter (early) as old_pnl
+  from f where timestamp_ist <> '' and closed_pnl is distinct from 0 group by 1
+), i as (
+  select date, timestamp, classification, true as old from fear_greed
+  union all select date, timestamp, classification, false from fear_greed_updates
+), typed as (select date::date as date, timestamp, nullif(classification, '') as c, old from i where date <> ''),
+o as (select date, c from typed where old qualify row_number() over (partition by date order by timestamp desc, c nulls last) = 1),
+w as (select date, c from typed qualify row_number() over (partition by date order by timestamp desc, c nulls last) = 1),
+r as (
+  select date, o.c as old_classification, w.c as new_classification,
+         case when o.c is null then 0 else old_n end as old_close_trades, case when w.c is null then 0 else n end as new_close_trades,
+         case when o.c is null then 0 else coalesce(old_pnl, 0) end as old_total_pnl,
+         case when w.c is null then 0 else coalesce(pnl, 0) end as new_total_pnl
+  from per left join o using (date) left join w using (date)
+)
+select * from r where old_close_trades + new_close_trades > 0
+  and (old_classification is distinct from new_classification or old_close_trades <> new_close_trades)
+"""

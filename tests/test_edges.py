@@ -13,8 +13,9 @@ from tests.oracle import assert_same
     [
         (wallets.wallet_regime_consistency, edges_sql.WALLET_REGIME_CONSISTENCY_SQL),
         (regimes.regime_edge_significance, edges_sql.REGIME_EDGE_SIGNIFICANCE_SQL),
+        (wallets.antifragile_walk_forward, edges_sql.ANTIFRAGILE_WALK_FORWARD_SQL),
     ],
-    ids=["consistency", "significance"],
+    ids=["consistency", "significance", "walk-forward"],
 )
 def test_matches_reference_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
