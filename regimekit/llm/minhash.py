@@ -189,7 +189,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         .dropDuplicates(["set_key"])  # repeated rows
         .withColumnRenamed("doc_id", "rep").withColumnRenamed("n_shingles", "n"),
         "sets",
-    )
+    )
     banded = reps.select("rep", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("rep").alias("leader"), F.max("rep").alias("last")).where("leader < last")
     about = reps.select("rep", "n", "s0", "s1", "s2", "s3")
@@ -202,7 +202,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         .select("rep", F.struct(differences("m", "l", range(SHORT[0])).alias("differing"), F.col("m.leader").alias("a")).alias("best"))
         .groupBy("rep").agg(F.min_by("best.a", "best").alias("a"))
         .select("a", F.col("rep").alias("b"))
-    )
+    )
     nearest = materialize(nearest, "pairs")
     texts = texts_of(nearest.select(F.explode(F.array("a", "b")).alias("id")), documents)
     found = components(confirmed(nearest, texts, percent), "a", "b")
@@ -214,7 +214,7 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
         .withColumn("component", F.coalesce("component", "rep"))
         .withColumn("main", F.coalesce("main", "leader")),
         "bands",
-    )
+    )
     apart = placed.where("component != main").select("band").distinct()
     mixed = materialize(placed.join(apart, "band", "left_semi"), "bands")
     texts = texts_of(mixed.select(F.col("rep").alias("id")), documents)

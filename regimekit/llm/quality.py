@@ -44,6 +44,9 @@ WIDEN = 1.47
 #: with fewer share one.
 LEAST_DOCUMENTS = 200
 SIZE = len(STATISTICS)
+#: Rows of a source meet its estimate in this many places, so a source with most
+#: documents is spread out even where the join has to shuffle.
+PLACES = 32
 
 
 def counted(documents: DataFrame, carry: list[str]) -> DataFrame:
@@ -64,6 +67,12 @@ def counted(documents: DataFrame, carry: list[str]) -> DataFrame:
     return map_batches(rows, run, f"doc {kind}, {', '.join(f'{c} long' for c in text_stats.COUNTS)}")
 
 
+def with_group(rows: DataFrame, groups: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Rows, which have a ``place``, with the one row of their group."""
+    every = groups.withColumn("place", F.explode(F.expr(f"sequence(0L, {PLACES - 1}L)")))
+    return rows.join(every, [*keys, "place"], how)
+
+
 def base_failed() -> Column:
     """Fewer than 50 words, or over half of them in repeated 3-word windows."""
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -97,7 +106,7 @@ def _inverted(moments: DataFrame) -> DataFrame:
 
 
 def estimates(vectors: DataFrame) -> DataFrame:
-    """Centre and inverse covariance for each ``fit`` group of (fit, x)."""
+    """Centre and inverse covariance for each ``fit`` group of (fit, place, x)."""
     quartile = lambda i: F.percentile_approx(F.col("x")[i], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000)
     start = vectors.groupBy("fit").agg(*(quartile(i).alias(f"q{i}") for i in range(SIZE)))
     zero = F.lit(0.0)
@@ -109,9 +118,9 @@ def estimates(vectors: DataFrame) -> DataFrame:
     start = start.select("fit", F.array(*(F.col(f"q{i}")[1] for i in range(SIZE))).alias("centre"), F.array(*spread).alias("spread"))
     fitted = materialize(_inverted(start), "estimates")
     for _ in range(STEPS):
-        placed = vectors.join(fitted, "fit").select("fit", "x", distance().alias("d"))
+        placed = with_group(vectors, fitted, ["fit"]).select("fit", "place", "x", distance().alias("d"))
         edge = placed.groupBy("fit").agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
-        near = placed.join(edge, "fit").where("d <= edge")
+        near = with_group(placed, edge, ["fit"]).where("d <= edge")
         pairs = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
         moments = near.groupBy("fit").agg(
             F.array(*(F.avg(F.col("x")[i]) for i in range(SIZE))).alias("centre"),
@@ -129,7 +138,9 @@ def judged(documents: DataFrame, carry: list[str] | None = None) -> DataFrame:
     ``distance`` is null for documents that fail the fixed rules; null and
     empty texts are among those. Null languages and sources count as one value.
     """
-    rows = materialize(counted(documents, carry or documents.columns).withColumn("base_failed", base_failed()), "counts")
+    place = F.pmod(F.monotonically_increasing_id(), F.lit(PLACES))  # written, so that a repeated task can't change it
+    rows = counted(documents, carry or documents.columns).withColumn("base_failed", base_failed()).withColumn("place", place)
+    rows = materialize(rows, "counts")
     language, source = (F.coalesce(F.col(f"doc.{c}").cast("string"), F.lit("")) for c in ("lang", "source"))
     passed = rows.where("not base_failed").groupBy(language.alias("lang"), source.alias("source")).agg(F.count("*").alias("n"))
     of_language = passed.where(F.col("n") < LEAST_DOCUMENTS).groupBy("lang").agg(F.sum("n").alias("rest"))
@@ -145,13 +156,13 @@ def judged(documents: DataFrame, carry: list[str] | None = None) -> DataFrame:
         "groups",
     )
     vector = F.when(~F.col("base_failed"), F.array(*(F.coalesce(F.expr(c), F.lit(0.0)) for c, _ in STATISTICS.values())))
-    placed = rows.withColumn("x", vector).join(
-        groups, (language == groups.lang) & (source == groups.source), "left"
-    ).drop("lang", "source")
-    fitted = estimates(placed.where("not base_failed").select("fit", "x"))
+    placed = with_group(
+        rows.withColumns({"x": vector, "lang": language, "source": source}), groups, ["lang", "source"], "left"
+    ).drop("lang", "source")
+    fitted = estimates(placed.where("not base_failed").select("fit", "place", "x"))
     far = distance()
     return (
-        placed.join(fitted, "fit", "left")
+        with_group(placed, fitted, ["fit"], "left")
         .withColumn("distance", F.when(~F.col("base_failed"), far))
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= LIMIT))
         .select("doc", *text_stats.COUNTS, "base_failed", "distance", "kept")

@@ -145,7 +145,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
         )
-    )
+    )
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values(["bucket", "id"])
@@ -170,7 +170,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         .join(counted, "id", "left")
         .join(joined, "id", "left")
         .select("key", (F.coalesce("links", F.lit(0)) + F.col("size") - 1).alias("links"), F.coalesce("component", "id").alias("component"))
-    )
+    )
     # An id may repeat with other vectors; it then takes the most links and the smallest component.
     by_id = known.join(by_key, "key").groupBy("vec_id").agg(F.max("links").alias("links"), F.min("component").alias("component"))
     return (

@@ -48,7 +48,7 @@ BLOCKS = frozenset(
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-}
+}
 #: Elements nested deeper than this are read as part of the one around them.
 DEEPEST = 100
 #: Pages on which a text must be the same to count as part of the template.

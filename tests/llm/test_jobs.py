@@ -12,7 +12,7 @@ JOBS = [
     queries.near_duplicate_documents, queries.page_texts, queries.packed_sequences, queries.token_id_files,
     queries.byte_level_tokens, queries.document_quality, queries.page_archives, queries.document_licenses,
     queries.near_duplicate_vectors, queries.document_secrets,
-]
+]
 
 
 def write(spark, folder, documents, pages, vectors):
@@ -32,7 +32,7 @@ def messy(spark, tmp_path_factory):
     documents = [(i, t, lang, "s", 1, "x", "y", 0) for i, t, lang in [
         (1, text, "en"), (1, text, "en"), (None, text, None), (None, None, None), (2, None, "en"), (3, "", "en"),
         (3, "other text", "de"), (4, text + " password=made1up2", "en"),  # a made-up password
-    ]]
+    ]]
     pages = [(1, "http://h/1", "<p>a", "h", "w"), (1, "http://h/1", "<p>a", "h", "w"), (None, None, None, None, None), (2, "", "<<<>", "", "")]
     vectors = [(1, [1.0, 0.0], 0, "a", "b"), (1, [1.0, 0.0], 0, "a", "b"), (None, [1.0, 0.0], 0, "a", "b"), (2, None, None, None, None)]
     return write(spark, tmp_path_factory.mktemp("messy"), documents, pages, vectors)

@@ -17,7 +17,7 @@ def test_counts_of_a_text():
     assert found == {
         "n_words": 12, "word_chars": 34, "n_symbols": 2, "n_dup_lines": 1, "n_repeat_words": 6,
         "n_upper": 2, "n_marks": 2, "n_lines": 4,
-    }
+    }
     assert text_stats.counts(None) == text_stats.counts(b" \n ") == (0,) * len(text_stats.COUNTS)
 
 
@@ -40,7 +40,7 @@ def test_every_match_holds_the_trigrams_of_its_rule():
         "assign": "API_KEY = 'abcdef123'", "access": "AKIA" + "Q7" * 8, "hex": "0af1" * 6,
         "private_key": "-----BEGIN RSA PRIVATE KEY-----", "code_host": "ghp_" + "a1" * 18, "chat": "xoxb-" + "12" * 6,
         "web_token": ".".join(["eyJ" + "x" * 9] * 3), "payment": "sk_live_" + "Zz" * 10, "cloud_key": "AIza" + "b" * 35,
-    }
+    }
     assert set(made_up) == {rule.kind for rule in secrets.RULES}
     texts = [f"é before {value} after" for value in made_up.values()]
     for kind, spans, text in zip(made_up, secrets.find([t.encode() for t in texts]), texts, strict=True):
@@ -60,7 +60,7 @@ def test_licence_phrases_match_a_plain_search(spark):
     texts = [
         "MIT License. mit-license, the MIT  LICENSE", "gnu general public gnu general public license", "cc by-nc", "",
         None, "license mit", " ".join([*mit[:20], "new", *mit[21:]]), "émit license cc byé",
-    ]
+    ]
     found = {r.doc_id: r for r in licenses.scanned(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
     for i, text in enumerate(texts):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower())
