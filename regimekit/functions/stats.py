@@ -72,7 +72,7 @@ def _brackets(rows: DataFrame, keys: Sequence[str], accuracy: int) -> DataFrame:
             F.when(low | high, wide_lo).otherwise(point(F.floor((place("_k1") - eps) * GRID))).alias("_lo"),
             F.when(low | high, wide_hi).otherwise(point(F.ceil((place("_k2") + eps) * GRID))).alias("_hi"),
         )
-    )
+    )
 
 
 def _ranked(rows: DataFrame, brackets: DataFrame, keys: Sequence[str], alias: str) -> DataFrame:

@@ -103,7 +103,7 @@ def fill_pairs(fills: DataFrame) -> DataFrame:
     return pairs.select(
         *SAME_TRADE, date, "buyer", "seller", F.col("buy_volume").alias("volume"),
         F.col("buy_pnl").alias("buyer_pnl"), F.col("sell_pnl").alias("seller_pnl"),
-    )
+    )
 
 
 def counterparty_fill_pairs(pairs: DataFrame, sentiment: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def antifragile_walk_forward(closed: DataFrame, limit: int = 5) -> DataFrame:
         .select("account", F.sum("pnl").over(so_far).alias("pnl"), F.sum("edge").over(so_far).alias("edge"), first.alias("first"), last.alias("last"))
         .where("pnl > 0")
         .withColumn("month", F.explode(F.when(F.col("first") <= F.col("last"), F.expr("sequence(first, last, interval 1 month)"))))
-    )
+    )
     best = Window.partitionBy("month").orderBy(F.desc(F.round(F.col("edge") / F.col("pnl"), 9)), "account")
     picks = states.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= limit).select("account", "month")
     picks = materialize(picks, "picks")

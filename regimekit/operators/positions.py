@@ -88,12 +88,12 @@ def overlaps(entries: DataFrame, exits: DataFrame, keys: list[str]) -> DataFrame
     seen = points.select(
         *keys, "low", F.col("b").isNotNull().alias("starts_exit"),
         F.last("a", ignorenulls=True).over(upto).alias("a"), F.last("b", ignorenulls=True).over(upto).alias("b"),
-    )
+    )
     # Where both start at one place, the stretch is that of the exit's row.
     once = F.col("starts_exit") | (F.col("b.low") < F.col("low"))
     return seen.where(once).select(
         *keys, "low", F.least("a.high", "b.high").alias("high"), F.col("a.of").alias("entry"), F.col("b.of").alias("exit")
-    ).where("high > low")
+    ).where("high > low")
 
 
 def matched(rows: DataFrame) -> DataFrame:
@@ -108,7 +108,7 @@ def matched(rows: DataFrame) -> DataFrame:
     days = overlaps(of_day(True, "entry"), of_day(False, "exit"), BOOK).select(
         *BOOK, F.col("low").alias("from"), F.col("high").alias("to"),
         F.col("entry.day").alias("entry_day"), F.col("exit.day").alias("exit_day"),
-    )
+    )
     days = materialize(days, "position-days")
 
     def within_days(is_entry: bool, name: str) -> DataFrame:
@@ -117,7 +117,7 @@ def matched(rows: DataFrame) -> DataFrame:
         return inside.select(
             *BOOK, "entry_day", "exit_day", F.greatest("low", "from").alias("low"), F.least("high", "to").alias("high"),
             F.struct("timestamp_ms", "classification", "quantity", "closed_pnl", "volume").alias(name),
-        )
+        )
 
     pairs = overlaps(within_days(True, "entry"), within_days(False, "exit"), [*BOOK, "entry_day", "exit_day"])
     return pairs.select("entry", "exit", (F.col("high") - F.col("low")).alias("quantity"))
@@ -153,7 +153,7 @@ def entry_exit_regime_pnl(fills: DataFrame, index: DataFrame) -> DataFrame:
             entry_class.alias("entry_classification"),
             F.col(f"{of}classification").alias("exit_classification"), (F.col(f"{of}closed_pnl") * share).alias("pnl"),
             (F.col(f"{of}volume") * share).alias("volume"), hours.alias("hours"),
-        ]
+        ]
 
     hours = (F.col("exit.timestamp_ms") - F.col("entry.timestamp_ms")) / 3_600_000
     found = matched(rows).select(F.lit(True).alias("has_entry"), *part(F.col("quantity"), "exit.", F.col("entry.classification"), hours))

@@ -33,7 +33,7 @@ def test_pairs_need_two_accounts_and_opposite_sides(spark):
     ).selectExpr(
         "*", "'h' as transaction_hash", "'X' as coin", "1.0D as execution_price", "1.0D as size_tokens", "1L as timestamp_ms",
         "cast(day as date) as trade_date", "nanvl(pnl, null) as closed_pnl",
-    )
+    )
     sentiment = spark.sql("select date'2024-01-01' as date, 5 as value, 'Fear' as classification")
     found = edges.counterparty_fill_pairs(edges.fill_pairs(fills), sentiment).collect()
     assert sorted(map(tuple, found)) == [("Fear", "A", "B", 1, 5.0, 1.0, 0.0), ("Fear", "A", "C", 1, 7.0, 0.0, 2.0)]

@@ -90,7 +90,7 @@ def test_exits_take_the_oldest_entries_and_only_earlier_ones(spark):
         "*", "'A' as account", "'X' as coin", "timestamp_ms as trade_id", "timestamp'2024-01-01' as received_at", "100D as size_usd",
         "'' as timestamp_ist", "date_add(date'2024-01-01', cast(timestamp_ms div 86400000 as int)) as trade_date", "1D as execution_price",
         "'' as side", "0D as start_position", "'' as transaction_hash", "1L as order_id", "true as crossed", "0D as fee",
-    )
+    )
     index = spark.sql(
         "select * from values (date'2024-01-01', 1L, 'Fear'), (date'2024-01-02', 1L, 'Greed'), (date'2024-01-02', 2L, 'Neutral') "
         "as t(date, timestamp, classification)"
@@ -101,4 +101,4 @@ def test_exits_take_the_oldest_entries_and_only_earlier_ones(spark):
     assert {(r.has_entry, r.entry_classification, r.exit_classification): round(r.total_pnl, 6) for r in found} == {
         (False, None, "Fear"): 5.0, (True, "Fear", "Neutral"): 8.0, (True, "Neutral", "Neutral"): 2.0,
         (True, "Neutral", None): -1.0, (False, None, None): -2.0,
-    }
+    }

@@ -57,7 +57,7 @@ def test_wallet_profile_shuffles_once(spark, capsys):
     closed = spark.createDataFrame(
         [], "account string, date date, coin string, is_win boolean, closed_pnl double, abs_notional double, "
         "roi_trade double, exposure_side string, classification string"
-    )
+    )
     wallet_profile(closed).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Expand" not in plan
