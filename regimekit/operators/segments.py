@@ -97,9 +97,8 @@ WALLETS_PER_PARTITION = 50_000
 
 def _points(scaled: DataFrame, cols: Sequence[str] = FEATURES) -> tuple[DataFrame, int]:
     """Cached feature vectors and their count. They are range-partitioned by
-    account into one partition per ``WALLETS_PER_PARTITION`` wallets (at most
-    ``spark.sql.shuffle.partitions``), so every random start sees the same
-    partitions and row order on every run."""
+    account into one partition per ``WALLETS_PER_PARTITION`` wallets, so every
+    random start sees the same partitions and row order on every run."""
     vec = VectorAssembler(inputCols=list(cols), outputCol="features").transform(scaled)
     vec = vec.select("account", "features").persist()
     n = vec.count()

@@ -138,19 +138,23 @@ def _write_tables(a: Analysis, out_dir: str) -> list[tuple[str, int, float | Non
     return written
 
 
-def write_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_tables(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, starts: int = STARTS
+) -> DataFrame:
     """Write the six result tables as headed CSV folders under ``out_dir``
     (a fresh folder in the shared work area by default), replacing earlier
     output. Returns one row per output with its row count."""
     out_dir = out_dir or shared_work_dir(spark, "tables")
-    written = _write_tables(analysis(spark, tables_dir), out_dir)
+    written = _write_tables(analysis(spark, tables_dir, starts=starts), out_dir)
     return spark.createDataFrame([(n, r) for n, r, _ in written], "output string, rows bigint")
 
 
-def write_insights(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def write_insights(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, starts: int = STARTS
+) -> DataFrame:
     """Write the insight document as one JSON record under ``out_dir/insights``."""
     out_dir = out_dir or shared_work_dir(spark, "insights")
-    write_json_record(analysis(spark, tables_dir).insight_document(), f"{out_dir.rstrip('/')}/insights")
+    write_json_record(analysis(spark, tables_dir, starts=starts).insight_document(), f"{out_dir.rstrip('/')}/insights")
     return spark.createDataFrame([("insights", 1)], "output string, records bigint")
 
 

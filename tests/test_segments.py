@@ -1,12 +1,15 @@
 """Wallet segmentation: planted groups come back, and every wallet sits
 nearest the mean of its own cluster."""
 
+import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from regimekit.operators import segments as G
+from regimekit.plans import inputs
 from regimekit.plans import segments as P
 
 
@@ -75,3 +78,53 @@ def test_cost_by_k_never_exceeds_the_one_cluster_cost(spark, sf0001):
     rows = G.kmeans_cost_by_k(scaled, range(2, 5), starts=2).collect()
     assert [r.k for r in rows] == [2, 3, 4]
     assert all(0.0 <= r.cost <= one + 1e-6 for r in rows)
+
+
+@pytest.fixture(scope="module")
+def segmented(spark, sf0001):
+    return P.segmentation(spark, sf0001, starts=3)
+
+
+def test_ranking_orders_all_archetypes_by_mean_pnl(segmented):
+    ranked = G.archetype_ranking(segmented.summary).orderBy("rank").collect()
+    means = [r.avg_wallet_pnl for r in ranked]
+    assert [r["rank"] for r in ranked] == [1, 2, 3, 4] and means == sorted(means, reverse=True)
+    assert sum(r.traders for r in ranked) == segmented.profile.count()
+
+
+def test_map_has_a_point_for_every_wallet(segmented):
+    wallets = {r.account: r for r in segmented.profile.collect()}
+    points = G.wallet_map(segmented.archetypes).collect()
+    assert {p.account for p in points} == set(wallets) and len(points) == len(wallets)
+    for p in points:
+        w = wallets[p.account]
+        assert (p.x, p.y) == (w.short_share, w.avg_roi) and math.isclose(p.size, 25 * math.log(1 + w.trades))
+
+
+def test_archetypes_add_up_to_the_regimes(spark, sf0001, segmented):
+    closed = inputs.closed(spark, sf0001)
+    parts = G.cluster_regime_summary(closed, segmented.archetypes).groupBy("classification")
+    found = {r[0]: r[1:] for r in parts.agg(F.sum("close_trades"), F.sum("total_pnl")).collect()}
+    whole = closed.where("account is not null").groupBy("classification").agg(F.count("*"), F.sum("closed_pnl")).collect()
+    assert found.keys() == {r[0] for r in whole}
+    for name, closes, pnl in whole:
+        assert found[name][0] == closes and math.isclose(found[name][1], pnl, rel_tol=1e-9, abs_tol=1e-6)
+
+
+def test_later_wallets_get_the_nearest_earlier_cluster(spark):
+    scaled, truth = _planted(spark)
+    assignment = G.wallet_kmeans(scaled, k=4, starts=3)
+    labels = assignment.select("cluster", F.concat(F.lit("label "), "cluster").alias("cluster_label")).distinct()
+    later, later_truth = _planted(spark, per_group=3, seed=11)
+    found = G.nearest_centre(later, G.cluster_centres(scaled, assignment), labels).collect()
+    of = {r.account: r.cluster for r in assignment.collect()}
+    assert len(found) == len(later_truth) == 12
+    for r in found:
+        assert r.cluster == next(of[a] for a, g in truth.items() if g == later_truth[r.account])
+        assert r.cluster_label == f"label {r.cluster}" and 0 < r.distance < 2
+
+
+def test_every_wallet_with_later_closes_is_scored(spark, sf0001):
+    found = P.score_wallet_segments(spark, sf0001, starts=3)
+    later = inputs.closed(spark, sf0001).where("date >= '2025-01-01' and account is not null").select("account").distinct()
+    assert found.count() == later.count() == found.join(later, "account").count() > 0

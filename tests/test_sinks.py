@@ -47,3 +47,23 @@ def test_run_analysis_writes_every_output(spark, sf0001):
     assert len(doc["headline_findings"]) == 3 and len(doc["wallet_archetypes"]) == 4
     regime = spark.read.option("header", True).csv(os.path.join(out, "regime_summary"))
     assert regime.count() == result["regime_summary"].rows
+
+
+def test_written_tables_and_document_read_back(spark, sf0001, tmp_path):
+    out = str(tmp_path)
+    for _ in range(2):  # the second run replaces the files of the first
+        counts = {r.output: r.rows for r in pipeline.write_tables(spark, sf0001, out, starts=2).collect()}
+    wanted = pipeline.analysis(spark, sf0001, starts=2)
+    tables = {
+        "regime_summary": wanted.regime, "direction_by_regime": wanted.side, "daily_metrics": wanted.daily,
+        "transition_summary": wanted.transitions, "wallet_metrics": wanted.segments.archetypes, "wallet_clusters": wanted.segments.summary,
+    }
+    assert counts.keys() == tables.keys()
+    for name, table in tables.items():
+        back = read_csv(spark, os.path.join(out, name), table.schema)
+        assert rows(back.toPandas()) == rows(table.toPandas()) and back.count() == counts[name], name
+    assert [tuple(r) for r in pipeline.write_insights(spark, sf0001, out, starts=2).collect()] == [("insights", 1)]
+    document = wanted.insight_document()
+    back = spark.read.schema(document.schema).json(os.path.join(out, "insights")).first().asDict(True)
+    health = document.first().asDict(True)["data_health"]
+    assert back["data_health"] == health and len(back["wallet_archetypes"]) == 4 and back["top_antifragile_wallets"]
