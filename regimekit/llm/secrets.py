@@ -49,9 +49,20 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=20),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+#: A private key from its first line to its last. Where the last line is missing,
+#: the key goes on while header lines and long base64 runs follow, with line
+#: breaks (also written as ``\n``), quotes and the like between them, and may end
+#: in a short line. In a text that is cut off, that line may be all there is.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]{0,30}PRIVATE KEY-----"
+    r"|(?:(?:\\+[nrt]|[^A-Za-z0-9]){1,40}[A-Z][A-Za-z]*-[A-Za-z-]+:[^\n\\]*)*"
+    r"(?:(?:\\+[nrt]|[^A-Za-z0-9]){1,40}[A-Za-z0-9+/]{20,}={0,2})*"
+    r"(?:(?:\\+[nr]|[\r\n])(?:\\+[nrt]|[^A-Za-z0-9]){0,40}[A-Za-z0-9+/]+={0,2}(?=[\"',;\x20\t]*(?:[\\\r\n]|\Z)))?)"
+)
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),

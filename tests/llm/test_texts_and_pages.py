@@ -55,6 +55,24 @@ def test_redaction_leaves_the_rest_of_the_text(spark):
     assert {r.doc.doc_id: r.text for r in table.collect()} == {1: "ä [SECRET] ok", 2: None, 3: "token=ab"}
 
 
+def test_redaction_removes_private_keys_whole():
+    # Made-up keys, for the test only.
+    rng = random.Random(7)
+    lines = ["".join(rng.choices("ABCDEFGHabcdefgh01234567+/", k=k)) for k in (64, 64, 64, 21, 10)]
+    lines[-1] += "=="
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    headers = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    for body in (lines, headers + lines, lines[:1], lines[:3] + ["short"]):
+        for end in ([last], []):
+            for around in ("{}\n", "  {}\r\n", "{}\\n", '"{}\\n" +\n', "# {}\n", "-{}\n"):
+                text = "Before it. " + "".join(around.format(line) for line in [first, *body, *end]) + "\nThe text after it."
+                clean = secrets.redacted(text.encode(), secrets.find([text.encode()])[0]).decode()
+                assert clean.startswith("Before it. ") and clean.endswith("The text after it."), (clean, around)
+                assert not any(line in clean for line in body if line), (clean, around)
+    for text in (f"{first} is how a key starts", f"{first}\n\nA key starts so."):
+        assert secrets.redacted(text.encode(), secrets.find([text.encode()])[0]).decode() == text.replace(first, "[SECRET]")
+
+
 def test_licence_phrases_match_a_plain_search(spark):
     mit = licenses.NOTICES["mit"].split()
     texts = [
