@@ -5,7 +5,8 @@ Rotations are learned so that the signs of the rotated vectors lose little of
 them. Each code is cut into substrings, one for each table, and vectors that
 agree on a substring are compared as they are, in double precision. Substrings
 grow with the logarithm of the number of vectors, which keeps buckets small, and
-the number of tables follows from the recall wanted at the threshold.
+the number of tables follows from the recall wanted at the threshold and from how
+much of the vectors' length is a direction that all share.
 
 A pair counts in the first table that retrieves it, so links can be counted in
 place and no list of pairs is made. Large buckets are cut into blocks, and each
@@ -34,6 +35,9 @@ SAMPLE, ROUNDS = 10_000, 30
 BUCKET, BLOCK = 50, 1024
 #: Share of pairs right at the threshold that some table shall retrieve.
 RECALL = 0.98
+#: Where more tables are needed, shorter substrings are weighed against them, down
+#: to none: all vectors are compared if nearly all are near each other.
+MANY = 100
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -67,12 +71,25 @@ def rotation(sample: np.ndarray, seed: int) -> np.ndarray:
     return spread @ turn
 
 
-def plan(count: int, dimensions: int, cosine: float) -> tuple[int, int, int]:
-    """Bits of a substring, substrings of a code, and rotations for ``count`` vectors."""
-    width = min(dimensions, 30, max(4, round(math.log2(max(count, 1) / BUCKET + 1))))
-    agree = (1 - math.acos(cosine) / math.pi) ** width
-    tables = math.ceil(math.log(1 - RECALL) / math.log(1 - agree))
-    return width, dimensions // width, math.ceil(tables / (dimensions // width))
+def plan(count: int, dimensions: int, cosine: float, squares: np.ndarray) -> tuple[int, int, int]:
+    """Bits of a substring, substrings of a code, and rotations for ``count`` vectors.
+
+    Signs are those of centred vectors, with these squared lengths in a sample. The
+    shorter they are, the wider the angle there of a pair at the threshold, and the
+    more tables it takes to find it.
+    """
+    turned = np.arccos(np.clip(1 - (1 - cosine) / np.maximum(squares, 1e-12), -1, 1)) / math.pi
+    plans = []
+    for width in range(min(dimensions, 30, max(4, round(math.log2(max(count, 1) / BUCKET + 1)))), 0, -1):
+        missed, parts, tables = 1 - (1 - turned) ** width, dimensions // width, 1
+        while (missed**tables).mean() > 1 - RECALL and tables <= count:
+            tables += max(1, tables // 50)
+        plans.append((tables * (BUCKET + count / 2**width), width, parts, math.ceil(tables / parts)))
+        if len(plans) == 1 and tables <= MANY:
+            break
+    else:
+        plans.append((count, 0, 1, 1))
+    return min(plans)[1:]
 
 
 def linked(x: np.ndarray, keys: np.ndarray, table: int, side: np.ndarray, cosine: float) -> np.ndarray:
@@ -118,7 +135,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     chosen = classes.orderBy(F.xxhash64("key")).limit(SAMPLE).select("x").toPandas()["x"]
     sample = np.frombuffer(b"".join(chosen), np.float64).reshape(-1, dimensions)
     centre = sample.mean(axis=0)
-    width, parts, turns = plan(length["count"], dimensions, cosine)
+    width, parts, turns = plan(length["count"], dimensions, cosine, ((sample - centre) ** 2).sum(axis=1))
     turned = np.hstack([rotation(sample - centre, seed)[:, : parts * width] for seed in range(turns)])
     weights = 1 << np.arange(width)
     tables = parts * turns
@@ -126,7 +143,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             x = np.frombuffer(b"".join(batch.column("x").to_pylist()), np.float64).reshape(-1, dimensions)
-            keys = (((x - centre) @ turned > 0).reshape(-1, tables, width) @ weights).astype(np.int32)
+            keys = (((x - centre) @ turned > 0).reshape(len(x), tables, width) @ weights).astype(np.int32)
             offsets = pa.array(np.arange(0, keys.size + 1, tables), pa.int32())
             yield batch.append_column("keys", pa.ListArray.from_arrays(offsets, pa.array(keys.ravel())))
 

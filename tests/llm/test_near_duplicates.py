@@ -67,6 +67,20 @@ def test_vectors_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _ in odd)
 
 
+def test_vectors_that_share_a_direction_are_found_as_often(spark):
+    rng = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    for shared, least in ((0.8, 0.96), (0.97, 1)):
+        one = unit(np.sqrt(shared / 32) + np.sqrt(1 - shared) * unit(rng.normal(size=(1000, 32))))
+        away = rng.normal(size=one.shape)
+        away = unit(away - (away * one).sum(axis=1, keepdims=True) * one)
+        x = np.concatenate([one, 0.901 * one + np.sqrt(1 - 0.901**2) * away])
+        table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "vec_id long, embedding array<double>")
+        found = vectors.near_duplicates(table).agg(F.sum("n_links")).first()[0]
+        links = (x @ x.T >= 0.9).sum() - len(x)
+        assert least * links <= found <= links
+
+
 def test_blocks_of_a_large_bucket_count_each_link_once(spark, monkeypatch):
     monkeypatch.setattr(vectors, "BLOCK", 7)
     rng = np.random.default_rng(2)
