@@ -69,12 +69,14 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Element:
-    """A part of one page: a key, its tag, and elements and texts in order."""
+    """A part of one page: a key, its tag, and elements and texts in order.
+    ``menu`` tells whether all blocks in it, and its text outside them, are mostly
+    links; ``find_menus`` sets it."""
 
-    __slots__ = ("key", "tag", "parts")
+    __slots__ = ("key", "tag", "parts", "menu")
 
     def __init__(self, tag: str, names: Iterable[str] = ()):
-        self.tag, self.parts = tag, []
+        self.tag, self.parts, self.menu = tag, [], False
         self.key = ".".join([tag, *sorted(names)])
 
 
@@ -139,6 +141,23 @@ def clean(text: str) -> str:
     return " ".join(html.unescape(text).split())
 
 
+def find_menus(element: Element, linked: bool = False) -> tuple[int, int, bool]:
+    """Mark the menus of a page. Returns the length of the text outside inner
+    blocks, that of its links, and whether an inner block holds other text."""
+    linked = linked or element.tag == "a"
+    size = sum(len(clean(p)) for p in element.parts if isinstance(p, str))
+    links, other = size * linked, False
+    for part in element.parts:
+        if isinstance(part, Element):
+            chars, in_links, inner = find_menus(part, linked)
+            if part.tag in BLOCKS:
+                other = other or not part.menu
+            else:
+                size, links, other = size + chars, links + in_links, other or inner
+    element.menu = not other and links >= LINKS * size
+    return size, links, other
+
+
 class Wrapper:
     """An element of a host's template.
 
@@ -229,10 +248,11 @@ class Wrapper:
         tag, *names = self.key.split(".")
         return tag in ASIDE_TAGS or "hidden" in names or (bool(names) and not self.article)
 
-    def template(self) -> bool:
-        """Whether it looks like a menu or a fixed notice rather than text."""
+    def template(self, menu: bool) -> bool:
+        """Whether it looks like a fixed notice or, if it is a menu on the page at
+        hand, like one on the host's other pages too."""
         fixed = self.seen >= SAME_ON and self.text and not self.parts
-        return self.chars > 0 and (fixed or self.links >= LINKS * self.chars)
+        return self.chars > 0 and bool(fixed or (menu and self.links >= LINKS * self.chars))
 
 
 def blocks(element: Element, wrapper: Wrapper) -> list[str]:
@@ -253,13 +273,16 @@ def blocks(element: Element, wrapper: Wrapper) -> list[str]:
                 out[-1].append(" ")
             known = wrapper.parts.get(part.key) or Wrapper(part.key)
             site_header = part.tag == "header" and not inside and not known.article
-            if known.aside or site_header or (not inside and not only_article and part.tag in BLOCKS and known.template()):
+            if known.aside or site_header or (not inside and not only_article and part.tag in BLOCKS and known.template(part.menu)):
                 continue
             walk(part, known, inside, only_article)
         if block:
             out.append([])
 
-    walk(element, wrapper, False, _has_article(element, wrapper))
+    only_article = _has_article(element, wrapper)
+    if not only_article:
+        find_menus(element)
+    walk(element, wrapper, False, only_article)
     return [text for pieces in out if (text := clean("".join(pieces)))]
 
 

@@ -117,6 +117,20 @@ def test_article_text_without_the_parts_around_it(spark):
     assert found[90] == "" and found[91] == "plain text"
 
 
+def test_text_beside_menus_is_kept():
+    menu = "".join(f'<li><a href="/{k}">Section number {k}</a></li>' for k in range(9))
+    for page in (
+        "<div><ul>{menu}</ul><h1>Title {i}</h1><p>Short text {i}</p></div>",
+        "<div><ul>{menu}</ul></div><div><h1>Title {i}</h1><p>Short text {i}</p></div><div><ul>{menu}</ul></div>",
+        "<div>{links}<div><h1>Title {i}</h1>Short text {i}</div></div><div>{links}</div>",
+    ):
+        pages = [wrappers.parse(page.format(menu=menu, links="<ul>" + menu + "</ul>", i=i)) for i in range(8)]
+        wrapper = wrappers.Wrapper("body")
+        for element in pages:
+            wrapper.learn(element)
+        assert wrappers.blocks(pages[3], wrapper) == ["Title 3", "Short text 3"]
+
+
 def test_alignment_finds_optional_and_repeated_groups():
     wrapper = wrappers.Wrapper("body")
     for page in ("<h1>A</h1><p>x<p>y", "<h1>B</h1><h2>s</h2><p>z"):
