@@ -5,8 +5,10 @@ Every document gets a vector of transformed text statistics. Per language and
 source, a minimum-covariance-determinant estimate gives the centre and spread
 of the ordinary documents: starting from medians and quartiles, each step keeps
 the ``CORE`` share of documents nearest to the centre (by Mahalanobis distance)
-and takes mean and covariance over those. Documents farther out than ``LIMIT``
-are rejected. All steps are aggregations over every document.
+and takes mean and covariance over those. A source's moments are then mixed with
+those of its language, and a language's with those of all documents, by a weight
+that falls smoothly as the source or language grows. Documents farther out than
+``LIMIT`` are rejected. All steps are aggregations over every document.
 """
 
 from __future__ import annotations
@@ -40,9 +42,9 @@ CORE, STEPS = 0.75, 3
 LIMIT = 38.3
 #: Variance of a normal sample over that of its nearest 75 % in six dimensions.
 WIDEN = 1.47
-#: Sources with fewer documents share one estimate per language, and languages
-#: with fewer share one.
-LEAST_DOCUMENTS = 200
+#: Documents that the estimate of the language counts for in that of a source, and
+#: the estimate of all documents in that of a language.
+PRIOR = 200
 SIZE = len(STATISTICS)
 #: Rows of a source meet its estimate in this many places, so a source with most
 #: documents is spread out even where the join has to shuffle.
@@ -106,7 +108,7 @@ def _inverted(moments: DataFrame) -> DataFrame:
 
 
 def estimates(vectors: DataFrame) -> DataFrame:
-    """Centre and inverse covariance for each ``fit`` group of (fit, place, x)."""
+    """(fit, centre, spread) for each ``fit`` group of (fit, place, x)."""
     quartile = lambda i: F.percentile_approx(F.col("x")[i], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000)
     start = vectors.groupBy("fit").agg(*(quartile(i).alias(f"q{i}") for i in range(SIZE)))
     zero = F.lit(0.0)
@@ -117,7 +119,7 @@ def estimates(vectors: DataFrame) -> DataFrame:
     ]
     start = start.select("fit", F.array(*(F.col(f"q{i}")[1] for i in range(SIZE))).alias("centre"), F.array(*spread).alias("spread"))
     fitted = materialize(_inverted(start), "estimates")
-    for _ in range(STEPS):
+    for step in range(STEPS):
         placed = with_group(vectors, fitted, ["fit"]).select("fit", "place", "x", distance().alias("d"))
         edge = placed.groupBy("fit").agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
         near = with_group(placed, edge, ["fit"]).where("d <= edge")
@@ -126,10 +128,26 @@ def estimates(vectors: DataFrame) -> DataFrame:
             F.array(*(F.avg(F.col("x")[i]) for i in range(SIZE))).alias("centre"),
             F.array(*(F.covar_pop(F.col("x")[i], F.col("x")[j]) for i, j in pairs)).alias("spread"),
         )
-        fitted = materialize(_inverted(moments), "estimates")
+        fitted = materialize(_inverted(moments) if step < STEPS - 1 else moments, "estimates")
     return fitted
 
 
+def mixed(own: DataFrame, wider: DataFrame, keys: list[str]) -> DataFrame:
+    """Moments of (fit, n, centre, spread, <keys>) mixed with those of the wider
+    group: mean and covariance of both together, the wider one as ``PRIOR``
+    documents. So what a source's documents have in common widens its spread
+    instead of making outliers of them."""
+    both = own.join(wider.select(*keys, F.col("centre").alias("c"), F.col("spread").alias("s")), keys) if keys else own.crossJoin(
+        wider.select(F.col("centre").alias("c"), F.col("spread").alias("s"))
+    )
+    w = F.col("n") / (F.col("n") + PRIOR)
+    away = [F.col("centre")[i] - F.col("c")[i] for i in range(SIZE)]
+    pairs = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
+    spread = [w * F.col("spread")[k] + (1 - w) * F.col("s")[k] + w * (1 - w) * away[i] * away[j] for k, (i, j) in enumerate(pairs)]
+    centre = [F.col("c")[i] + w * away[i] for i in range(SIZE)]
+    return both.withColumns({"centre": F.array(*centre), "spread": F.array(*spread)}).drop("c", "s")
+
+
 def judged(documents: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """(doc, <counts>, base_failed, distance, kept), one row for each document.
 
@@ -142,24 +160,17 @@ def judged(documents: DataFrame, carry: list[str] | None = None) -> DataFrame:
     rows = counted(documents, carry or documents.columns).withColumn("base_failed", base_failed()).withColumn("place", place)
     rows = materialize(rows, "counts")
     language, source = (F.coalesce(F.col(f"doc.{c}").cast("string"), F.lit("")) for c in ("lang", "source"))
-    passed = rows.where("not base_failed").groupBy(language.alias("lang"), source.alias("source")).agg(F.count("*").alias("n"))
-    of_language = passed.where(F.col("n") < LEAST_DOCUMENTS).groupBy("lang").agg(F.sum("n").alias("rest"))
-    groups = materialize(
-        passed.join(of_language, "lang", "left").select(
-            "lang",
-            "source",
-            F.when(F.col("n") >= LEAST_DOCUMENTS, F.to_json(F.array("lang", "source")))
-            .when(F.col("rest") >= LEAST_DOCUMENTS, F.to_json(F.array("lang")))
-            .otherwise("[]")
-            .alias("fit"),
-        ),
-        "groups",
-    )
     vector = F.when(~F.col("base_failed"), F.array(*(F.coalesce(F.expr(c), F.lit(0.0)) for c, _ in STATISTICS.values())))
-    placed = with_group(
-        rows.withColumns({"x": vector, "lang": language, "source": source}), groups, ["lang", "source"], "left"
-    ).drop("lang", "source")
-    fitted = estimates(placed.where("not base_failed").select("fit", "place", "x"))
+    of_source, of_language = F.to_json(F.array(language, source)), F.to_json(F.array(language))
+    placed = rows.withColumns({"x": vector, "fit": of_source})
+    passed = rows.where("not base_failed")
+    levels = F.explode(F.array(of_source, of_language, F.lit("[]"))).alias("fit")
+    moments = estimates(placed.where("not base_failed").select(levels, "place", "x"))
+    sources = passed.groupBy(of_source.alias("fit"), language.alias("lang")).agg(F.count("*").alias("n"))
+    languages = passed.groupBy(of_language.alias("fit"), language.alias("lang")).agg(F.count("*").alias("n"))
+    languages = mixed(languages.join(moments, "fit"), moments.where("fit = '[]'"), [])
+    whole = mixed(sources.join(moments, "fit"), languages, ["lang"])
+    fitted = materialize(_inverted(whole.select("fit", "centre", "spread")), "estimates")
     far = distance()
     return (
         with_group(placed, fitted, ["fit"], "left")

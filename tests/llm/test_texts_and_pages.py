@@ -34,6 +34,17 @@ def test_outliers_are_rejected_within_their_source(spark):
     assert found[2000].base_failed and not found[1000].base_failed
 
 
+def test_small_sources_of_another_kind_are_kept(spark):
+    rng = random.Random(4)
+    plain = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(n))
+    rows = [(i, plain(80 + i % 50), "en", "a") for i in range(300)]
+    rows += [(1000 + i, plain(90 + i).upper(), "en", "b") for i in range(30)]
+    rows += [(2000, plain(90).upper(), "en", "a"), (2001, plain(90).replace(" ", "### "), "en", "b")]
+    found = {r.doc.doc_id: r.kept for r in quality.judged(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert all(found[i] for i in found if i < 2000)
+    assert not found[2000] and not found[2001]
+
+
 def test_every_match_holds_the_trigrams_of_its_rule():
     # Made-up credentials, for the test only.
     made_up = {
