@@ -51,7 +51,7 @@ def _brackets(rows: DataFrame, keys: Sequence[str], accuracy: int) -> DataFrame:
     )
     first = materialize(first.select("*", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")).drop("_b"))
     below, inside = F.col("_v") < F.col("_lo"), (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    points = F.array(*[F.lit(i / GRID) for i in range(GRID + 1)])
+    points = F.expr(f"array({', '.join(f'{i / GRID}D' for i in range(GRID + 1))})")
     counted = _with_bracket(rows, first, keys).groupBy(*keys).agg(
         *[F.first(c).alias(c) for c in ("_k1", "_k2", "_min", "_max", "_lo", "_hi")],
         F.count_if(below).alias("_below"),
@@ -111,14 +111,20 @@ def exact_median(
     ranks is ranked within the wide one.
     """
     keys = list(keys)
-    all_rows = df.select(*keys, C.clean_double(F.col(value).cast("double")).alias("_v"))
-    rows = all_rows.where(F.col("_v").isNotNull())
+    rows = materialize(df.select(*keys, C.clean_double(F.col(value).cast("double")).alias("_v")), "values")
+    found = _medians(rows, keys, alias, accuracy)
+    return join_on_keys(rows.select(*keys).distinct(), found, keys, "left").select(*keys, alias)
+
+
+def _medians(rows: DataFrame, keys: Sequence[str], alias: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """The median of ``_v`` in each group that has a value. Passes over ``rows``
+    several times, so they should be a stored table."""
+    rows = rows.where(F.col("_v").isNotNull())
     brackets = _brackets(rows, keys, accuracy)
     found = materialize(_ranked(rows, brackets, keys, alias))
     missed = join_on_keys(brackets, found.select(*keys), keys, "left_anti")
     wide = missed.select(*keys, "_k1", "_k2", F.col("_wide_lo").alias("_lo"), F.col("_wide_hi").alias("_hi"))
-    found = found.unionByName(_ranked(rows, wide, keys, alias))
-    return join_on_keys(all_rows.select(*keys).distinct(), found, keys, "left").select(*keys, alias)
+    return found.unionByName(_ranked(rows, wide, keys, alias))
 
 
 def performance_aggs(*, traders: bool = True, pnl: str = "closed_pnl") -> list[Column]:
@@ -147,13 +153,20 @@ def summarize_with_median(
     df: DataFrame, keys: Sequence[str], traders: bool = True, median_alias: str = "median_pnl"
 ) -> DataFrame:
     """``performance_aggs`` per group with the exact ``median_pnl`` placed after
-    ``avg_pnl``. Distinct traders are counted in an aggregation of their own, so
-    that sums and sketches are kept per group and not per trader."""
+    ``avg_pnl``.
+
+    ``df`` is computed once, into a narrow stored table; each later pass reads
+    only the columns that it needs. Distinct traders are counted in an aggregation
+    of their own, so that sums and sketches are kept per group and not per trader.
+    """
     keys = list(keys)
+    measures = ["closed_pnl", "is_win", "roi_trade", "abs_notional", *(["account"] if traders else [])]
+    df = materialize(df.select(*keys, *measures), "trades")
     out = df.groupBy(*keys).agg(*performance_aggs(traders=False))
     cols = out.columns
     if traders:
         out = join_on_keys(out, df.groupBy(*keys).agg(F.count_distinct("account").alias("traders")), keys, "left")
         cols.insert(cols.index("close_trades") + 1, "traders")
     cols.insert(cols.index("avg_pnl") + 1, median_alias)
-    return join_on_keys(out, exact_median(df, keys, "closed_pnl", median_alias), keys, "left").select(*cols)
+    values = df.select(*keys, C.clean_double(F.col("closed_pnl").cast("double")).alias("_v"))
+    return join_on_keys(out, _medians(values, keys, median_alias), keys, "left").select(*cols)

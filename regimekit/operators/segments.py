@@ -2,26 +2,23 @@
 
 The clustering input has one row per wallet and seven numeric features.
 Scaling uses one global aggregate (population mean and deviation) joined
-back as a single broadcast row. The model is MLlib's Euclidean k-means, fitted
-once per random start on the cached feature table; the starts are
-independent Spark jobs submitted concurrently, and the fit with the lowest
-within-cluster cost whose clusters are all non-empty wins. Cluster ids are
-renumbered by their smallest member account, so they do not depend on the
-order in which a start happened to place its centres.
+back as a single broadcast row. All random starts of k-means advance together
+(see ``operators.kmeans``); the fit with the lowest within-cluster cost whose
+clusters are all non-empty wins. Cluster ids are renumbered by their smallest
+member account, so they do not depend on the order in which a start happened to
+place its centres.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regimekit.functions import columns as C
 from regimekit.functions.stats import exact_median
+from regimekit.operators import kmeans
 from regimekit.sources.tables import materialize
 
 FEATURES = [
@@ -90,58 +87,6 @@ def standardize_features(features: DataFrame) -> DataFrame:
     return apply_scaler(features, feature_scaler(features))
 
 
-# Wallets per partition of the clustering input. Each k-means iteration is
-# one pass over the points; more partitions than this only add scheduling.
-WALLETS_PER_PARTITION = 50_000
-
-
-def _points(scaled: DataFrame, cols: Sequence[str] = FEATURES) -> tuple[DataFrame, int]:
-    """Cached feature vectors and their count. They are range-partitioned by
-    account into one partition per ``WALLETS_PER_PARTITION`` wallets, so every
-    random start sees the same partitions and row order on every run."""
-    vec = VectorAssembler(inputCols=list(cols), outputCol="features").transform(scaled)
-    vec = vec.select("account", "features").persist()
-    n = vec.count()
-    parts = max(1, -(-n // WALLETS_PER_PARTITION))
-    points = vec.repartitionByRange(parts, "account").sortWithinPartitions("account").persist()
-    points.count()
-    vec.unpersist()
-    return points, n
-
-
-def _fit(points: DataFrame, k: int, seed: int, max_iter: int) -> KMeansModel:
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features", predictionCol="_c")
-    return km.fit(points)
-
-
-def best_kmeans(
-    points: DataFrame, k: int, starts: int, seed: int, max_iter: int = 300, parallelism: int = 8
-) -> KMeansModel | None:
-    """Fit k-means from ``starts`` random starts (seeds ``seed``,
-    ``seed + 1``, ...) and keep the fit of lowest cost that has ``k``
-    non-empty clusters (ties to the smaller seed); None if no start has. A fit
-    that was stopped by ``max_iter`` before it settled is left out.
-
-    Each start is an ordinary distributed MLlib fit; they are submitted from
-    a few driver threads so that small fits overlap instead of queueing.
-    """
-
-    def run(s: int):
-        model = _fit(points, k, s, max_iter)
-        return (model.summary.trainingCost, s, model)
-
-    seeds = [seed + i for i in range(starts)]
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, starts))) as pool:
-        fits = sorted(pool.map(run, seeds), key=lambda t: (t[0], t[1]))
-    # Cluster sizes cost one more pass, so they are checked only from the
-    # best fit down until one has k non-empty clusters.
-    for _, _, model in fits:
-        sizes = model.summary.clusterSizes
-        if len(sizes) == k and min(sizes) > 0 and model.summary.numIter < max_iter:
-            return model
-    return None
-
-
 def renumber_clusters(assigned: DataFrame, raw: str = "_c") -> DataFrame:
     """Replace raw cluster ids by 0..k-1 in the order of each cluster's
     smallest member account. The mapping has one row per cluster."""
@@ -158,18 +103,17 @@ def wallet_kmeans(
     """Assign each wallet one of ``k`` clusters by Euclidean k-means on its
     standardized features, best of ``starts`` random starts. Fewer than ``k``
     wallets is an error."""
-    points, n = _points(scaled)
-    if n < k:
-        points.unpersist()
-        raise ValueError(f"k-means needs at least {k} wallets, found {n}")
-    model = best_kmeans(points, k, starts, seed, max_iter)
-    if model is None:
+    points, n = kmeans.vectors(scaled, "account", FEATURES)
+    try:
+        if n < k:
+            raise ValueError(f"k-means needs at least {k} wallets, found {n}")
+        fits = kmeans.best_fits(points, [k] * starts, seed, max_iter)
+        if k not in fits:
+            raise ValueError(f"no start found {k} non-empty clusters among {n} wallets")
+        raw = kmeans.assigned(points, "account", fits[k]).withColumnRenamed("cluster", "_c")
+        return materialize(renumber_clusters(materialize(raw)).select("account", "cluster"))
+    finally:
         points.unpersist()
-        raise ValueError(f"no start found {k} non-empty clusters among {n} wallets")
-    assigned = model.transform(points).select("account", "_c")
-    result = materialize(renumber_clusters(assigned).select("account", "cluster"))
-    points.unpersist()
-    return result
 
 
 def kmeans_cost_by_k(
@@ -177,19 +121,13 @@ def kmeans_cost_by_k(
 ) -> DataFrame:
     """Lowest within-cluster cost found for each ``k`` (up to the wallet
     count), from ``starts`` starts each, to choose the number of archetypes."""
-    spark = scaled.sparkSession
-    points, n = _points(scaled)
-    rows = []
-    for k in ks:
-        if k > n:
-            continue
-        model = best_kmeans(points, k, starts, seed, max_iter)
-        if model is None:
-            points.unpersist()
-            raise ValueError(f"no start settled on {k} non-empty clusters among {n} wallets")
-        rows.append((int(k), int(k), float(model.summary.trainingCost)))
+    points, n = kmeans.vectors(scaled, "account", FEATURES)
+    ks = [int(k) for k in ks if k <= n]
+    fits = kmeans.best_fits(points, [k for k in ks for _ in range(starts)], seed, max_iter) if ks else {}
     points.unpersist()
-    return spark.createDataFrame(rows, "k int, clusters int, cost double")
+    if missing := [k for k in ks if k not in fits]:
+        raise ValueError(f"no start settled on {missing[0]} non-empty clusters among {n} wallets")
+    return scaled.sparkSession.createDataFrame([(k, k, fits[k].cost) for k in ks], "k int, clusters int, cost double")
 
 
 CLUSTER_MEASURES = [

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from regimekit.operators import kmeans
 from regimekit.operators import segments as G
 from regimekit.plans import inputs
 from regimekit.plans import segments as P
@@ -49,6 +50,25 @@ def test_every_wallet_is_nearest_its_own_cluster_mean(spark, sf0001):
     assert np.all(own <= d.min(axis=1) + 1e-9)
 
 
+def test_a_better_start_wins_and_files_do_not_change_it(spark):
+    scaled, _ = _planted(spark)
+    again = scaled.repartition(5)
+    costs = []
+    for rows in (scaled, again):
+        points, n = kmeans.vectors(rows, "account", G.FEATURES)
+        assert n == 48
+        costs.append({k: f.cost for k, f in kmeans.best_fits(points, [2, 4, 4, 4, 4, 4], seed=1).items()})
+        points.unpersist()
+    assert costs[0] == pytest.approx(costs[1]) and costs[0][4] < 48 * 7 / 12 * 1.5 < costs[0][2]
+
+
+def test_equal_wallets_make_no_four_clusters(spark):
+    cols = ", ".join(f"{c} double" for c in G.FEATURES)
+    same = spark.createDataFrame([(f"0x{k}", *[1.0] * 7) for k in range(6)], f"account string, {cols}")
+    with pytest.raises(ValueError, match="non-empty"):
+        G.wallet_kmeans(same, k=4, starts=3)
+
+
 def test_too_few_wallets_is_an_error(spark):
     scaled, _ = _planted(spark, per_group=1)
     small = scaled.limit(3)
