@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimekit.llm import byte_tokens, licenses, minhash, packing, quality, secrets, token_files, vectors, warc, wrappers
+from regimekit.llm import (
+    byte_tokens,
+    divergence,
+    filter_audit,
+    licenses,
+    minhash,
+    packing,
+    quality,
+    secrets,
+    token_files,
+    url_filters,
+    vectors,
+    warc,
+    wrappers,
+)
 from regimekit.sources.tables import read_table, shared_work_dir
 
 
@@ -87,3 +101,18 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The links, near-duplicate group and kept mark of each vector."""
     return vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the word use of each source differs from others of its language."""
+    return divergence.divergence(read_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document filter removes, in every order of applying them."""
+    return filter_audit.interactions(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's url is allowed, by rules or by its host's templates."""
+    return url_filters.judged(read_table(spark, tables_dir, "pages"))
