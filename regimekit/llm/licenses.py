@@ -3,8 +3,8 @@
 Every run of k words of every document is hashed and joined to the runs of the
 licence templates. A match at word p of the document and word t of the template
 votes for the diagonal p - t. Neighbouring diagonals are merged, so a span with
-a few words added or left out still counts as one, and a span is accepted if
-enough of its template's runs voted for it.
+a few words added or left out still counts as one. A span is accepted if enough of
+its template's words are found in it at their places, each counted once.
 """
 
 from __future__ import annotations
@@ -49,8 +49,8 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Words in a run of a phrase and of a notice.
 SHORT, LONG = 2, 5
 #: How many words may be added or missing between merged diagonals of a notice,
-#: and the share of its runs that must match.
-DRIFT, COVERED = 6, 0.5
+#: and the share of its words that must be there.
+DRIFT, COVERED = 6, 0.7
 #: Stands for the document itself among its runs, so that documents without a match stay.
 DOCUMENT = 0
 
@@ -67,16 +67,16 @@ def word_hashes(text: Column) -> Column:
 
 
 def templates(spark: SparkSession) -> DataFrame:
-    """(run, at, template, label, base, width, needed), a row for each run of
+    """(run, at, template, label, base, width, length), a row for each run of
     each template: some hundreds of rows, fixed by the texts above."""
     phrases = [(t, label, t in BASE_PHRASES, SHORT) for t, label in (BASE_PHRASES | OTHER_PHRASES).items()]
     rows = [*phrases, *((text, label, False, LONG) for label, text in NOTICES.items())]
     table = spark.createDataFrame(
-        [(k, *row, len(row[0].split()) - row[3] + 1) for k, row in enumerate(rows)],
-        "template int, text string, label string, base boolean, width int, needed int",
+        [(k, *row, len(row[0].split())) for k, row in enumerate(rows)],
+        "template int, text string, label string, base boolean, width int, length int",
     )
     each = F.when(F.col("width") == SHORT, runs(F.col("h"), SHORT)).otherwise(runs(F.col("h"), LONG))
-    marker = spark.createDataFrame([(0, DOCUMENT, -1, None, False, 0, 0)], "at int, run long, template int, label string, base boolean, width int, needed int")
+    marker = spark.createDataFrame([(0, DOCUMENT, -1, None, False, 0, 0)], "at int, run long, template int, label string, base boolean, width int, length int")
     return (
         table.withColumn("h", word_hashes(F.col("text")))
         .select("*", F.posexplode(each).alias("at", "run"))
@@ -101,18 +101,20 @@ def spans(documents: DataFrame) -> DataFrame:
         placed.join(F.broadcast(templates(documents.sparkSession)), "run")
         .withColumn("diagonal", position - F.col("at"))
         .repartition("row")  # matches only; all that follows groups within a document
-        .groupBy("row", "doc_id", "n_words", "template", "label", "base", "width", "needed", "diagonal")
-        .agg(F.count("*").alias("votes"), F.min("at").alias("first_at"))
+        .groupBy("row", "doc_id", "n_words", "template", "label", "base", "width", "length", "diagonal")
+        .agg(F.collect_set("at").alias("places"))
     )
     by_template = Window.partitionBy("row", "template").orderBy("diagonal")
     allowed = F.when(F.col("width") == LONG, DRIFT).otherwise(0)
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_template) > allowed, F.lit(True))
-    score = F.least(F.sum("votes") / F.greatest(F.first("needed"), F.lit(1)), F.lit(1.0))
+    # Words of the template that some run of the span has at its place.
+    words = F.expr("size(array_distinct(flatten(transform(flatten(collect_list(places)), a -> sequence(a, a + width - 1)))))")
+    score = words / F.greatest("length", F.lit(1))
     return (
         votes.withColumn("apart", apart.cast("int"))
         .withColumn("span", F.sum("apart").over(by_template))
-        .groupBy("row", "doc_id", "n_words", "template", "label", "base", "width", "span")
-        .agg(F.min(F.col("diagonal") + F.col("first_at")).alias("start"), score.alias("score"))
+        .groupBy("row", "doc_id", "n_words", "template", "label", "base", "width", "length", "span")
+        .agg(F.min(F.col("diagonal") + F.array_min("places")).alias("start"), score.alias("score"))
         .where((F.col("template") == -1) | (F.col("score") >= F.when(F.col("width") == LONG, COVERED).otherwise(1.0)))
         .select("row", "doc_id", "n_words", "label", "base", "start", "score")
     )

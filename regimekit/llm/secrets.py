@@ -53,12 +53,15 @@ BASE_RULES = (
 #: the key goes on while header lines and long base64 runs follow, with line
 #: breaks (also written as ``\n``), quotes and the like between them, and may end
 #: in a short line. In a text that is cut off, that line may be all there is.
+_BREAK = r"\\++[nr]|[\r\n]"
+#: One thing between lines. Runs of backslashes and of signs are taken whole, so there is only one way to match.
+_FILLER = r"(?:\\++(?:[nrt]|(?![A-Za-z0-9]))|[+/]++(?![A-Za-z0-9])|[^A-Za-z0-9+/\\])"
 PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]{0,30}PRIVATE KEY-----"
-    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}END [A-Z ]{0,30}PRIVATE KEY-----"
-    r"|(?:(?:\\+[nrt]|[^A-Za-z0-9]){1,40}[A-Z][A-Za-z]*-[A-Za-z-]+:[^\n\\]*)*"
-    r"(?:(?:\\+[nrt]|[^A-Za-z0-9]){1,40}[A-Za-z0-9+/]{20,}={0,2})*"
-    r"(?:(?:\\+[nr]|[\r\n])(?:\\+[nrt]|[^A-Za-z0-9]){0,40}[A-Za-z0-9+/]+={0,2}(?=[\"',;\x20\t]*(?:[\\\r\n]|\Z)))?)"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-{5,}+END [A-Z ]{0,30}PRIVATE KEY-----"
+    rf"|(?:(?:{_FILLER}|[+/]){{1,40}}+[A-Z][A-Za-z]*+-[A-Za-z-]++:[^\n\\]*+)*+"
+    rf"(?:{_FILLER}{{1,40}}+[A-Za-z0-9+/]{{20,}}+={{0,2}}+)*+"
+    rf"(?:(?:{_BREAK}){_FILLER}{{0,40}}+[A-Za-z0-9+/]++={{0,2}}+(?=[\"',;\x20\t]*+(?:[\\\r\n]|\Z)))?)"
 )
 RULES = (
     *BASE_RULES,

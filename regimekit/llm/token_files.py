@@ -23,11 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regimekit.llm.batches import map_batches
+from regimekit.llm.batches import map_batches, store_of
 from regimekit.llm import vocabulary
 from regimekit.sources.tables import store
 
@@ -149,7 +148,7 @@ def write(documents: DataFrame, path: str, end_id: int, folder: str | None = Non
                 part = batch.slice(at, 500)
                 texts = vocabulary.encode_words(part.column("text").cast(pa.binary()).to_pylist(), vocabulary_file)
                 if writer is None:
-                    store_at, name = fs.FileSystem.from_uri(file)
+                    store_at, name = store_of(file)
                     store_at.create_dir(name.rpartition("/")[0], recursive=True)
                     writer = Writer(store_at.open_output_stream(name, compression=None))
                 for document, ids in zip(part.column("doc_id").to_pylist(), texts, strict=True):
@@ -171,7 +170,7 @@ def read(files: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store_at, name = fs.FileSystem.from_uri(row["file"])
+                store_at, name = store_of(row["file"])
                 with store_at.open_input_file(name) as opened:
                     reader = Reader(opened)
                     for at in range(0, len(reader.documents), 1000):

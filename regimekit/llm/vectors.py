@@ -84,6 +84,8 @@ def plan(count: int, dimensions: int, cosine: float, squares: np.ndarray) -> tup
         missed, parts, tables = 1 - (1 - turned) ** width, dimensions // width, 1
         while (missed**tables).mean() > 1 - RECALL and tables <= count:
             tables += max(1, tables // 50)
+        if tables > count:  # comparing all vectors is less work than that many tables
+            continue
         plans.append((tables * (BUCKET + count / 2**width), width, parts, math.ceil(tables / parts)))
         if len(plans) == 1 and tables <= MANY:
             break
@@ -115,27 +117,13 @@ def roots(near: np.ndarray) -> np.ndarray:
         root = lower
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
-    """(vec_id, n_links, component_id, kept), one row for each vector.
-
-    ``n_links`` counts the other vectors with at least this cosine that some
-    table retrieves, equal vectors included; ``component_id`` is the smallest id
-    reachable by links. Vectors that are null, zero, or hold nulls or non-finite
-    numbers link with nothing, nor do those of another length than most. Rows
-    with a null id have no component and are kept. Repeated rows count as equal
-    vectors.
-    """
-    known = materialize(usable(vectors), "vectors")
-    classes = known.groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("size"), F.max("x").alias("x"))
-    classes = materialize(classes, "vectors")
-    length = classes.groupBy(F.octet_length("x").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    if length is None:
-        return vectors.select(F.col("vec_id").cast("long"), F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
-    classes, dimensions = classes.where(F.octet_length("x") == length.n), length.n // 8
+def links(classes: DataFrame, count: int, dimensions: int, cosine: float) -> DataFrame:
+    """(id, links, root) for the near vectors found in each bucket, among ``count``
+    different vectors of this many dimensions, as (id, size, x)."""
     chosen = classes.orderBy(F.xxhash64("key")).limit(SAMPLE).select("x").toPandas()["x"]
     sample = np.frombuffer(b"".join(chosen), np.float64).reshape(-1, dimensions)
     centre = sample.mean(axis=0)
-    width, parts, turns = plan(length["count"], dimensions, cosine, ((sample - centre) ** 2).sum(axis=1))
+    width, parts, turns = plan(count, dimensions, cosine, ((sample - centre) ** 2).sum(axis=1))
     turned = np.hstack([rotation(sample - centre, seed)[:, : parts * width] for seed in range(turns)])
     weights = 1 << np.arange(width)
     tables = parts * turns
@@ -179,7 +167,25 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.empty(0, np.int64)] * 3
         return pd.DataFrame(dict(zip(("id", "links", "root"), columns, strict=True)))
 
-    near = materialize(cells.groupBy("table", "cell", "low", "high").applyInPandas(compare, "id long, links long, root long"), "links")
+    return materialize(cells.groupBy("table", "cell", "low", "high").applyInPandas(compare, "id long, links long, root long"), "links")
+
+
+def near_duplicates(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
+    """(vec_id, n_links, component_id, kept), one row for each vector.
+
+    ``n_links`` counts the other vectors with at least this cosine that some
+    table retrieves, equal vectors included; ``component_id`` is the smallest id
+    reachable by links. Vectors of each length are compared among themselves.
+    Vectors that are null, zero, or hold nulls or non-finite numbers link with
+    nothing. Rows with a null id have no component and are kept. Repeated rows
+    count as equal vectors.
+    """
+    known = materialize(usable(vectors), "vectors")
+    classes = known.groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("size"), F.max("x").alias("x"))
+    classes = materialize(classes.withColumn("dimensions", (F.octet_length("x") / 8).cast("int")), "vectors")
+    near = vectors.sparkSession.createDataFrame([], "id long, links long, root long")
+    for row in classes.groupBy("dimensions").count().where("count > 1").collect():  # one, but for mixed tables
+        near = near.union(links(classes.where(F.col("dimensions") == row.dimensions), row["count"], row.dimensions, cosine))
     counted = near.groupBy("id").agg(F.sum("links").alias("links"))
     joined = components(near, "id", "root").withColumnRenamed("node", "id")
     by_key = (

@@ -18,11 +18,10 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regimekit.llm.batches import map_batches
+from regimekit.llm.batches import map_batches, store_of
 from regimekit.sources.tables import store
 
 #: Bytes of records after which a frame ends.
@@ -145,7 +144,7 @@ def write(pages: DataFrame, path: str, least_bytes: int = 0, date: str | None =
         for batch in batches:
             places = []
             if writer is None and len(batch):
-                store_at, name = fs.FileSystem.from_uri(file)
+                store_at, name = store_of(file)
                 store_at.create_dir(name.rpartition("/")[0], recursive=True)
                 writer = Writer(store_at.open_output_stream(name, compression=None))
             for k in range(len(batch)):
@@ -178,7 +177,7 @@ def read(index: DataFrame) -> DataFrame:
         names = ["page_id", "url", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
         for batch in batches:
             for file in batch.column("file").to_pylist():
-                store_at, name = fs.FileSystem.from_uri(file)
+                store_at, name = store_of(file)
                 with store_at.open_input_file(name) as opened:
                     found: list[tuple] = []
                     for fields, block in Reader(opened).records():

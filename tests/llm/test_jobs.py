@@ -1,5 +1,7 @@
 """Every corpus job on an empty table and on a messy one, and the whole pipeline."""
 
+import random
+
 import pytest
 
 import corpus_pipeline
@@ -60,3 +62,21 @@ def test_pipeline_keeps_one_redacted_copy(spark, messy, empty):
     assert {r.doc_id for r in found} == {None, 1}
     assert corpus_pipeline.run(spark, messy).select("doc_id").distinct().count() == 2
     assert corpus_pipeline.run(spark, empty).count() == 0
+
+
+def test_a_table_loaded_twice_gives_the_same_sequences(spark, tmp_path):
+    rng = random.Random(9)
+    text = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(90))
+    same = text()
+    rows = [(k, text(), "en", "s", 1, "x", "y", 0) for k in range(20)]
+    rows += [(30, same, "en", "s", 1, "x", "y", 0)] * 3 + [(31, same, "en", "s", 1, "x", "y", 0), (None, text(), "en", "s", 1, "x", "y", 0)]
+
+    def packed(folder, rows):
+        pieces = corpus_pipeline.run(spark, write(spark, tmp_path / folder, rows, [], [])).collect()
+        ids: dict = {}
+        for r in sorted(pieces, key=lambda r: r.start):  # a row that came twice would give its ids twice
+            ids[r.doc_id] = ids.get(r.doc_id, b"") + bytes(r.ids)
+        return ids
+
+    once = packed("once", rows)
+    assert len(once) == 22 and packed("twice", rows * 2) == once

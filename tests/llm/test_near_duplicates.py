@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from regimekit.llm import minhash, vectors
@@ -92,3 +93,17 @@ def test_blocks_of_a_large_bucket_count_each_link_once(spark, monkeypatch):
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     assert all(r.n_links <= (unit[r.vec_id] @ unit.T >= 0.9).sum() - 1 for r in found)
     assert sum(r.n_links for r in found) >= 0.9 * 40 * 39
+
+
+@pytest.mark.parametrize("count", [2, 5, 12, 60, 200])
+def test_nearly_equal_vectors_are_all_linked(spark, count):
+    draw = np.random.default_rng(count)
+    x = draw.normal(size=32) + 0.2 * draw.normal(size=(count, 32))
+    short = x[:, :7] / 3  # of another length, so compared among themselves
+    rows = [(k, v.tolist()) for k, v in enumerate([*x, *short])]
+    found = {r.vec_id: r.n_links for r in vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    wanted = []
+    for some in (x, short):
+        unit = some / np.linalg.norm(some, axis=1, keepdims=True)
+        wanted += ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+    assert sum(found.values()) >= 0.9 * sum(wanted) and all(found[k] <= n for k, n in enumerate(wanted))

@@ -2,10 +2,11 @@
 
 import random
 import re
+import time
 
 from pyarrow import fs
 
-from regimekit.llm import licenses, quality, secrets, text_stats, warc, wrappers
+from regimekit.llm import batches, licenses, quality, secrets, text_stats, warc, wrappers
 from regimekit.sources.tables import shared_work_dir
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
@@ -84,6 +85,43 @@ def test_redaction_removes_private_keys_whole():
         assert secrets.redacted(text.encode(), secrets.find([text.encode()])[0]).decode() == text.replace(first, "[SECRET]")
 
 
+def test_the_search_for_private_keys_takes_linear_time():
+    # Made-up texts that start like a key, for the test only.
+    first = "-----BEGIN RSA PRIVATE KEY-----"
+    for filler in ("\\n", "\\\\n", '"', "+", "\\", "\n", "-", "A-", "Ab-c:\n", "\\n" + "A" * 20, "A\n", "=\n", first):
+        text = (first + filler * 100_000 + "x").encode()
+        began = time.process_time()
+        assert secrets.find([text])[0][0]["start"] == 0
+        assert time.process_time() - began < 2, filler
+
+
+def test_base_spans_equal_a_plain_search():
+    # Made-up credentials among random text, for the test only.
+    rng = random.Random(12)
+    parts = ["password", "API_key", "apikey", "token", "Secret", "=", ":", '"', "'", " ", "\n", "abc123", "x/+_.-=9", "AKIA", "A1B2" * 4, "0f" * 12, "é", "AKIA" * 6]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(400)] + ["a" * 3_000_000 + " token=" + "b" * 3_000_000]
+    plain = [
+        ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24),
+    ]
+    for text, spans in zip(texts, secrets.find([t.encode() for t in texts], secrets.BASE_RULES), strict=True):
+        want = [(m.start(), k, m.end(), kind) for k, (kind, p, g, n) in enumerate(plain) for m in re.finditer(p, text) if len(m[g]) >= n]
+        assert [(s["start"], s["end"], s["kind"]) for s in spans] == [(a, b, kind) for a, _, b, kind in sorted(want)]
+
+
+def test_repeated_fragments_make_no_licence(spark):
+    changed = licenses.NOTICES["bsd"].replace("binary", "object").replace("following", "given")
+    texts = ["the terms of the mozilla public " * 6, changed, licenses.NOTICES["public-domain"] + " " + licenses.NOTICES["gpl"], "word " * 400_000 + "mit license"]
+    found = {r.doc_id: r for r in licenses.scanned(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [found[i].labels for i in range(4)] == ["", "bsd", "gpl,public-domain", "mit"]
+    assert found[0].score == 0 and found[1].score < 1 == found[2].score and found[3].first_word == 400_000
+
+
+def test_object_stores_have_arrow_s_names_for_them():
+    assert batches.arrow_uri("s3a://bucket/a b") == batches.arrow_uri("s3n://bucket/a b") == "s3://bucket/a b"
+    assert batches.arrow_uri("file:/x/s3a://y") == "file:/x/s3a://y"
+
+
 def test_licence_phrases_match_a_plain_search(spark):
     mit = licenses.NOTICES["mit"].split()
     texts = [
