@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regimekit.functions.keys import join_on_keys
 from regimekit.llm import minhash, packing, quality, secrets
 from regimekit.sources.tables import materialize, read_table
 
@@ -25,9 +26,18 @@ def keep_good(spark: SparkSession, documents: DataFrame, tables_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents but those that near-duplicate one with a smaller id."""
+    """One document of each group of near duplicates, that with the smallest id.
+
+    Of rows that share an id (or have none) and the words of their texts, one stays, so
+    a table loaded twice gives what it gives once.
+    """
     dropped = minhash.near_duplicates(documents).where("not kept").select("doc_id").distinct()
-    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    rows = documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    repeated = rows.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    words = F.sha2(F.lower(F.regexp_replace(F.trim(F.coalesce(F.col("text").cast("string"), F.lit(""))), r"[ \t-\r]+", " ")), 256)
+    one = join_on_keys(rows, repeated, ["doc_id"], "left_semi").select(F.struct("*").alias("row"), "doc_id", words.alias("words"))
+    one = one.dropDuplicates(["doc_id", "words"]).select("row.*")
+    return join_on_keys(rows, repeated, ["doc_id"], "left_anti").union(one)
 
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
