@@ -3,16 +3,18 @@ outliers within each language and source.
 
 Every document gets a vector of transformed text statistics. Per language and
 source, a minimum-covariance-determinant estimate gives the centre and spread
-of the ordinary documents: starting from medians and quartiles, each step keeps
-the ``CORE`` share of documents nearest to the centre (by Mahalanobis distance)
-and takes mean and covariance over those. A source's moments are then mixed with
-those of its language, and a language's with those of all documents, by a weight
-that falls smoothly as the source or language grows. Documents farther out than
-``LIMIT`` are rejected. All steps are aggregations over every document.
+of the ordinary documents: from two robust starts, each step keeps the ``CORE``
+share of documents nearest to the centre (by Mahalanobis distance) and takes mean
+and covariance over those, until the determinant stops falling; the start with the
+smaller determinant counts. A source's moments are then mixed with those of its
+language, and a language's with those of all documents, by a weight that falls
+smoothly as the source or language grows. Documents farther out than ``LIMIT`` are
+rejected. All steps are aggregations over every document.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,22 +23,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regimekit.llm.batches import map_batches
 from regimekit.llm import text_stats
+from regimekit.llm.batches import map_batches
 from regimekit.sources.tables import materialize
 
 #: Statistics of a document, each with the smallest spread (standard deviation)
 #: that an estimate may take, so that a statistic that is the same in most
-#: documents doesn't turn every small difference into an outlier.
+#: documents doesn't turn every small difference into an outlier. Each is small
+#: enough that an extreme value of its statistic is an outlier on its own.
 STATISTICS = {
     "log_word_length": ("ln(word_chars / n_words)", 0.08),
     "symbols": ("n_symbols / (n_symbols + n_words)", 0.03),
     "duplicate_lines": ("n_dup_lines / n_lines", 0.15),
-    "repeated_words": ("n_repeat_words / n_words", 0.12),
+    "repeated_words": ("n_repeat_words / n_words", 0.075),
     "upper_case": ("sqrt(n_upper / word_chars)", 0.06),
     "marks": ("sqrt(n_marks / word_chars)", 0.05),
 }
-CORE, STEPS = 0.75, 3
+CORE = 0.75
+#: Share by which a step must lower the determinant for another one to follow.
+FALLS = 0.01
 #: Squared distance beyond which a document is an outlier: about one in a
 #: million for six normally distributed statistics.
 LIMIT = 38.3
@@ -45,7 +50,12 @@ WIDEN = 1.47
 #: Documents that the estimate of the language counts for in that of a source, and
 #: the estimate of all documents in that of a language.
 PRIOR = 200
+#: Share of a source's squared distance from its language that widens its spread
+#: however few documents it has. They can't be told from outliers of the language.
+LONE = 0.05
 SIZE = len(STATISTICS)
+PAIRS = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
+LEAST = np.array([spread for _, spread in STATISTICS.values()])
 #: Rows of a source meet its estimate in this many places, so a source with most
 #: documents is spread out even where the join has to shuffle.
 PLACES = 32
@@ -90,60 +100,77 @@ def distance() -> Column:
 
 
 def _inverted(moments: DataFrame) -> DataFrame:
-    """(fit, centre, inverse) from (fit, centre, spread): the upper triangle of
-    each covariance, widened to the whole population and kept off zero."""
-    least = np.array([s for _, s in STATISTICS.values()]) ** 2
+    """(fit, start, centre, spread, inverse, size) from the first four: ``spread`` is the
+    upper triangle of a covariance. It is widened to the whole population and kept off
+    zero, then inverted; ``size`` is the logarithm of its determinant."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = []
-            for spread in frame["spread"]:
-                full = np.zeros((SIZE, SIZE))
-                full[np.triu_indices(SIZE)] = spread
-                full = WIDEN * (full + np.triu(full, 1).T)
-                found.append(np.linalg.inv(full + np.diag(least)).ravel())
-            yield pd.DataFrame({"fit": frame["fit"], "centre": frame["centre"], "inverse": found})
+            full = np.zeros((len(frame), SIZE, SIZE))
+            for k, (i, j) in enumerate(PAIRS):
+                full[:, i, j] = full[:, j, i] = [WIDEN * spread[k] for spread in frame["spread"]]
+            full += np.diag(LEAST**2)
+            inverse = list(np.linalg.inv(full).reshape(-1, SIZE * SIZE))
+            yield frame.assign(inverse=inverse, size=np.linalg.slogdet(full)[1])
+
+    kept = moments.select("fit", "start", "centre", "spread")
+    return kept.mapInPandas(run, "fit string, start int, centre array<double>, spread array<double>, inverse array<double>, size double")
+
 
-    return moments.mapInPandas(run, "fit string, centre array<double>, inverse array<double>")
+def _moments(rows: DataFrame, x: list[Column], keys: list[str]) -> DataFrame:
+    """(<keys>, centre, spread): mean and covariance of ``x``."""
+    spread = F.array(*(F.covar_pop(x[i], x[j]) for i, j in PAIRS))
+    return rows.groupBy(*keys).agg(F.array(*(F.avg(c) for c in x)).alias("centre"), spread.alias("spread"))
+
+
+def _starts(vectors: DataFrame) -> DataFrame:
+    """(fit, start, centre, spread): medians and quartiles, without correlations, and
+    the moments of values drawn in towards the median."""
+    quartile = lambda i: F.percentile_approx(F.col("x")[i], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000)
+    found = vectors.groupBy("fit").agg(*(quartile(i).alias(f"q{i}") for i in range(SIZE)))
+    scale = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(float(LEAST[i]))) for i in range(SIZE)]
+    found = materialize(found.select("fit", F.array(*(F.col(f"q{i}")[1] for i in range(SIZE))).alias("middle"), F.array(*scale).alias("scale")), "estimates")
+    spread = [F.pow(F.col("scale")[i], 2) / WIDEN if i == j else F.lit(0.0) for i, j in PAIRS]
+    plain = found.select("fit", F.lit(0).alias("start"), F.col("middle").alias("centre"), F.array(*spread).alias("spread"))
+    middle, scale = ([F.col(c)[i] for i in range(SIZE)] for c in ("middle", "scale"))
+    drawn = [m + s * F.tanh((F.col("x")[i] - m) / s) for i, (m, s) in enumerate(zip(middle, scale, strict=True))]
+    other = _moments(with_group(vectors, found, ["fit"]), drawn, ["fit"])
+    return plain.union(other.select("fit", F.lit(1).alias("start"), "centre", "spread"))
 
 
 def estimates(vectors: DataFrame) -> DataFrame:
     """(fit, centre, spread) for each ``fit`` group of (fit, place, x)."""
-    quartile = lambda i: F.percentile_approx(F.col("x")[i], F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000)
-    start = vectors.groupBy("fit").agg(*(quartile(i).alias(f"q{i}") for i in range(SIZE)))
-    zero = F.lit(0.0)
-    spread = [
-        F.pow((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, 2) / WIDEN if i == j else zero
-        for i in range(SIZE)
-        for j in range(i, SIZE)
-    ]
-    start = start.select("fit", F.array(*(F.col(f"q{i}")[1] for i in range(SIZE))).alias("centre"), F.array(*spread).alias("spread"))
-    fitted = materialize(_inverted(start), "estimates")
-    for step in range(STEPS):
-        placed = with_group(vectors, fitted, ["fit"]).select("fit", "place", "x", distance().alias("d"))
-        edge = placed.groupBy("fit").agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
-        near = with_group(placed, edge, ["fit"]).where("d <= edge")
-        pairs = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
-        moments = near.groupBy("fit").agg(
-            F.array(*(F.avg(F.col("x")[i]) for i in range(SIZE))).alias("centre"),
-            F.array(*(F.covar_pop(F.col("x")[i], F.col("x")[j]) for i, j in pairs)).alias("spread"),
-        )
-        fitted = materialize(_inverted(moments) if step < STEPS - 1 else moments, "estimates")
-    return fitted
+    keys = ["fit", "start"]
+    # A start is no mean of documents, so any first step counts as an improvement.
+    last = materialize(_inverted(_starts(vectors)).withColumn("size", F.lit(float("inf"))), "estimates")
+    found = []
+    while last.take(1):
+        placed = with_group(vectors, last, ["fit"]).select(*keys, "place", "x", distance().alias("d"))
+        edge = placed.groupBy(*keys).agg(F.percentile_approx("d", CORE, 1000).alias("edge"))
+        near = with_group(placed, edge, keys).where("d <= edge")
+        step = _inverted(_moments(near, [F.col("x")[i] for i in range(SIZE)], keys))
+        falls = F.col("size") < F.col("before") + float(np.log1p(-FALLS))
+        before = last.select(*keys, F.col("size").alias("before"))
+        step = materialize(step.join(before, keys).withColumn("falls", falls), "estimates")
+        found.append(step.select("fit", "centre", "spread", "size"))
+        last = step.where("falls").drop("before", "falls")
+    every = functools.reduce(DataFrame.union, found) if found else last
+    best = every.groupBy("fit").agg(F.min(F.struct("size", "centre", "spread")).alias("best"))
+    return materialize(best.select("fit", "best.centre", "best.spread"), "estimates")
 
 
 def mixed(own: DataFrame, wider: DataFrame, keys: list[str]) -> DataFrame:
     """Moments of (fit, n, centre, spread, <keys>) mixed with those of the wider
     group: mean and covariance of both together, the wider one as ``PRIOR``
     documents. So what a source's documents have in common widens its spread
-    instead of making outliers of them."""
+    instead of making outliers of them, also where there is only one."""
     both = own.join(wider.select(*keys, F.col("centre").alias("c"), F.col("spread").alias("s")), keys) if keys else own.crossJoin(
         wider.select(F.col("centre").alias("c"), F.col("spread").alias("s"))
     )
     w = F.col("n") / (F.col("n") + PRIOR)
     away = [F.col("centre")[i] - F.col("c")[i] for i in range(SIZE)]
-    pairs = [(i, j) for i in range(SIZE) for j in range(i, SIZE)]
-    spread = [w * F.col("spread")[k] + (1 - w) * F.col("s")[k] + w * (1 - w) * away[i] * away[j] for k, (i, j) in enumerate(pairs)]
+    apart = (1 - w) * (w + LONE)
+    spread = [w * F.col("spread")[k] + (1 - w) * F.col("s")[k] + apart * away[i] * away[j] for k, (i, j) in enumerate(PAIRS)]
     centre = [F.col("c")[i] + w * away[i] for i in range(SIZE)]
     return both.withColumns({"centre": F.array(*centre), "spread": F.array(*spread)}).drop("c", "s")
 
@@ -155,6 +182,7 @@ def judged(documents: DataFrame, carry: list[str] | None = None) -> DataFrame:
     ``source`` among them.
     ``distance`` is null for documents that fail the fixed rules; null and
     empty texts are among those. Null languages and sources count as one value.
+    Repeated rows each count. Long texts are read whole, part by part.
     """
     place = F.pmod(F.monotonically_increasing_id(), F.lit(PLACES))  # written, so that a repeated task can't change it
     rows = counted(documents, carry or documents.columns).withColumn("base_failed", base_failed()).withColumn("place", place)
@@ -170,7 +198,7 @@ def judged(documents: DataFrame, carry: list[str] | None = None) -> DataFrame:
     languages = passed.groupBy(of_language.alias("fit"), language.alias("lang")).agg(F.count("*").alias("n"))
     languages = mixed(languages.join(moments, "fit"), moments.where("fit = '[]'"), [])
     whole = mixed(sources.join(moments, "fit"), languages, ["lang"])
-    fitted = materialize(_inverted(whole.select("fit", "centre", "spread")), "estimates")
+    fitted = materialize(_inverted(whole.withColumn("start", F.lit(0))).select("fit", "centre", "inverse"), "estimates")
     far = distance()
     return (
         with_group(placed, fitted, ["fit"], "left")

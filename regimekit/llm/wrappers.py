@@ -3,9 +3,10 @@
 Pages of one host come from few templates. Their token streams are aligned one
 after the other into one union-free regular expression, the wrapper: an element
 that a page lacks becomes optional, a sequence that comes again becomes a
-repeated group, and text that differs becomes a text slot. Each slot's share of
-links and whether its text ever changes tell template from article. Pages are
-then read along the wrapper of their host.
+repeated group, and text that differs becomes a text slot. The slots say where a
+host's pages differ: a part with much of that text is the article, whatever its tag
+or name, and one without any is template. Names and tags such as ``comments`` or
+``nav`` are further evidence. Pages are then read along the wrapper of their host.
 
 Wrappers are learned from all pages, within tasks first. An element is known by
 its tag and by those words of its class, id and role that say what it is for, so
@@ -15,9 +16,11 @@ a wrapper stays small however many pages it describes.
 from __future__ import annotations
 
 import functools
+import hashlib
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
@@ -28,17 +31,28 @@ from pyspark.sql import functions as F
 from regimekit.llm.batches import map_batches
 from regimekit.sources.tables import materialize
 
-#: Elements that never hold article text, and names for such parts of a page.
-ASIDE_TAGS = frozenset("nav footer aside form button select dialog menu object".split())
-ASIDE_NAMES = frozenset(
-    "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies disqus footer gdpr masthead menu menubar modal nav navbar navigation newsletter notice "
-    "pagination pager popup promo promotion related replies respond search share sharing sidebar signup social sponsor "
-    "sponsored subscribe teaser toolbar widget alert disclaimer copyright overlay".split()
+#: Elements that hold no article text, and names for such parts of a page.
+ASIDE_TAGS = frozenset("nav footer aside button select dialog menu object form".split())
+#: Parts whose text changes from page to page as that of an article does.
+OTHER_TEXTS = frozenset(
+    "ad ads advert advertisement advertising comment comments disqus promo promotion related replies respond share "
+    "sharing social sponsor sponsored subscribe newsletter teaser breadcrumb breadcrumbs pagination pager".split()
+)
+#: Parts that may as well be a section of an article, such as one about notices.
+ASIDE_NAMES = OTHER_TEXTS | frozenset(
+    "banner complementary consent contentinfo cookie cookies footer gdpr masthead menu menubar modal nav navbar "
+    "navigation notice popup search sidebar signup toolbar widget alert disclaimer copyright overlay".split()
 )
 ARTICLE_TAGS = frozenset(["article", "main"])
+#: Share of a host's changing text from which a part is (or holds) the article in
+#: spite of its tag or name; for parts named as other texts, and for all others.
+NEARLY_ALL, MOST = 0.9, 0.5
+#: An article with a link that is shorter than this share of one beside it is a teaser.
+TEASER = 0.25
 #: Elements whose content is not text of the page.
 SKIPPED = frozenset("head script style noscript template textarea svg iframe title math canvas audio video".split())
+#: Those that may close themselves, or be left open without taking the rest of the page.
+INLINE_SKIPPED = frozenset("svg math canvas audio video iframe noscript template".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 "
@@ -49,10 +63,12 @@ ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
 }
-#: Elements nested deeper than this are read as part of the one around them.
-DEEPEST = 100
-#: Pages on which a text must be the same to count as part of the template.
-SAME_ON = 5
+#: Elements nested deeper than this are read as part of the one around them, or left
+#: out if their tag says that they are no part of an article.
+DEEPEST = 150
+#: Share of a host's pages, and fewest pages, on which a block outside an article is
+#: the same if it is part of the template. The commonest blocks of a host are counted.
+SAME_SHARE, SAME_ON, COUNTED = 0.6, 3, 300
 #: Share of link text from which a part outside an article is a menu.
 LINKS = 0.5
 #: Hosts that a task describes before it hands their wrappers on.
@@ -99,7 +115,7 @@ def parse(page: str) -> Element:
     """The elements of a page. Tags that are not closed end where HTML ends
     them, closing tags without an opening one are left out."""
     root = Element("body")
-    stack, at = [root], 0
+    stack, at, unclosed = [root], 0, set()
     while found := TOKEN.search(page, at):
         if found.start() > at:
             stack[-1].parts.append(page[at : found.start()])
@@ -113,11 +129,17 @@ def parse(page: str) -> Element:
                     del stack[k:]
                     break
             continue
-        if tag in SKIPPED:
+        attributes = found[3] or found[6] or ""
+        if tag in SKIPPED or (tag in ASIDE_TAGS and len(stack) >= DEEPEST):
             if tag == "head":  # may be left open; all that it holds is skipped anyway
                 continue
-            end = re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE).search(page, at)
-            at = end.end() if end else len(page)
+            inline = tag in INLINE_SKIPPED or tag not in SKIPPED
+            if tag in ("svg", "math") and attributes.endswith("/"):
+                continue
+            end = re.compile(rf"</{tag}\b[^>]*>?", re.IGNORECASE).search(page, at) if tag not in unclosed else None
+            if end is None:
+                unclosed.add(tag)
+            at = end.end() if end else at if inline else len(page)
             continue
         ended, shields = ({"p"}, {"button", "td", "th"}) if tag in BLOCKS and tag not in ENDS else ENDS.get(tag, ((), ()))
         for k in range(len(stack) - 1, 0, -1):
@@ -128,7 +150,7 @@ def parse(page: str) -> Element:
                 break
         if tag in ("html", "body"):
             continue
-        child = Element(tag, _purpose(found[3] or found[6] or ""))
+        child = Element(tag, _purpose(attributes))
         stack[-1].parts.append(child)
         if tag not in VOID and len(stack) < DEEPEST:
             stack.append(child)
@@ -163,13 +185,15 @@ class Wrapper:
 
     ``seen`` counts its pages' instances, ``text`` is its own text if that never
     changed, ``chars`` and ``links`` count all text below it and that in links.
-    ``loops`` names the first and last element of each repeated group.
+    ``loops`` names the first and last element of each repeated group. The wrapper of
+    a whole page also has its number of ``pages`` and the ``common`` blocks among them.
     """
 
     def __init__(self, key: str):
         self.key, self.seen, self.text, self.chars, self.links = key, 0, None, 0, 0
         self.parts: dict[str, Wrapper] = {}
         self.loops: set[tuple[str, str]] = set()
+        self.pages, self.common = 0, Counter()
 
     def _child(self, key: str, after: str | None) -> Wrapper:
         """The part with this key; a new one is placed right after another."""
@@ -204,8 +228,22 @@ class Wrapper:
             self.links += len(text)
         return size
 
+    def count(self, page: Element) -> None:
+        """Count the blocks of one more page that stand outside an article."""
+        self.pages += 1
+        self._add(Counter({digest(text) for text in outer_blocks(page)}))
+
+    def _add(self, blocks: Counter) -> None:
+        """Add to the commonest blocks; none that is on over 1 / COUNTED of all is lost."""
+        self.common += blocks
+        if len(self.common) > 2 * COUNTED:
+            least = self.common.most_common(COUNTED + 1)[-1][1]
+            self.common = Counter({k: n - least for k, n in self.common.items() if n > least})
+
     def merge(self, other: Wrapper) -> None:
         """Align the wrapper of other pages of the host."""
+        self.pages += other.pages
+        self._add(other.common)
         self.text = other.text if not self.seen or self.text == other.text else None
         self.seen, self.chars, self.links = self.seen + other.seen, self.chars + other.chars, self.links + other.links
         self.loops |= other.loops
@@ -227,7 +265,7 @@ class Wrapper:
         return f"<{self.key}>{' '.join(inner)}</>"
 
     def dump(self) -> list:
-        return [self.key, self.seen, self.text, self.chars, self.links, sorted(self.loops), [p.dump() for p in self.parts.values()]]
+        return [self.key, self.seen, self.text, self.chars, self.links, sorted(self.loops), [p.dump() for p in self.parts.values()], self.pages, self.common]
 
     @staticmethod
     def load(state: list) -> Wrapper:
@@ -235,64 +273,119 @@ class Wrapper:
         out.seen, out.text, out.chars, out.links = state[1:5]
         out.loops = {tuple(x) for x in state[5]}
         out.parts = {p[0]: Wrapper.load(p) for p in state[6]}
+        out.pages, out.common = state[7], Counter(state[8])
         return out
 
     @functools.cached_property
-    def article(self) -> bool:
-        """Whether it is or holds an article."""
-        return self.key.split(".")[0] in ARTICLE_TAGS or any(p.article and not p.aside for p in self.parts.values())
-
-    @functools.cached_property
-    def aside(self) -> bool:
-        """Whether its tag or name says that it is no part of an article."""
+    def varying(self) -> int:
+        """Length of the text in it, links aside, that is not the same on all pages."""
+        parts = self.parts.values()
+        own = self.chars - self.links - sum(p.chars - p.links for p in parts)
+        return (max(own, 0) if self.text is None or self.seen == 1 else 0) + sum(p.varying for p in parts)
+
+    def aside(self, inside: bool, whole: int) -> bool:
+        """Whether it is no part of the article, ``inside`` an article or not, on a host
+        whose pages have this much changing text."""
         tag, *names = self.key.split(".")
-        return tag in ASIDE_TAGS or "hidden" in names or (bool(names) and not self.article)
+        if "hidden" in names:
+            return True
+        if not names and tag not in ASIDE_TAGS:
+            return False
+        if OTHER_TEXTS.intersection(names) or tag in ("nav", "footer", "aside"):
+            return self.varying < NEARLY_ALL * whole or not whole
+        if inside and names and tag not in ASIDE_TAGS:
+            return self.chars > 0 and (self.seen > 1 and not self.varying or self.links >= LINKS * self.chars)
+        return self.varying < MOST * whole or not whole
+
+
+def digest(text: str) -> str:
+    return hashlib.blake2b(text.encode(), digest_size=9).hexdigest()
+
+
+def own_text(element: Element) -> str:
+    """The text of a block outside its inner blocks."""
+    pieces = []
+    for part in element.parts:
+        if isinstance(part, str):
+            pieces.append(part)
+        elif part.tag not in BLOCKS:
+            pieces += [" "] * (part.tag in VOID) + [own_text(part)]
+    return "".join(pieces)
+
+
+def outer_blocks(element: Element) -> Iterator[str]:
+    """The texts of the blocks of a page, but for those in an article."""
+    if element.tag in ARTICLE_TAGS:
+        return
+    if (element.tag in BLOCKS or element.tag == "body") and (text := clean(own_text(element))):
+        yield text
+    for part in element.parts:
+        if isinstance(part, Element):
+            yield from outer_blocks(part)
+
+
+def _size(element: Element) -> tuple[int, bool]:
+    """Length of all text in an element, and whether there is a link in it."""
+    size, link = 0, element.tag == "a"
+    for part in element.parts:
+        more, linked = (len(part), False) if isinstance(part, str) else _size(part)
+        size, link = size + more, link or linked
+    return size, link
+
 
-    def template(self, menu: bool) -> bool:
-        """Whether it looks like a fixed notice or, if it is a menu on the page at
-        hand, like one on the host's other pages too."""
-        fixed = self.seen >= SAME_ON and self.text and not self.parts
-        return self.chars > 0 and bool(fixed or (menu and self.links >= LINKS * self.chars))
+def teasers(element: Element) -> set[int]:
+    """The places of the parts that are articles with a link, much shorter than one beside them."""
+    sizes = {k: _size(p) for k, p in enumerate(element.parts) if isinstance(p, Element) and p.tag == "article"}
+    longest = max((n for n, _ in sizes.values()), default=0)
+    return {k for k, (n, link) in sizes.items() if link and n < TEASER * longest}
 
 
 def blocks(element: Element, wrapper: Wrapper) -> list[str]:
     """The article's blocks of text of a page, read along its host's wrapper."""
-    out: list[list[str]] = [[]]
+    whole = wrapper.varying
 
-    def walk(element: Element, wrapper: Wrapper, inside: bool, only_article: bool) -> None:
-        inside = inside or element.tag in ARTICLE_TAGS
-        block = element.tag in BLOCKS
-        if block:
-            out.append([])
+    def has_article(element: Element, wrapper: Wrapper) -> bool:
         for part in element.parts:
-            if isinstance(part, str):
-                if inside or not only_article:
-                    out[-1].append(part)
-                continue
-            if part.tag in VOID or part.tag in ("td", "th"):
-                out[-1].append(" ")
-            known = wrapper.parts.get(part.key) or Wrapper(part.key)
-            site_header = part.tag == "header" and not inside and not known.article
-            if known.aside or site_header or (not inside and not only_article and part.tag in BLOCKS and known.template(part.menu)):
-                continue
-            walk(part, known, inside, only_article)
-        if block:
-            out.append([])
+            if isinstance(part, Element):
+                known = wrapper.parts.get(part.key) or Wrapper(part.key)
+                if not known.aside(False, whole) and (part.tag in ARTICLE_TAGS or has_article(part, known)):
+                    return True
+        return False
 
-    only_article = _has_article(element, wrapper)
+    only_article = has_article(element, wrapper)
     if not only_article:
         find_menus(element)
-    walk(element, wrapper, False, only_article)
-    return [text for pieces in out if (text := clean("".join(pieces)))]
-
-
-def _has_article(element: Element, wrapper: Wrapper) -> bool:
-    for part in element.parts:
-        if isinstance(part, Element):
-            known = wrapper.parts.get(part.key) or Wrapper(part.key)
-            if not known.aside and (part.tag in ARTICLE_TAGS or _has_article(part, known)):
-                return True
-    return False
+    often = max(SAME_ON, SAME_SHARE * wrapper.pages)
+    fixed = set() if only_article else {k for k, n in wrapper.common.items() if n >= often}
+
+    def read(fixed: set[str]) -> list[str]:
+        out: list[list[str]] = [[]]
+
+        def walk(element: Element, wrapper: Wrapper, inside: bool) -> None:
+            inside = inside or element.tag in ARTICLE_TAGS
+            block = element.tag in BLOCKS
+            if block:
+                out.append([])
+            skipped = teasers(element)
+            for k, part in enumerate(element.parts):
+                if isinstance(part, str):
+                    if inside or not only_article:
+                        out[-1].append(part)
+                    continue
+                if part.tag in VOID or part.tag in ("td", "th"):
+                    out[-1].append(" ")
+                known = wrapper.parts.get(part.key) or Wrapper(part.key)
+                site_header = part.tag == "header" and not inside and known.varying < MOST * whole
+                menu = not only_article and part.tag in BLOCKS and part.menu and known.links >= LINKS * known.chars > 0
+                if k not in skipped and not site_header and not menu and not known.aside(inside, whole):
+                    walk(part, known, inside)
+            if block:
+                out.append([])
+
+        walk(element, wrapper, False)
+        return [text for pieces in out if (text := clean("".join(pieces))) and not (fixed and digest(text) in fixed)]
+
+    return read(fixed) or read(set())  # copies of one page are no template
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
@@ -307,7 +400,9 @@ def wrappers(pages: DataFrame) -> DataFrame:
 
         for batch in batches:
             for host, page in zip(batch.column("host"), batch.column("html"), strict=True):
-                known.setdefault(host.as_py(), Wrapper("body")).learn(parse(page.as_py()))
+                element, wrapper = parse(page.as_py()), known.setdefault(host.as_py(), Wrapper("body"))
+                wrapper.learn(element)
+                wrapper.count(element)
             if len(known) > HOSTS:
                 yield rows()
                 known.clear()

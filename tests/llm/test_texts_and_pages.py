@@ -1,9 +1,13 @@
 """Quality counts, secrets, licences, archives and page texts."""
 
+import json
 import random
 import re
 import time
+from itertools import combinations
 
+import numpy as np
+import pytest
 from pyarrow import fs
 
 from regimekit.llm import batches, licenses, quality, secrets, text_stats, warc, wrappers
@@ -46,6 +50,34 @@ def test_small_sources_of_another_kind_are_kept(spark):
     assert not found[2000] and not found[2001]
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 4, 5, 20])
+def test_few_documents_of_another_kind_are_kept(spark, count):
+    rng = random.Random(count)
+    plain = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 9))) for _ in range(n))
+    rows = [(i, plain(80 + i % 50), "en", f"s{i % 5}") for i in range(300)] + [(1000 + i, plain(90 + i).upper(), "en", "b") for i in range(count)]
+    once = plain(11)
+    rows += [(2000, " ".join([plain(5), once, plain(6), once, plain(6), once, plain(6), once, plain(24)]), "en", "s1")]
+    found = {r.doc.doc_id: r for r in quality.judged(spark.createDataFrame(rows, DOCUMENTS)).collect()}
+    assert all(r.kept for i, r in found.items() if i < 2000)
+    assert not found[2000].kept and not found[2000].base_failed  # nearly half of its words are one sentence
+
+
+def test_estimates_have_the_smallest_determinant(spark):
+    rng = np.random.default_rng(8)
+    for shift in (0.0, 1.0):
+        x = rng.normal(size=(12, quality.SIZE)) * 0.2
+        x[:3] += shift
+        rows = spark.createDataFrame([("g", k % 32, v.tolist()) for k, v in enumerate(x)], "fit string, place long, x array<double>")
+        found = quality.estimates(rows).first()
+
+        def size(some):
+            return np.linalg.slogdet(quality.WIDEN * np.cov(x[list(some)].T, bias=True) + np.diag(quality.LEAST**2))[1]
+
+        every = sorted(combinations(range(12), 9), key=size)
+        chosen = next(k for k, some in enumerate(every) if np.allclose(x[list(some)].mean(axis=0), found.centre))
+        assert chosen == 0 if shift else chosen < len(every) / 20  # without outliers, many subsets are about as good
+
+
 def test_every_match_holds_the_trigrams_of_its_rule():
     # Made-up credentials, for the test only.
     made_up = {
@@ -177,9 +209,38 @@ def test_text_beside_menus_is_kept():
         wrapper = wrappers.Wrapper("body")
         for element in pages:
             wrapper.learn(element)
+            wrapper.count(element)
         assert wrappers.blocks(pages[3], wrapper) == ["Title 3", "Short text 3"]
 
 
+TEXT = "<h1>Title {i}</h1><p>Much text about subject {i}, with a good many words in it, as articles have.</p>"
+COMMENT = '<article class="comment-body"><p>Reader {i} says that this is a fine text, at some length.</p></article>'
+TEASER = '<article><a href="/{i}">More {i}</a></article>'
+NOTICE = "<div>We use cookies to make this site work.</div>"
+
+
+@pytest.mark.parametrize("page, more", [
+    ('<svg class="logo" viewBox="0 0 1 1"/><article>{text}</article>', []),
+    ("<svg><article>{text}</article>", []),
+    ("<article>{text}</article>{comment}<ol id=comments><li><article><p>First {i}!</p></article></ol>", []),
+    ("<main><article>{text}</article>{teaser}{teaser}</main>", []),
+    ('<article>{text}<section class="notice"><p>Notice periods differ in case {i}.</p></section></article>', ["Notice periods differ in case 3."]),
+    ('<form id="page"><div class="search-result">{text}</div></form>', []),
+    ("{notice}<div>{text}</div><div>&copy; 2024 The site</div>", []),
+    ("<div>" * 300 + "{text}<nav><a href=/>Home</a></nav>", []),
+    ('<article>{text}<p class="alert">Sign up for our letter.</p></article>', []),
+])
+def test_the_article_is_found_in_all_kinds_of_pages(page, more):
+    fill = lambda i: page.format(text=TEXT, comment=COMMENT, teaser=TEASER, notice=NOTICE, i=i).format(i=i)
+    pages, wrapper = [wrappers.parse(fill(i)) for i in range(6)], wrappers.Wrapper("body")
+    for element in pages:
+        wrapper.learn(element)
+        wrapper.count(element)
+    wrapper = wrappers.Wrapper.load(json.loads(json.dumps(wrapper.dump())))
+    text = "Much text about subject 3, with a good many words in it, as articles have."
+    assert wrappers.blocks(pages[3], wrapper) == ["Title 3", text, *more]
+
+
 def test_alignment_finds_optional_and_repeated_groups():
     wrapper = wrappers.Wrapper("body")
     for page in ("<h1>A</h1><p>x<p>y", "<h1>B</h1><h2>s</h2><p>z"):
