@@ -9,6 +9,8 @@ a large share of all fills is spread over as many tasks as it has days.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,8 +98,9 @@ def overlaps(entries: DataFrame, exits: DataFrame, keys: list[str]) -> DataFrame
     ).where("high > low")
 
 
-def matched(rows: DataFrame) -> DataFrame:
-    """(entry, exit, quantity) for each part of an exit and the entry it closes.
+def matched(rows: DataFrame, carry: Sequence[str] = ("timestamp_ms", "classification", "quantity", "closed_pnl", "volume")) -> DataFrame:
+    """(<book>, entry, exit, quantity) for each part of an exit and the entry it closes,
+    both structs of the columns ``carry``.
 
     Days of entries are matched with days of exits first, and the fills within
     each such pair of days after that."""
@@ -116,11 +119,11 @@ def matched(rows: DataFrame) -> DataFrame:
         inside = side.join(days, [*BOOK, f"{name}_day"]).where("low < to and high > from")
         return inside.select(
             *BOOK, "entry_day", "exit_day", F.greatest("low", "from").alias("low"), F.least("high", "to").alias("high"),
-            F.struct("timestamp_ms", "classification", "quantity", "closed_pnl", "volume").alias(name),
+            F.struct(*carry).alias(name),
         )
 
     pairs = overlaps(within_days(True, "entry"), within_days(False, "exit"), [*BOOK, "entry_day", "exit_day"])
-    return pairs.select("entry", "exit", (F.col("high") - F.col("low")).alias("quantity"))
+    return pairs.select(*BOOK, "entry", "exit", (F.col("high") - F.col("low")).alias("quantity"))
 
 
 def latest_class(index: DataFrame) -> DataFrame:
@@ -167,3 +170,50 @@ def entry_exit_regime_pnl(fills: DataFrame, index: DataFrame) -> DataFrame:
         F.sum("volume").alias("volume"),
         F.try_divide(F.sum(F.col("hours") * F.col("volume")), F.sum("volume")).alias("avg_hours"),
     )
+
+
+def price_after(fills: DataFrame, delay_ms: int) -> DataFrame:
+    """(coin, timestamp_ms, later_price): for each time at which a coin traded, the price
+    of its first fill at least ``delay_ms`` later, or of its last one if there is none.
+
+    The next fill is looked up within a day, then at the start of the coin's next day
+    with fills, so a coin with most fills is spread over its days.
+    """
+    price = F.min(F.struct("trade_id", "execution_price"))["execution_price"].alias("price")
+    trades = materialize(fills.groupBy("coin", "timestamp_ms").agg(price), "prices")
+    day = lambda c: F.floor(F.col(c) / 86_400_000).alias("day")
+    first = F.struct(F.col("timestamp_ms").alias("at"), "price")
+    days = trades.groupBy("coin", day("timestamp_ms")).agg(F.min(first).alias("opens"), F.max(first).alias("closes"))
+    wanted = trades.select("coin", "timestamp_ms", (F.col("timestamp_ms") + delay_ms).alias("at"), F.lit(None).cast("double").alias("price"))
+    points = trades.select("coin", F.lit(None).cast("long").alias("timestamp_ms"), F.col("timestamp_ms").alias("at"), "price").union(wanted)
+    # A fill at the very time that is asked for counts, and so do all later ones of the day.
+    ahead = Window.partitionBy("coin", "day").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    same_day = F.first("price", ignorenulls=True).over(ahead)
+    found = points.select("*", day("at")).withColumn("same_day", same_day).where("timestamp_ms is not null")
+
+    marks = days.select("coin", "day", "opens").union(found.select("coin", "day", F.lit(None).cast(days.schema["opens"].dataType)).distinct())
+    marks = marks.groupBy("coin", "day").agg(F.max("opens").alias("opens"))
+    following = Window.partitionBy("coin").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    marks = marks.withColumn("next_day", F.first("opens.price", ignorenulls=True).over(following)).drop("opens")
+    last = days.groupBy("coin").agg(F.max("closes")["price"].alias("last"))
+    marks = marks.join(last, "coin")
+    return found.join(marks, ["coin", "day"]).select("coin", "timestamp_ms", F.coalesce("same_day", "next_day", "last").alias("later_price"))
+
+
+def copy_trading_backtest(fills: DataFrame, delay_ms: int = 60_000) -> DataFrame:
+    """Per account with round trips: its own result on them and that of a copier who
+    trades ``delay_ms`` later at the coin's next price, without fees.
+
+    ``fills`` are typed and without repeats. A round trip is an entry and an exit that
+    share quantity, matched first in, first out.
+    """
+    rows = placed(booked(fills)).select(*BOOK, "day", "is_entry", "low", "high", "timestamp_ms", F.col("execution_price").alias("price"))
+    rows = materialize(rows.join(price_after(fills, delay_ms), ["coin", "timestamp_ms"]), "positions")
+    trips = matched(rows, ["price", "later_price"])
+    quantity = F.col("quantity").cast("double") * F.when(F.col("book") == "long", 1).otherwise(-1)
+    earned = lambda c: F.sum(quantity * (F.col(f"exit.{c}") - F.col(f"entry.{c}")))
+    volume = F.sum(F.col("quantity").cast("double") * F.col("entry.later_price"))
+    found = trips.groupBy("account").agg(
+        F.count("*").alias("round_trips"), earned("price").alias("own_pnl"), earned("later_price").alias("copy_pnl"), volume.alias("copy_volume")
+    )
+    return found.withColumn("copy_return", F.try_divide("copy_pnl", "copy_volume"))

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regimekit.operators import edges as X
+from regimekit.operators import effects
 from regimekit.operators import enrich as E
 from regimekit.operators import regimes as R
+from regimekit.operators import timing
 from regimekit.plans import inputs
-from regimekit.sources.sentiment import upserted_sentiment
+from regimekit.sources.sentiment import published, upserted_sentiment
+from regimekit.sources.tables import read_table
 
 
 def regime_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +104,19 @@ def top_wallet_share(spark: SparkSession, tables_dir: str) -> DataFrame:
 def regime_edge_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the gap in mean return between two regimes exceeds chance."""
     return X.regime_edge_significance(inputs.closed(spark, tables_dir))
+
+
+def regime_known_at_trade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Results by the class that the index had published by the time of each trade."""
+    said = published(read_table(spark, tables_dir, "fear_greed")).union(published(read_table(spark, tables_dir, "fear_greed_updates")))
+    return timing.regime_known_at_trade(inputs.fills(spark, tables_dir), said, inputs.closed(spark, tables_dir))
+
+
+def regime_forward_returns(spark: SparkSession, tables_dir: str, days: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """How coin prices moved in the days after each regime or change of regime."""
+    return timing.regime_forward_returns(inputs.fills(spark, tables_dir), published(read_table(spark, tables_dir, "fear_greed")), days)
+
+
+def regime_effect_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each regime's edge in return with differences between wallets and coins removed."""
+    return effects.regime_effect_adjusted(inputs.closed(spark, tables_dir))

@@ -16,6 +16,7 @@ from regimekit.sources.fills import raw_fills
 from regimekit.sources.sentiment import published
 from regimekit.sources.tables import read_table, shared_work_dir, table_path
 from regimekit.streaming import fills as S
+from regimekit.streaming import positions as P
 from regimekit.streaming import refresh as R
 
 
@@ -114,3 +115,10 @@ def daily_results_refresh(
     if not R.finished(spark, work):
         R.refresh(fills.where(early), index, work)
     return R.refresh(fills.where(~early), index.unionByName(updates), work)
+
+
+def stream_open_positions(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Every wallet's open position per coin, kept current as fills stream in."""
+    table, ck = _work(spark, "open-positions", work)
+    P.update_open_positions(spark, table_path(tables_dir, "fills"), table, ck, FILES)
+    return P.open_positions(spark, table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from regimekit.operators import drawdown, forecasts, timing
 from regimekit.operators import edges as X
 from regimekit.operators import positions as P
 from regimekit.operators import wallets as W
@@ -87,3 +88,23 @@ def entry_exit_regime_pnl(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Realized PnL by the regimes in which positions were entered and closed."""
     fills = type_fills(dedupe_fills(raw_fills(spark, tables_dir)))
     return P.entry_exit_regime_pnl(fills, published(read_table(spark, tables_dir, "fear_greed")))
+
+
+def wallet_max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The deepest fall of each wallet's running PnL, and when it was made good."""
+    return drawdown.wallet_max_drawdown(dedupe_fills(raw_fills(spark, tables_dir)))
+
+
+def wallet_lead_lag(spark: SparkSession, tables_dir: str, window_ms: int = 300_000) -> DataFrame:
+    """Which wallets regularly trade a coin shortly after another wallet."""
+    return timing.wallet_lead_lag(raw_fills(spark, tables_dir), window_ms)
+
+
+def copy_trading_backtest(spark: SparkSession, tables_dir: str, delay_ms: int = 60_000) -> DataFrame:
+    """What copying each wallet's round trips a little later would have earned."""
+    return P.copy_trading_backtest(type_fills(dedupe_fills(raw_fills(spark, tables_dir))), delay_ms)
+
+
+def next_month_wallet_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each wallet is to earn in the coming month, and whether it did."""
+    return forecasts.next_month_wallet_forecast(inputs.closed(spark, tables_dir))

@@ -72,3 +72,19 @@ r as (
 select * from r where old_close_trades + new_close_trades > 0
   and (old_classification is distinct from new_classification or old_close_trades <> new_close_trades)
 """
+
+STREAM_OPEN_POSITIONS_SQL = """
+with prices as (
+  select coin, execution_price from fills
+  qualify row_number() over (partition by coin order by timestamp_ms desc, trade_id desc, execution_price desc) = 1
+), moves as (
+  select account, coin, timestamp_ms, trade_id,
+         round(start_position + case lower(side) when 'buy' then size_tokens else -size_tokens end, 6) as position
+  from fills where account is not null and lower(side) in ('buy', 'sell')
+), latest as (
+  select * from moves
+  qualify row_number() over (partition by account, coin order by timestamp_ms desc, trade_id desc, position desc) = 1
+)
+select account, coin, position, position * execution_price as exposure_usd, epoch_ms(timestamp_ms) as last_fill_at
+from latest join prices using (coin) where position <> 0
+"""
