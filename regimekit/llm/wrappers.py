@@ -71,6 +71,9 @@ DEEPEST = 150
 SAME_SHARE, SAME_ON, COUNTED = 0.6, 3, 300
 #: Share of link text from which a part outside an article is a menu.
 LINKS = 0.5
+#: Pages of a host meet its wrapper in this many places, so a large host is spread out
+#: where the join has to shuffle.
+PLACES = 16
 #: Hosts that a task describes before it hands their wrappers on.
 HOSTS = 2000
 
@@ -276,6 +279,12 @@ class Wrapper:
         out.pages, out.common = state[7], Counter(state[8])
         return out
 
+    @property
+    def fixed(self) -> set[str]:
+        """The blocks outside articles that are the same on most pages."""
+        often = max(SAME_ON, SAME_SHARE * self.pages)
+        return {k for k, n in self.common.items() if n >= often}
+
     @functools.cached_property
     def varying(self) -> int:
         """Length of the text in it, links aside, that is not the same on all pages."""
@@ -355,8 +364,7 @@ def blocks(element: Element, wrapper: Wrapper) -> list[str]:
     only_article = has_article(element, wrapper)
     if not only_article:
         find_menus(element)
-    often = max(SAME_ON, SAME_SHARE * wrapper.pages)
-    fixed = set() if only_article else {k for k, n in wrapper.common.items() if n >= often}
+    fixed = set() if only_article else wrapper.fixed
 
     def read(fixed: set[str]) -> list[str]:
         out: list[list[str]] = [[]]
@@ -408,17 +416,28 @@ def wrappers(pages: DataFrame) -> DataFrame:
                 known.clear()
         yield rows()
 
-    def merge(frame: pd.DataFrame) -> pd.DataFrame:
+    def merged(frame: pd.DataFrame) -> Wrapper:
         whole = Wrapper("body")
         for state in frame["wrapper"]:
             whole.merge(Wrapper.load(json.loads(state)))
+        return whole
+
+    def row(frame: pd.DataFrame, whole: Wrapper) -> pd.DataFrame:
         return pd.DataFrame({"host": frame["host"].iloc[:1], "wrapper": [json.dumps(whole.dump())]})
 
+    def merge(frame: pd.DataFrame) -> pd.DataFrame:
+        return row(frame, merged(frame))
+
+    def finish(frame: pd.DataFrame) -> pd.DataFrame:
+        whole = merged(frame)
+        whole.common = Counter(dict.fromkeys(whole.fixed, whole.pages))  # the others matter no more
+        return row(frame, whole)
+
     kind = "host string, wrapper string"
     parts = map_batches(pages, learn, kind).withColumn("part", F.spark_partition_id() % 64)
     # In two steps, as a large host has a wrapper from nearly every task.
     some = parts.groupBy("host", "part").applyInPandas(merge, kind)
-    return materialize(some.groupBy("host").applyInPandas(merge, kind), "wrappers")
+    return materialize(some.groupBy("host").applyInPandas(finish, kind), "wrappers")
 
 
 @functools.lru_cache(200)
@@ -443,5 +462,7 @@ def main_text(pages: DataFrame) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    joined = rows.join(known, "host", "left").select("page_id", "url", "html", "wrapper")
+    known = known.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(PLACES - 1))))
+    rows = rows.withColumn("place", F.pmod(F.xxhash64("page_id", "url"), F.lit(PLACES)).cast("int"))
+    joined = rows.join(known, ["host", "place"], "left").select("page_id", "url", "html", "wrapper")
     return map_batches(joined, run, "page_id long, url string, text string")
