@@ -2,8 +2,7 @@
 
 ``exact_median`` computes an exact, interpolated median per group without
 gathering a group's values into one task: a mergeable quantile sketch brackets
-the middle ranks, a second one narrows the bracket, and only the values left
-inside are counted and ranked.
+the middle ranks, and only the values inside are counted and ranked.
 """
 
 from __future__ import annotations
@@ -18,10 +17,9 @@ from regimekit.functions.keys import join_on_keys
 from regimekit.sources.tables import materialize
 
 # Rank accuracy of the quantile sketches: a rank is off by at most
-# 1 / SKETCH_ACCURACY of the values.
-SKETCH_ACCURACY = 10_000
-# Quantiles that the second sketch keeps of the values inside the first bracket.
-GRID = 1000
+# 1 / SKETCH_ACCURACY of the values. A bracket holds 4 / SKETCH_ACCURACY of them,
+# four million of a group of a hundred billion.
+SKETCH_ACCURACY = 100_000
 # Rows of a group meet its bracket in this many places, so a group that holds
 # most rows is spread out even where the join has to shuffle.
 SALTS = 32
@@ -34,45 +32,17 @@ def _with_bracket(rows: DataFrame, brackets: DataFrame, keys: Sequence[str]) ->
     return join_on_keys(salted, every, [*keys, "_salt"]).drop("_salt")
 
 
-def _brackets(rows: DataFrame, keys: Sequence[str], accuracy: int) -> DataFrame:
-    """Per group: the middle ranks ``_k1`` and ``_k2`` of ``_v``, a bracket
-    ``_wide_lo``..``_wide_hi`` that holds both, by exact count, and a narrow one
-    ``_lo``..``_hi`` that holds them unless the second sketch is off by more
-    than its accuracy."""
-    keys, eps = list(keys), 2.0 / accuracy
-    middle = F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps)))
-    n = F.count("_v")
-    first = rows.groupBy(*keys).agg(
-        F.percentile_approx("_v", middle, accuracy).alias("_b"),
-        F.min("_v").alias("_min"),
-        F.max("_v").alias("_max"),
+def _bracket_aggs(value: Column, accuracy: int = SKETCH_ACCURACY) -> list[Column]:
+    """Per group: the middle ranks ``_k1`` and ``_k2`` of a value, its range and a
+    bracket ``_b`` that holds both ranks if the sketch keeps to its accuracy."""
+    eps, n = 2.0 / accuracy, F.count(value)
+    return [
+        F.percentile_approx(value, F.array(F.lit(max(0.0, 0.5 - eps)), F.lit(min(1.0, 0.5 + eps))), accuracy).alias("_b"),
+        F.min(value).alias("_min"),
+        F.max(value).alias("_max"),
         F.floor((n + 1) / 2).cast("bigint").alias("_k1"),
         (F.floor(n / 2) + 1).cast("bigint").alias("_k2"),
-    )
-    first = materialize(first.select("*", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi")).drop("_b"))
-    below, inside = F.col("_v") < F.col("_lo"), (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
-    points = F.expr(f"array({', '.join(f'{i / GRID}D' for i in range(GRID + 1))})")
-    counted = _with_bracket(rows, first, keys).groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in ("_k1", "_k2", "_min", "_max", "_lo", "_hi")],
-        F.count_if(below).alias("_below"),
-        F.count_if(inside).alias("_m"),
-        F.percentile_approx(F.when(inside, F.col("_v")), points, accuracy).alias("_g"),
-    )
-    low, high = F.col("_k1") <= F.col("_below"), F.col("_k2") > F.col("_below") + F.col("_m")
-
-    def point(share: Column) -> Column:
-        return F.element_at("_g", F.greatest(F.lit(1), F.least(F.lit(GRID + 1), share.cast("int") + 1)))
-
-    place = lambda k: (F.col(k) - F.col("_below")) / F.greatest("_m", F.lit(1))
-    wide_lo = F.when(low, F.col("_min")).otherwise(F.col("_lo"))
-    wide_hi = F.when(high, F.col("_max")).otherwise(F.col("_hi"))
-    return materialize(
-        counted.select(
-            *keys, "_k1", "_k2", wide_lo.alias("_wide_lo"), wide_hi.alias("_wide_hi"),
-            F.when(low | high, wide_lo).otherwise(point(F.floor((place("_k1") - eps) * GRID))).alias("_lo"),
-            F.when(low | high, wide_hi).otherwise(point(F.ceil((place("_k2") + eps) * GRID))).alias("_hi"),
-        )
-    )
+    ]
 
 
 def _ranked(rows: DataFrame, brackets: DataFrame, keys: Sequence[str], alias: str) -> DataFrame:
@@ -107,24 +77,24 @@ def exact_median(
     An even count takes the mean of the two middle values; a group with no
     value gets null. Returns one row per group present in ``df``, with
     ``keys`` and ``alias``; a null key is a group of its own. Groups of every
-    size take the same steps. A group whose narrow bracket misses the middle
-    ranks is ranked within the wide one.
+    size take the same steps.
     """
     keys = list(keys)
     rows = materialize(df.select(*keys, C.clean_double(F.col(value).cast("double")).alias("_v")), "values")
-    found = _medians(rows, keys, alias, accuracy)
-    return join_on_keys(rows.select(*keys).distinct(), found, keys, "left").select(*keys, alias)
+    groups = materialize(rows.groupBy(*keys).agg(*_bracket_aggs(F.col("_v"), accuracy)), "brackets")
+    return join_on_keys(groups, _medians(rows, groups, keys, alias), keys, "left").select(*keys, alias)
 
 
-def _medians(rows: DataFrame, keys: Sequence[str], alias: str, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
-    """The median of ``_v`` in each group that has a value. Passes over ``rows``
-    several times, so they should be a stored table."""
+def _medians(rows: DataFrame, groups: DataFrame, keys: Sequence[str], alias: str) -> DataFrame:
+    """The median of ``_v`` in each group that has a value, from stored rows and
+    their groups' ``_bracket_aggs``. A group whose bracket misses the middle ranks is
+    ranked within its whole range."""
     rows = rows.where(F.col("_v").isNotNull())
-    brackets = _brackets(rows, keys, accuracy)
-    found = materialize(_ranked(rows, brackets, keys, alias))
-    missed = join_on_keys(brackets, found.select(*keys), keys, "left_anti")
-    wide = missed.select(*keys, "_k1", "_k2", F.col("_wide_lo").alias("_lo"), F.col("_wide_hi").alias("_hi"))
-    return found.unionByName(_ranked(rows, wide, keys, alias))
+    bracket = lambda low, high: [*keys, "_k1", "_k2", low.alias("_lo"), high.alias("_hi")]
+    groups = groups.where(F.col("_b").isNotNull())
+    found = materialize(_ranked(rows, groups.select(*bracket(F.col("_b")[0], F.col("_b")[1])), keys, alias), "medians")
+    missed = join_on_keys(groups, found.select(*keys), keys, "left_anti").select(*bracket(F.col("_min"), F.col("_max")))
+    return found.unionByName(_ranked(rows, missed, keys, alias))
 
 
 def performance_aggs(*, traders: bool = True, pnl: str = "closed_pnl") -> list[Column]:
@@ -162,11 +132,13 @@ def summarize_with_median(
     keys = list(keys)
     measures = ["closed_pnl", "is_win", "roi_trade", "abs_notional", *(["account"] if traders else [])]
     df = materialize(df.select(*keys, *measures), "trades")
-    out = df.groupBy(*keys).agg(*performance_aggs(traders=False))
-    cols = out.columns
+    value = C.clean_double(F.col("closed_pnl").cast("double"))
+    groups = materialize(df.groupBy(*keys).agg(*performance_aggs(traders=False), *_bracket_aggs(value)), "summary")
+    medians = _medians(df.select(*keys, value.alias("_v")), groups, keys, median_alias)
+    out = join_on_keys(groups, medians, keys, "left")
+    cols = [c for c in groups.columns if not c.startswith("_")]
     if traders:
         out = join_on_keys(out, df.groupBy(*keys).agg(F.count_distinct("account").alias("traders")), keys, "left")
         cols.insert(cols.index("close_trades") + 1, "traders")
     cols.insert(cols.index("avg_pnl") + 1, median_alias)
-    values = df.select(*keys, C.clean_double(F.col("closed_pnl").cast("double")).alias("_v"))
-    return join_on_keys(out, _medians(values, keys, median_alias), keys, "left").select(*cols)
+    return out.select(*cols)
