@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regimekit.functions import columns as C
 from regimekit.functions.keys import join_on_keys
@@ -97,6 +98,34 @@ def _medians(rows: DataFrame, groups: DataFrame, keys: Sequence[str], alias: str
     return found.unionByName(_ranked(rows, missed, keys, alias))
 
 
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, shares: DataFrame, names: Sequence[str], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+    """Exact values at shares of the ranks that differ from group to group.
+
+    ``shares`` has one row per group: ``keys`` and, for each of ``names``, a share p
+    between 0 and 1. The result has the same columns, with the value of rank
+    ``ceil(p * count)`` (at least 1) in place of p; nulls and NaN are skipped and a
+    group without values is left out. Shares pass through the driver, so this is for
+    tables of few groups, however large.
+    """
+    keys, eps = list(keys), 2.0 / accuracy
+    rows = df.select(*keys, C.clean_double(F.col(value).cast("double")).alias("_v")).where("_v is not null")
+    wanted = [r for r in shares.select(*keys, *names).collect() if None not in r[len(keys) :]]
+    around = lambda p: (max(0.0, p - eps), min(1.0, p + eps))
+    points = sorted({q for r in wanted for name in names for q in around(r[name])} | {0.5})
+    sketch = F.percentile_approx("_v", F.array(*map(F.lit, points)), accuracy).alias("_at")
+    groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"), sketch), "sketches")
+    found = groups.select(*keys)
+    schema = T.StructType([*(df.schema[k] for k in keys), *T.StructType.fromDDL("_p double, _i int, _j int").fields])
+    for name in names:
+        places = [(*r[: len(keys)], r[name], *map(points.index, around(r[name]))) for r in wanted]
+        rank = F.greatest(F.ceil(F.round(F.col("_p") * F.col("_n"), 6)), F.lit(1)).cast("bigint")
+        at = join_on_keys(groups, df.sparkSession.createDataFrame(places, schema), keys).select(
+            *keys, "_min", "_max", F.array(F.col("_at")[F.col("_i")], F.col("_at")[F.col("_j")]).alias("_b"), rank.alias("_k1"), rank.alias("_k2")
+        )
+        found = join_on_keys(found, _medians(rows, at, keys, name), keys, "left")
+    return found
+
+
 def performance_aggs(*, traders: bool = True, pnl: str = "closed_pnl") -> list[Column]:
     """The shared closing-trade measures, in report order.
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regimekit.operators import edges as X
-from regimekit.operators import effects
+from regimekit.operators import effects, intervals, sessions, timing
 from regimekit.operators import enrich as E
 from regimekit.operators import regimes as R
-from regimekit.operators import timing
 from regimekit.plans import inputs
+from regimekit.plans.wallets import trading_sessions
 from regimekit.sources.sentiment import published, upserted_sentiment
 from regimekit.sources.tables import read_table
 
@@ -120,3 +120,13 @@ def regime_forward_returns(spark: SparkSession, tables_dir: str, days: tuple[int
 def regime_effect_adjusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each regime's edge in return with differences between wallets and coins removed."""
     return effects.regime_effect_adjusted(inputs.closed(spark, tables_dir))
+
+
+def regime_median_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How sure each regime's median PnL and win rate are, with wallets as independent."""
+    return intervals.regime_median_intervals(inputs.closed(spark, tables_dir))
+
+
+def session_regime_summary(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """How long, busy and profitable bursts of trading are in each regime."""
+    return sessions.session_regime_summary(trading_sessions(spark, tables_dir, pause_minutes))

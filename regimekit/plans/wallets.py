@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regimekit.operators import drawdown, forecasts, timing
+from regimekit.operators import changes, drawdown, forecasts, rings, sessions, timing
 from regimekit.operators import edges as X
 from regimekit.operators import positions as P
 from regimekit.operators import wallets as W
@@ -108,3 +108,19 @@ def copy_trading_backtest(spark: SparkSession, tables_dir: str, delay_ms: int =
 def next_month_wallet_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each wallet is to earn in the coming month, and whether it did."""
     return forecasts.next_month_wallet_forecast(inputs.closed(spark, tables_dir))
+
+
+def trading_sessions(spark: SparkSession, tables_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """Each wallet's bursts of trading, with the regime they began in and their results."""
+    fills = type_fills(dedupe_fills(raw_fills(spark, tables_dir)))
+    return sessions.trading_sessions(fills, published(read_table(spark, tables_dir, "fear_greed")), pause_minutes)
+
+
+def circular_trading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rings of three wallets that all trade with each other, and what can have gone round."""
+    return rings.circular_trading(X.fill_pairs(type_fills(dedupe_fills(raw_fills(spark, tables_dir)))))
+
+
+def wallet_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The days on which wallets changed their way of trading, and how."""
+    return changes.wallet_change_points(inputs.closed(spark, tables_dir))
