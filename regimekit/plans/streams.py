@@ -111,7 +111,7 @@ def daily_results_refresh(
     work = work or shared_work_dir(spark, "daily-results")
     fills = raw_fills(spark, tables_dir)
     index, updates = (published(read_table(spark, tables_dir, name)) for name in ("fear_greed", "fear_greed_updates"))
-    early = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
+    early = F.coalesce(F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
     if not R.finished(spark, work):
         R.refresh(fills.where(early), index, work)
     return R.refresh(fills.where(~early), index.unionByName(updates), work)

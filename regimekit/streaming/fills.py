@@ -11,9 +11,8 @@ limits how late a fill may arrive.
 Aggregates are kept as *mergeable partials*: each batch writes sums and
 counts at a fine grain (for example per wallet, date and coin), and the
 current result is one aggregation over all partials. Distinct counts stay
-exact because the grain contains the counted key, and the exact median
-keeps the (class, PnL) value rows, which the distributed median selection
-of ``functions.stats`` reads like any other table.
+exact because the grain contains the counted key. Exact medians are kept
+current by ``streaming.medians``, which reads only values near the middle again.
 """
 
 from __future__ import annotations
@@ -27,12 +26,12 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from regimekit.functions import columns as C
 from regimekit.functions.keys import join_on_keys
-from regimekit.functions.stats import exact_median
 from regimekit.operators import enrich as E
 from regimekit.operators import wallets as W
 from regimekit.operators.quality import dedupe_fills
 from regimekit.schema import FILL_COLUMNS, FILL_IDENTITY, FILL_SCHEMA
 from regimekit.sources.fills import type_fills
+from regimekit.streaming import medians
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -178,7 +177,7 @@ def _closes(batch: DataFrame, sentiment: DataFrame) -> DataFrame:
 
 
 def regime_partials(batch: DataFrame, sentiment: DataFrame, table: str, batch_id: int) -> None:
-    """Per batch: sums per (class, wallet) and the (class, PnL) value rows."""
+    """Per batch: sums per (class, wallet), and its PnL taken into the medians."""
     closed = _closes(batch, sentiment).persist()
     try:
         sums = closed.groupBy("classification", "account").agg(
@@ -191,7 +190,7 @@ def regime_partials(batch: DataFrame, sentiment: DataFrame, table: str, batch_id
             F.sum("abs_notional").alias("_vol"),
         )
         write_batch(sums, f"{table}/sums", batch_id)
-        write_batch(closed.select("classification", "closed_pnl"), f"{table}/values", batch_id)
+        medians.take_in(closed.select(F.col("classification").alias("key"), F.col("closed_pnl").alias("value")), f"{table}/medians", batch_id)
     finally:
         closed.unpersist()
 
@@ -199,7 +198,6 @@ def regime_partials(batch: DataFrame, sentiment: DataFrame, table: str, batch_id
 def regime_summary_from_partials(spark: SparkSession, table: str) -> DataFrame:
     """``regime_summary`` from the partials of every batch so far."""
     sums = spark.read.parquet(f"{table}/sums")
-    values = spark.read.parquet(f"{table}/values")
     n = F.sum("_n")
     summary = sums.groupBy("classification").agg(
         n.alias("close_trades"),
@@ -210,8 +208,8 @@ def regime_summary_from_partials(spark: SparkSession, table: str) -> DataFrame:
         F.try_divide(F.sum("_roi"), F.sum("_roi_n")).alias("avg_roi"),
         C.zero_if_null(F.sum("_vol")).alias("gross_volume"),
     )
-    med = exact_median(values, ["classification"], "closed_pnl", "median_pnl")
-    out = join_on_keys(summary, med, ["classification"], "left")
+    middle = medians.medians(spark, f"{table}/medians").toDF("classification", "median_pnl")
+    out = summary.join(middle, "classification", "left")
     return out.select(
         "classification",
         "close_trades",

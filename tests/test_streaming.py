@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from regimekit.operators.quality import dedupe_fills
 from regimekit.plans import inputs
 from regimekit.sources.fills import raw_fills
 from regimekit.streaming import fills as S
+from regimekit.streaming import medians
 from tests.oracle import rows
 
 
@@ -125,3 +127,18 @@ def test_streams_resume_in_their_work_folder(spark, sf0001, tmp_path):
         assert rows(found[name].toPandas()) == rows(whole(spark, sf0001).toPandas())
     results = spark.read.parquet(str(tmp_path / "regimes" / "table" / "result"))
     assert results.select("batch_id").distinct().count() == 2
+
+
+def test_medians_stay_exact_while_values_drift(spark, tmp_path):
+    rng, table, seen, brackets = np.random.default_rng(2), str(tmp_path), {}, []
+    batches = [{"a": rng.normal(size=4000), "b": np.array([1.0])}, {"a": rng.normal(size=900)}, {"a": rng.normal(3, 1, 5000), "b": np.array([1.0, 2.0, 5.0])}, {}, {"c": np.full(50, 7.0)}]
+    assert medians.medians(spark, table).collect() == []
+    for number, batch in enumerate(batches):
+        rows = [(k, float(v)) for k, vs in batch.items() for v in vs] + [("a", None), ("a", float("nan")), ("d", None), (None, 1.0)]
+        frame = spark.createDataFrame(rows, "key string, value double")
+        for _ in range(2 if number in (0, 2) else 1):  # a batch that is taken in again counts once
+            medians.take_in(frame, table, number)
+        seen = {k: np.concatenate([seen.get(k, []), batch.get(k, [])]) for k in {*seen, *batch}}
+        assert {r.key: r.median for r in medians.medians(spark, table).collect()} == {k: np.median(v) for k, v in seen.items()}
+        brackets.append({r.key: r.low for r in spark.read.parquet(f"{table}/brackets/batch_id={number}").collect()}["a"])
+    assert brackets[0] == brackets[1] != brackets[2] == brackets[3] == brackets[4]
