@@ -98,7 +98,9 @@ def _medians(rows: DataFrame, groups: DataFrame, keys: Sequence[str], alias: str
     return found.unionByName(_ranked(rows, missed, keys, alias))
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, shares: DataFrame, names: Sequence[str], accuracy: int = SKETCH_ACCURACY) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, keys: Sequence[str], value: str, shares: DataFrame, names: Sequence[str], accuracy: int = SKETCH_ACCURACY
+) -> DataFrame:
     """Exact values at shares of the ranks that differ from group to group.
 
     ``shares`` has one row per group: ``keys`` and, for each of ``names``, a share p
@@ -114,16 +116,15 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, shares: Data
     points = sorted({q for r in wanted for name in names for q in around(r[name])} | {0.5})
     sketch = F.percentile_approx("_v", F.array(*map(F.lit, points)), accuracy).alias("_at")
     groups = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"), sketch), "sketches")
-    found = groups.select(*keys)
-    schema = T.StructType([*(df.schema[k] for k in keys), *T.StructType.fromDDL("_p double, _i int, _j int").fields])
-    for name in names:
-        places = [(*r[: len(keys)], r[name], *map(points.index, around(r[name]))) for r in wanted]
-        rank = F.greatest(F.ceil(F.round(F.col("_p") * F.col("_n"), 6)), F.lit(1)).cast("bigint")
-        at = join_on_keys(groups, df.sparkSession.createDataFrame(places, schema), keys).select(
-            *keys, "_min", "_max", F.array(F.col("_at")[F.col("_i")], F.col("_at")[F.col("_j")]).alias("_b"), rank.alias("_k1"), rank.alias("_k2")
-        )
-        found = join_on_keys(found, _medians(rows, at, keys, name), keys, "left")
-    return found
+    schema = T.StructType([*(df.schema[k] for k in keys), *T.StructType.fromDDL("_name string, _p double, _i int, _j int").fields])
+    places = [(*r[: len(keys)], name, r[name], *map(points.index, around(r[name]))) for r in wanted for name in names]
+    rank = F.greatest(F.ceil(F.round(F.col("_p") * F.col("_n"), 6)), F.lit(1)).cast("bigint")
+    at = join_on_keys(groups, df.sparkSession.createDataFrame(places, schema), keys).select(
+        *keys, "_name", "_min", "_max", F.array(F.col("_at")[F.col("_i")], F.col("_at")[F.col("_j")]).alias("_b"), rank.alias("_k1"), rank.alias("_k2")
+    )
+    each = rows.withColumn("_name", F.explode(F.array(*map(F.lit, names))))
+    found = _medians(each, materialize(at, "ranks"), [*keys, "_name"], "_v")
+    return found.groupBy(*keys).agg(*(F.max(F.when(F.col("_name") == name, F.col("_v"))).alias(name) for name in names))
 
 
 def performance_aggs(*, traders: bool = True, pnl: str = "closed_pnl") -> list[Column]:
