@@ -75,7 +75,29 @@ def next_version(spark: SparkSession, table: str) -> int:
     return number
 
 
+#: Folders that ``materialize`` has written and not yet discarded, in this process.
+_intermediate: list[str] = []
+
+
 def materialize(df: DataFrame, purpose: str = "kept") -> DataFrame:
     """Compute ``df`` once, as a table in the shared work folder, for results
     that several later steps reuse. Holds no executor memory."""
-    return store(df, shared_work_dir(df.sparkSession, purpose))
+    path = shared_work_dir(df.sparkSession, purpose)
+    stored = store(df, path)
+    _intermediate.append(path)
+    return stored
+
+
+def discard_intermediate(spark: SparkSession) -> int:
+    """Delete the intermediate tables that this process has written so far, and return
+    their number.
+
+    DataFrames that jobs have returned may still read from them, so write or collect
+    what you need first. Tables that jobs promise to write, and streams, stay.
+    """
+    paths = _intermediate.copy()
+    for path in paths:
+        place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        _intermediate.remove(path)
+    return len(paths)

@@ -1,9 +1,12 @@
 """Jobs that write their table, layouts of text files, and plans that must stay small."""
 
+import os
+
 import pytest
 
 from regimekit.operators.wallets import wallet_profile
 from regimekit.plans import inputs, prepare, quality, segments, transitions
+from regimekit.sources import tables
 from regimekit.sources.fills import raw_fills
 from regimekit.sources.sentiment import read_sentiment_text
 
@@ -61,3 +64,13 @@ def test_wallet_profile_shuffles_once(spark, capsys):
     wallet_profile(closed).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Expand" not in plan
+
+
+def test_discarding_intermediate_tables_keeps_results(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_intermediate", [])
+    transitions.daily_metrics(spark, sf0001, str(tmp_path / "out"))
+    kept = tables.materialize(spark.range(5))
+    files = [path.removeprefix("file:") for path in tables._intermediate]
+    assert kept.count() == 5 and files and all(map(os.path.isdir, files))
+    assert tables.discard_intermediate(spark) == len(files) and tables.discard_intermediate(spark) == 0
+    assert not any(map(os.path.exists, files)) and spark.read.parquet(str(tmp_path / "out")).count() > 0
