@@ -186,15 +186,17 @@ def price_after(fills: DataFrame, delay_ms: int) -> DataFrame:
     days = trades.groupBy("coin", day("timestamp_ms")).agg(F.min(first).alias("opens"), F.max(first).alias("closes"))
     wanted = trades.select("coin", "timestamp_ms", (F.col("timestamp_ms") + delay_ms).alias("at"), F.lit(None).cast("double").alias("price"))
     points = trades.select("coin", F.lit(None).cast("long").alias("timestamp_ms"), F.col("timestamp_ms").alias("at"), "price").union(wanted)
-    # A fill at the very time that is asked for counts, and so do all later ones of the day.
-    ahead = Window.partitionBy("coin", "day").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    same_day = F.first("price", ignorenulls=True).over(ahead)
+    # A fill at the very time that is asked for counts, and so do all later ones of the day. They
+    # are gone through from the last one back: a frame that grows is summed up row by row, while
+    # one that shrinks is read anew for each row.
+    ahead = Window.partitionBy("coin", "day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same_day = F.last("price", ignorenulls=True).over(ahead)
     found = points.select("*", day("at")).withColumn("same_day", same_day).where("timestamp_ms is not null")
 
     marks = days.select("coin", "day", "opens").union(found.select("coin", "day", F.lit(None).cast(days.schema["opens"].dataType)).distinct())
     marks = marks.groupBy("coin", "day").agg(F.max("opens").alias("opens"))
-    following = Window.partitionBy("coin").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
-    marks = marks.withColumn("next_day", F.first("opens.price", ignorenulls=True).over(following)).drop("opens")
+    following = Window.partitionBy("coin").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    marks = marks.withColumn("next_day", F.last("opens.price", ignorenulls=True).over(following)).drop("opens")
     last = days.groupBy("coin").agg(F.max("closes")["price"].alias("last"))
     marks = marks.join(last, "coin")
     return found.join(marks, ["coin", "day"]).select("coin", "timestamp_ms", F.coalesce("same_day", "next_day", "last").alias("later_price"))

@@ -106,3 +106,11 @@ def test_a_copier_trades_at_the_next_price(spark):
 def test_every_account_with_round_trips_is_copied(spark, sf0001):
     found = wallets.copy_trading_backtest(spark, sf0001).collect()
     assert len({r.account for r in found}) == len(found) > 0 and all(r.round_trips > 0 for r in found)
+
+
+def test_later_prices_are_found_without_reading_a_day_anew_for_each_fill(spark):
+    fills = spark.range(5000).selectExpr("'X' as coin", "id * 10 as timestamp_ms", "id as trade_id", "cast(id as double) as execution_price")
+    found = positions.price_after(fills, 15)
+    # Frames without an end are summed up from scratch for every row.
+    assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
+    assert all(r.later_price == min(r.timestamp_ms // 10 + 2, 4999) for r in found.collect())
