@@ -17,8 +17,11 @@ from regimekit.functions import columns as C
 from regimekit.operators.enrich import with_measures
 from regimekit.operators.positions import latest_class
 from regimekit.operators.regimes import regime_performance
+from regimekit.sources.tables import materialize
 
 DAY_MS = 86_400_000
+#: Pairs of wallets are stored by the group of each, of this many.
+WALLET_GROUPS = 16
 
 
 def known_classes(publications: DataFrame) -> DataFrame:
@@ -94,25 +97,47 @@ def wallet_lead_lag(fills: DataFrame, window_ms: int = 300_000) -> DataFrame:
 
     Orders meet by coin, side and stretch of time; each is looked up in its own stretch
     and the one before. ``lead_score`` is near 0 when neither leads.
+
+    Two wallets may meet once only, so there can be far more pairs than fills. They are kept
+    as pairs of numbers with the counts of both directions in one row, and get their names last.
     """
     side = F.lower("side")
     rows = fills.where(F.col("account").isNotNull() & side.isin("buy", "sell"))
     orders = rows.groupBy("account", "coin", side.alias("side"), "order_id").agg(F.min("timestamp_ms").alias("at"))
+    orders = materialize(orders.drop("order_id"), "orders")
+    wallets = orders.groupBy("account").agg(F.count("*").alias("orders"))
+    wallets = materialize(wallets.withColumn("wallet", F.monotonically_increasing_id()), "wallets")
+
+    keys = ["coin", "side", "stretch"]
     stretch = F.floor(F.col("at") / window_ms)
-    first = orders.select(F.col("account").alias("leader"), "coin", "side", F.col("at").alias("led_at"), F.explode(F.array(stretch, stretch + 1)).alias("stretch"))
-    second = orders.select(F.col("account").alias("follower"), "coin", "side", "order_id", "at", stretch.alias("stretch"))
+    orders = orders.join(wallets.drop("orders"), "account")
+    first = orders.select("coin", "side", F.explode(F.array(stretch, stretch + 1)).alias("stretch"), F.col("wallet").alias("leader"), F.col("at").alias("led_at"))
+    next_at = F.lead("led_at").over(Window.partitionBy(*keys, "leader").orderBy("led_at"))
+    first = first.repartition(*keys).withColumn("next_at", next_at)
+    second = orders.select("coin", "side", stretch.alias("stretch"), F.col("wallet").alias("follower"), "at")
     follows = (F.col("at") > F.col("led_at")) & (F.col("at") <= F.col("led_at") + window_ms) & (F.col("leader") != F.col("follower"))
-    pairs = (
-        first.join(second, ["coin", "side", "stretch"]).where(follows)
-        .groupBy("leader", "follower", "coin", "side", "order_id").agg(F.count("*").alias("pairs"))
-        .groupBy("leader", "follower").agg(F.count("*").alias("led_orders"), F.sum("pairs").alias("led_pairs"))
+    # An order that follows several of one leader's counts once, with the last of them.
+    is_last = F.col("next_at").isNull() | (F.col("next_at") >= F.col("at"))
+    up = F.col("leader") < F.col("follower")
+    met = (
+        first.join(second, keys).where(follows)
+        .groupBy(F.least("leader", "follower").alias("low"), F.greatest("leader", "follower").alias("high"))
+        .agg(
+            F.count_if(up & is_last).alias("up_orders"), F.count_if(up).alias("up_pairs"),
+            F.count_if(~up & is_last).alias("down_orders"), F.count_if(~up).alias("down_pairs"),
+        )
+    )
+    # Rows that name the same few wallets are stored together, where their names take little room.
+    met = met.repartition(F.col("low") % WALLET_GROUPS, F.col("high") % WALLET_GROUPS)
+    way = lambda leader, follower, led, back: F.struct(
+        F.col(leader).alias("leader_no"), F.col(follower).alias("follower_no"), F.col(f"{led}_orders").alias("led_orders"),
+        F.col(f"{led}_pairs").alias("led_pairs"), F.col(f"{back}_pairs").alias("reverse_pairs"),
     )
-    reverse = pairs.select(F.col("leader").alias("follower"), F.col("follower").alias("leader"), F.col("led_pairs").alias("reverse_pairs"))
-    totals = orders.groupBy(F.col("account").alias("follower")).agg(F.count("*").alias("orders"))
-    joined = pairs.join(reverse, ["leader", "follower"], "left").join(totals, "follower")
-    joined = joined.withColumn("reverse_pairs", F.coalesce("reverse_pairs", F.lit(0).cast("long")))
+    pairs = met.select(F.inline(F.array(way("low", "high", "up", "down"), way("high", "low", "down", "up")))).where("led_pairs > 0")
+    leaders = wallets.select(F.col("wallet").alias("leader_no"), F.col("account").alias("leader"))
+    followers = wallets.select(F.col("wallet").alias("follower_no"), F.col("account").alias("follower"), "orders")
     score = (F.col("led_pairs") - F.col("reverse_pairs")) / F.sqrt(F.col("led_pairs") + F.col("reverse_pairs"))
-    return joined.select(
+    return pairs.join(leaders, "leader_no").join(followers, "follower_no").select(
         "leader", "follower", "led_orders", (F.col("led_orders") / F.col("orders")).alias("led_share"),
         "led_pairs", "reverse_pairs", score.alias("lead_score"),
     )

@@ -1,5 +1,6 @@
 """Known classes, forward returns, lead and lag, drawdowns and open positions, against reference SQL and by hand."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -56,3 +57,13 @@ def test_open_positions_resume_and_ignore_late_fills(spark, tmp_path, sf0001):
         found = streams.stream_open_positions(spark, str(tmp_path), work=str(tmp_path / "work"))
     wanted = streams.stream_open_positions(spark, sf0001)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, wanted.collect()))
+
+
+def test_an_order_after_several_of_one_leader_counts_once(spark):
+    minute = 60_000
+    rows = [("A", 1, 0), ("A", 2, 0), ("A", 3, 5 * minute - 1), ("B", 4, 5 * minute), ("B", 4, 6 * minute), ("A", 5, 7 * minute), ("B", 6, 20 * minute), ("C", 7, 40 * minute)]
+    fills = spark.createDataFrame(rows, "account string, order_id long, timestamp_ms long").selectExpr("*", "'X' as coin", "'Buy' as side")
+    found = timing.wallet_lead_lag(fills)
+    assert {tuple(r) for r in found.collect()} == {("A", "B", 1, 0.5, 3, 1, 1.0), ("B", "A", 1, 0.25, 1, 3, -1.0)}
+    # Pairs of wallets outnumber the fills, so they are not dealt by the wallets' long names.
+    assert not re.search(r"hashpartitioning\((leader|follower)#", found._jdf.queryExecution().executedPlan().toString())
