@@ -66,6 +66,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder and return its path on the file system that holds it, which is
+    another one than ``path`` names if that goes through a mount table (``viewfs``)."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(place)
+    return files.resolvePath(place).toString()
+
+
 def next_version(spark: SparkSession, table: str) -> int:
     """The number of the next version of a table kept as ``version=<n>`` folders;
     a version counts once it is complete."""
