entry_exit_regime_pnl: put fills in order once and keep only needed columns

Symptom: Matching exits to entries wrote every column of the fills to an intermediate table, then shuffled and sorted all of them a second time in the same order.
Evidence: The second pass only looked up one value of the preceding fill, but its sort order needs all columns. It took 10 s of task time, 164 MB of shuffle and 106 MB of memory in a task (0.10 GB of fills).
Fix: Look that value up while the fills are in order, store only the columns that are used later, and take the bounds of a day's entries and exits in one pass. copy_trading_backtest shares this code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1238 -> 869 s, shuffle 7.89 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 3.50 -> 2.50 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 323 -> 268 MB; at 6 GB of input CPU 4450 -> 3309 s, shuffle 47.70 -> 42.99 GB, spill 0.00 -> 0.00 GB, read 23.30 -> 16.79 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 323 -> 369 MB; with hot keys, at 1 GB of input CPU 1070 -> 1041 s, shuffle 7.42 -> 6.58 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 2.47 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 357 -> 268 MB.

@@ -41,19 +41,23 @@ def booked(fills: DataFrame) -> DataFrame:
     )
 
 
-def placed(fills: DataFrame) -> DataFrame:
-    """Booked fills with their place ``low``..``high`` on the line of opened
-    quantity. An exit that finds less than its quantity open takes what there is."""
-    until = lambda w: w.rowsBetween(Window.unboundedPreceding, 0)
-    within = until(Window.partitionBy(*BOOK, "day").orderBy(*ORDER))
+def placed(fills: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """(<book>, day, is_entry, quantity, low, high, <carry>): booked fills with their
+    place ``low``..``high`` on the line of opened quantity and their columns ``carry``.
+    An exit that finds less than its quantity open takes what there is."""
+    of_day = Window.partitionBy(*BOOK, "day").orderBy(*ORDER)
+    within = of_day.rowsBetween(Window.unboundedPreceding, 0)
     opened = F.when(F.col("is_entry"), F.col("quantity")).otherwise(0)
     closed = F.when(F.col("is_entry"), 0).otherwise(F.col("quantity"))
     rows = (
         fills.withColumn("opened", F.sum(opened).over(within))
         .withColumn("closed", F.sum(closed).over(within))
         .withColumn("short_by", F.max(F.col("closed") - F.col("opened")).over(within))
+        .withColumn("last_short_by", F.lag("short_by").over(of_day))
     )
-    rows = materialize(rows, "positions")
+    # Most columns only settle the order, so they are not needed any more.
+    kept = [*BOOK, "day", "is_entry", "quantity", *carry]
+    rows = materialize(rows.select(*kept, "opened", "closed", "short_by", "last_short_by"), "positions")
     days = rows.groupBy(*BOOK, "day").agg(*(F.max(c).alias(f"day_{c}") for c in ("opened", "closed", "short_by")))
     over = Window.partitionBy(*BOOK).orderBy("day")
     earlier = over.rowsBetween(Window.unboundedPreceding, -1)
@@ -68,24 +72,21 @@ def placed(fills: DataFrame) -> DataFrame:
     high = F.when(F.col("is_entry"), F.col("opened_before") + F.col("opened")).otherwise(asked - missed)
     # Where the exits before this one ended: they asked for less by its quantity,
     # and missed no more than they did at the row before.
-    last = F.lag("short_by").over(Window.partitionBy(*BOOK, "day").orderBy(*ORDER))
     missed_then = F.greatest(
-        "missed_before", F.coalesce(F.col("closed_before") - F.col("opened_before") + last, F.col("missed_before"))
+        "missed_before", F.coalesce(F.col("closed_before") - F.col("opened_before") + F.col("last_short_by"), F.col("missed_before"))
     )
     low = F.when(F.col("is_entry"), F.col("high") - F.col("quantity")).otherwise(asked - F.col("quantity") - missed_then)
-    return rows.join(days, [*BOOK, "day"]).withColumn("high", high).withColumn("low", low)
+    return rows.join(days, [*BOOK, "day"]).withColumn("high", high).withColumn("low", low).select(*kept, "low", "high")
 
 
-def overlaps(entries: DataFrame, exits: DataFrame, keys: list[str]) -> DataFrame:
+def overlaps(intervals: DataFrame, keys: list[str]) -> DataFrame:
     """(keys, low, high, entry, exit) for each stretch that an entry and an exit
-    share. Both sides have ``keys``, ``low``, ``high`` and a struct ``entry`` or
-    ``exit``; intervals of one side and key don't overlap. The sides are merged
-    in order, so the work grows with the intervals and not with their pairs."""
-    entry, exit = (F.struct("low", "high", F.col(c).alias("of")) for c in ("entry", "exit"))
-    nothing = lambda other, name: F.lit(None).cast(other.select(name).schema[0].dataType)
-    left = entries.where("high > low").select(*keys, "low", entry.alias("a"))
-    right = exits.where("high > low").select(*keys, "low", exit.alias("b"))
-    points = left.withColumn("b", nothing(right, "b")).unionByName(right.withColumn("a", nothing(left, "a")))
+    share. The intervals have ``keys``, ``is_entry``, ``low``, ``high`` and a struct
+    ``of``; those of one side and key don't overlap. The sides are merged in order,
+    so the work grows with the intervals and not with their pairs."""
+    interval = F.struct("low", "high", "of")
+    a, b = (F.when(F.col("is_entry") == side, interval) for side in (True, False))
+    points = intervals.where("high > low").select(*keys, "low", a.alias("a"), b.alias("b"))
     upto = Window.partitionBy(*keys).orderBy("low").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     seen = points.select(
         *keys, "low", F.col("b").isNotNull().alias("starts_exit"),
@@ -104,25 +105,22 @@ def matched(rows: DataFrame, carry: Sequence[str] = ("timestamp_ms", "classifica
 
     Days of entries are matched with days of exits first, and the fills within
     each such pair of days after that."""
-    def of_day(is_entry: bool, name: str) -> DataFrame:
-        side = rows.where(F.col("is_entry") == is_entry).groupBy(*BOOK, "day")
-        return side.agg(F.min("low").alias("low"), F.max("high").alias("high")).withColumn(name, F.struct("day"))
-
-    days = overlaps(of_day(True, "entry"), of_day(False, "exit"), BOOK).select(
+    bounds = rows.groupBy(*BOOK, "is_entry", "day").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    days = overlaps(bounds.withColumn("of", F.struct("day")), BOOK).select(
         *BOOK, F.col("low").alias("from"), F.col("high").alias("to"),
         F.col("entry.day").alias("entry_day"), F.col("exit.day").alias("exit_day"),
     )
     days = materialize(days, "position-days")
 
-    def within_days(is_entry: bool, name: str) -> DataFrame:
-        side = rows.where(F.col("is_entry") == is_entry).withColumnRenamed("day", f"{name}_day")
-        inside = side.join(days, [*BOOK, f"{name}_day"]).where("low < to and high > from")
-        return inside.select(
-            *BOOK, "entry_day", "exit_day", F.greatest("low", "from").alias("low"), F.least("high", "to").alias("high"),
-            F.struct(*carry).alias(name),
+    def within_days(is_entry: bool, day: str) -> DataFrame:
+        side = rows.where(F.col("is_entry") == is_entry).withColumnRenamed("day", day)
+        return side.join(days, [*BOOK, day]).where("low < to and high > from").select(
+            *BOOK, "entry_day", "exit_day", "is_entry", F.greatest("low", "from").alias("low"), F.least("high", "to").alias("high"),
+            F.struct(*carry).alias("of"),
         )
 
-    pairs = overlaps(within_days(True, "entry"), within_days(False, "exit"), [*BOOK, "entry_day", "exit_day"])
+    parts = within_days(True, "entry_day").unionByName(within_days(False, "exit_day"))
+    pairs = overlaps(parts, [*BOOK, "entry_day", "exit_day"])
     return pairs.select(*BOOK, "entry", "exit", (F.col("high") - F.col("low")).alias("quantity"))
 
 
@@ -142,7 +140,7 @@ def entry_exit_regime_pnl(fills: DataFrame, index: DataFrame) -> DataFrame:
     its entries by quantity; a part without an entry has ``has_entry`` false.
     ``avg_hours`` weighs the time from entry to exit by volume.
     """
-    rows = placed(booked(fills)).join(latest_class(index), "trade_date", "left")
+    rows = placed(booked(fills), ["timestamp_ms", "trade_date", "closed_pnl", "size_usd"]).join(latest_class(index), "trade_date", "left")
     volume = C.zero_if_null(C.clean_double(F.abs("size_usd")))
     rows = rows.withColumn("volume", volume).withColumn("closed_pnl", C.zero_if_null(F.col("closed_pnl")))
     rows = materialize(
@@ -209,7 +207,7 @@ def copy_trading_backtest(fills: DataFrame, delay_ms: int = 60_000) -> DataFrame
     ``fills`` are typed and without repeats. A round trip is an entry and an exit that
     share quantity, matched first in, first out.
     """
-    rows = placed(booked(fills)).select(*BOOK, "day", "is_entry", "low", "high", "timestamp_ms", F.col("execution_price").alias("price"))
+    rows = placed(booked(fills), ["timestamp_ms", "execution_price"]).drop("quantity").withColumnRenamed("execution_price", "price")
     rows = materialize(rows.join(price_after(fills, delay_ms), ["coin", "timestamp_ms"]), "positions")
     trips = matched(rows, ["price", "later_price"])
     quantity = F.col("quantity").cast("double") * F.when(F.col("book") == "long", 1).otherwise(-1)

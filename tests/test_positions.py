@@ -102,3 +102,14 @@ def test_exits_take_the_oldest_entries_and_only_earlier_ones(spark):
         (False, None, "Fear"): 5.0, (True, "Fear", "Neutral"): 8.0, (True, "Neutral", "Neutral"): 2.0,
         (True, "Neutral", None): -1.0, (False, None, None): -2.0,
     }
+
+
+def test_fills_are_put_in_order_once_and_keep_only_what_is_needed(spark):
+    rows = [("a", "X", "Open Long", 0, 1, 2.0), ("a", "X", "Close Long", 5, 2, 3.0), ("a", None, "Open Long", 0, 3, 1.0), ("a", "X", "Open Long", None, 4, 1.0)]
+    given = spark.createDataFrame(rows, "account string, coin string, direction string, timestamp_ms long, trade_id long, size_tokens double")
+    fills = type_fills(given.selectExpr("*", *(f"cast(null as string) as {c}" for c in ("timestamp_ist", "side", "size_usd", "closed_pnl"))))
+    found = positions.placed(positions.booked(fills), ["trade_id"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "lag(" not in plan and "transaction_hash" not in plan
+    # A fill without a coin is left out. So is one without a time, but the others lie behind its quantity.
+    assert sorted((r.trade_id, float(r.low), float(r.high)) for r in found.collect()) == [(1, 1.0, 3.0), (2, 0.0, 3.0)]
