@@ -179,24 +179,34 @@ def price_after(fills: DataFrame, delay_ms: int) -> DataFrame:
     """
     price = F.min(F.struct("trade_id", "execution_price"))["execution_price"].alias("price")
     trades = materialize(fills.groupBy("coin", "timestamp_ms").agg(price), "prices")
-    day = lambda c: F.floor(F.col(c) / 86_400_000).alias("day")
-    first = F.struct(F.col("timestamp_ms").alias("at"), "price")
-    days = trades.groupBy("coin", day("timestamp_ms")).agg(F.min(first).alias("opens"), F.max(first).alias("closes"))
-    wanted = trades.select("coin", "timestamp_ms", (F.col("timestamp_ms") + delay_ms).alias("at"), F.lit(None).cast("double").alias("price"))
-    points = trades.select("coin", F.lit(None).cast("long").alias("timestamp_ms"), F.col("timestamp_ms").alias("at"), "price").union(wanted)
+    later = F.col("timestamp_ms") + delay_ms
+    day = lambda at: F.floor(at / 86_400_000)
+    # Each time is there twice: with its price, and as a question ``delay_ms`` later.
+    answer = F.struct(F.lit(None).cast("long").alias("timestamp_ms"), F.col("timestamp_ms").alias("at"), "price")
+    question = F.struct("timestamp_ms", later.alias("at"), F.lit(None).cast("double").alias("price"))
+    points = trades.select("coin", F.inline(F.array(answer, question)))
     # A fill at the very time that is asked for counts, and so do all later ones of the day. They
     # are gone through from the last one back: a frame that grows is summed up row by row, while
     # one that shrinks is read anew for each row.
     ahead = Window.partitionBy("coin", "day").orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     same_day = F.last("price", ignorenulls=True).over(ahead)
-    found = points.select("*", day("at")).withColumn("same_day", same_day).where("timestamp_ms is not null")
-
-    marks = days.select("coin", "day", "opens").union(found.select("coin", "day", F.lit(None).cast(days.schema["opens"].dataType)).distinct())
-    marks = marks.groupBy("coin", "day").agg(F.max("opens").alias("opens"))
-    following = Window.partitionBy("coin").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
-    marks = marks.withColumn("next_day", F.last("opens.price", ignorenulls=True).over(following)).drop("opens")
-    last = days.groupBy("coin").agg(F.max("closes")["price"].alias("last"))
-    marks = marks.join(last, "coin")
+    found = points.withColumn("day", day(F.col("at"))).withColumn("same_day", same_day).where("timestamp_ms is not null")
+
+    fill = F.struct(F.col("timestamp_ms").alias("at"), "price")
+    days = trades.groupBy("coin", day(F.col("timestamp_ms")).alias("day"), day(later).alias("later_day"))
+    days = days.agg(F.min(fill).alias("opens"), F.max(fill).alias("closes"))
+    none = F.lit(None).cast(days.schema["opens"].dataType)
+    # A coin may have no fills on a day that is asked for.
+    asked = F.struct(F.col("later_day").alias("day"), none.alias("opens"), none.alias("closes"))
+    marks = days.select("coin", F.inline(F.array(F.struct("day", "opens", "closes"), asked)))
+    marks = marks.groupBy("coin", "day").agg(F.min("opens").alias("opens"), F.max("closes").alias("closes"))
+    of_coin = Window.partitionBy("coin")
+    following = of_coin.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    latest_first = of_coin.orderBy(F.desc("closes"))
+    marks = marks.select(
+        "coin", "day", F.last("opens.price", ignorenulls=True).over(following).alias("next_day"),
+        F.first("closes").over(latest_first)["price"].alias("last"),
+    )
     return found.join(marks, ["coin", "day"]).select("coin", "timestamp_ms", F.coalesce("same_day", "next_day", "last").alias("later_price"))
 
 

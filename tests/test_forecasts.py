@@ -114,3 +114,14 @@ def test_later_prices_are_found_without_reading_a_day_anew_for_each_fill(spark):
     # Frames without an end are summed up from scratch for every row.
     assert "unboundedfollowing" not in found._jdf.queryExecution().toString().lower()
     assert all(r.later_price == min(r.timestamp_ms // 10 + 2, 4999) for r in found.collect())
+
+
+def test_later_prices_take_two_passes_over_the_prices(spark):
+    fills = spark.createDataFrame(
+        [(None, 10, 1, 1.0), ("X", None, 2, 2.0), ("X", 10, 3, None), ("X", 20, 4, 5.0), ("X", 20, 4, 5.0)],
+        "coin string, timestamp_ms long, trade_id long, execution_price double",
+    )
+    found = positions.price_after(fills, 5)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 2
+    # Fills without a coin or a time have no later price.
+    assert sorted(map(tuple, found.collect())) == [("X", 10, 5.0), ("X", 20, 5.0)]
